@@ -1,0 +1,108 @@
+"""Current-version tracking of tickets read as a stream.
+
+The ticket feed delivers versions in any order: a ticket's later version may arrive
+before an earlier one, and an exact repeat may arrive twice.  A stateful operator keyed
+by ``ticket_id`` (``applyInPandasWithState``, state kept in Spark's checkpointed state
+store) holds each ticket's current version.  When a micro-batch brings a strictly later
+version, it emits a retraction of the old version (``sign = -1``) and the new version
+(``sign = +1``); older or equal versions change nothing.
+
+The change rows go to a file sink, whose commit log makes the output exactly once across
+restarts.  Any measure that is a sum over current tickets is then the sum of
+``sign * contribution`` over the change log, which a downstream streaming aggregation
+maintains incrementally; the current table itself is the latest ``+1`` row per ticket.
+Timestamps travel through the state as microseconds since the epoch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Columns of a tracked ticket version, in order; timestamps as epoch microseconds.
+TRACKED_COLUMNS = (
+    ("ticket_id", "bigint"),
+    ("building_id", "bigint"),
+    ("urgency", "string"),
+    ("urgency_level", "int"),
+    ("macro_category", "string"),
+    ("management", "string"),
+    ("sla_hours", "double"),
+    ("opened_at", "timestamp"),
+    ("closed_at", "timestamp"),
+    ("delay_hours", "double"),
+    ("is_delayed", "int"),
+    ("updated_at", "timestamp"),
+)
+TIMESTAMP_COLUMNS = tuple(n for n, t in TRACKED_COLUMNS if t == "timestamp")
+
+
+def _state_type(t: str) -> str:
+    return "bigint" if t == "timestamp" else t
+
+
+STATE_SCHEMA = ", ".join(f"{n} {_state_type(t)}" for n, t in TRACKED_COLUMNS if n != "ticket_id")
+CHANGE_SCHEMA = "sign int, " + ", ".join(f"{n} {_state_type(t)}" for n, t in TRACKED_COLUMNS)
+_PAYLOAD = [n for n, _ in TRACKED_COLUMNS if n != "ticket_id"]
+
+
+def to_tracked(tickets: DataFrame) -> DataFrame:
+    """Ticket rows reduced to the tracked columns, timestamps as epoch microseconds."""
+    return tickets.select(
+        *[F.unix_micros(n).alias(n) if t == "timestamp" else F.col(n).cast(t).alias(n) for n, t in TRACKED_COLUMNS]
+    )
+
+
+def from_tracked(df: DataFrame) -> DataFrame:
+    """Tracked rows with timestamps restored."""
+    return df.withColumns({n: F.timestamp_micros(n) for n in TIMESTAMP_COLUMNS})
+
+
+_STATE_TYPES = {n: _state_type(t) for n, t in TRACKED_COLUMNS}
+
+
+def _plain(v, spark_type: str):
+    """A pandas cell as a plain Python value of the state column's type (None for missing)."""
+    if v is None or v is pd.NA or (isinstance(v, float) and v != v):
+        return None
+    if spark_type in ("bigint", "int"):
+        return int(v)
+    if spark_type == "double":
+        return float(v)
+    return str(v)
+
+
+def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit (-1 old, +1 new) when the batch brings a strictly later version of the ticket."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    latest = rows.loc[rows["updated_at"].idxmax()]
+    new = tuple(_plain(latest[c], _STATE_TYPES[c]) for c in _PAYLOAD)
+    ticket_id = int(key[0])
+    out = []
+    if state.exists:
+        old = state.get
+        if not new[-1] > old[-1]:
+            return
+        out.append((-1, ticket_id, *old))
+    out.append((1, ticket_id, *new))
+    state.update(new)
+    yield pd.DataFrame(out, columns=["sign", "ticket_id", *_PAYLOAD])
+
+
+def version_changes(tracked_stream: DataFrame) -> DataFrame:
+    """The change stream (``sign`` plus tracked columns) of each ticket's current version."""
+    return tracked_stream.groupBy("ticket_id").applyInPandasWithState(
+        _advance, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def current_from_changes(changes: DataFrame) -> DataFrame:
+    """The current version of every ticket from a change log (latest ``+1`` row per ticket)."""
+    added = changes.where(F.col("sign") == 1)
+    w = Window.partitionBy("ticket_id").orderBy(F.col("updated_at").desc())
+    latest = added.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "sign")
+    return from_tracked(latest)
