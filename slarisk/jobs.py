@@ -546,3 +546,56 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         return requests.score_requests(stream, models).select(*columns)
 
     return streams.stream_score_requests(spark, data_dir, area(spark, data_dir, "streams", "requests"), score)
+
+
+# -- training and explanation -----------------------------------------------------------
+
+
+def _training_rows(spark: SparkSession, data_dir: str):
+    from slarisk.plans import training
+
+    d = _data(spark, data_dir)
+    names = d.models.classifier.feature_names
+    return d, names, training.feature_frame(d.current, d.spec, names)
+
+
+def train_breach_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a breach classifier on all but the holdout fifth; save it; score the holdout."""
+    from slarisk.plans import training
+
+    d, names, rows = _training_rows(spark, data_dir)
+    train, held = training.holdout(rows.where(F.col("is_delayed").isNotNull()))
+    model = training.train_classifier(train, len(names))
+    training.save_model(spark, model, area(spark, data_dir, "trained", "breach_classifier"), names, d.spec)
+    return training.breach_probability_of(model, held).select(
+        "ticket_id", F.col("is_delayed").cast("int").alias("is_delayed"), "pred_proba"
+    )
+
+
+def train_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a regressor of the shifted log delay on all but the holdout fifth; save it; score the holdout."""
+    from slarisk.plans import training
+
+    d, names, rows = _training_rows(spark, data_dir)
+    target = evaluation.log_target(d.spec.shift).alias("target")
+    labelled = rows.where(F.col("delay_hours").isNotNull()).withColumn("target", target)
+    train, held = training.holdout(labelled)
+    model = training.train_regressor(train, len(names))
+    training.save_model(spark, model, area(spark, data_dir, "trained", "delay_regressor"), names, d.spec)
+    return model.transform(held).select("ticket_id", "target", F.col("prediction").alias("pred_delay_log"))
+
+
+def cross_validate_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold ROC AUC of the breach classifier over three hash folds of tickets."""
+    from slarisk.plans import training
+
+    _, names, rows = _training_rows(spark, data_dir)
+    return training.cross_validated_auc(rows.where(F.col("is_delayed").isNotNull()), len(names))
+
+
+def ticket_feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current ticket, each feature's contribution to the in-service classifier's margin."""
+    from slarisk.plans import training
+
+    d = _data(spark, data_dir)
+    return training.feature_contributions(d.current, d.spec, d.models.classifier)
