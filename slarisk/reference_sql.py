@@ -1,0 +1,22 @@
+"""Reference SQL of the jobs whose result plain SQL can state.
+
+Each ``<job>.sql`` file sits beside the code that computes the job and runs in DuckDB
+over the data folder's tables registered as views under their names.  The test suite
+compares every such job with its SQL.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_ROOT = Path(__file__).resolve().parent
+
+
+def reference_sql_files() -> dict[str, Path]:
+    """Job name -> path of its reference SQL file."""
+    return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL text of job ``name``."""
+    return reference_sql_files()[name].read_text()

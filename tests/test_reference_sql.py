@@ -1,0 +1,32 @@
+"""Every job with reference SQL returns the rows its SQL states, on clean and dirty data."""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+from compare import assert_same_rows
+from conftest import data_dir
+from slarisk import jobs
+from slarisk.reference_sql import reference_sql, reference_sql_files
+
+TABLES = ("tickets", "buildings", "requests", "export_lines", "model_documents")
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    rel = con.sql(sql)
+    return rel.columns, rel.fetchall()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(reference_sql_files()))
+def test_job_matches_reference_sql(spark, name, folder):
+    path = data_dir(folder)
+    df = getattr(jobs, name)(spark, path)
+    columns, expected = duckdb_rows(path, reference_sql(name))
+    assert df.columns == columns, f"{name}: {df.columns} != {columns}"
+    assert_same_rows([tuple(r) for r in df.collect()], expected, f"{name} on {folder}")
