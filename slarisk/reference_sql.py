@@ -1,7 +1,8 @@
 """Reference SQL of the jobs whose result plain SQL can state.
 
-Each ``<job>.sql`` file sits beside the code that computes the job and runs in DuckDB
-over the data folder's tables registered as views under their names.  The test suite
+Each ``<job>.sql`` file sits beside the code that computes the job, and the scoring
+reports' SQL is in :mod:`slarisk.operators.scoring_sql`.  All of it runs in DuckDB over
+the data folder's tables registered as views under their names; the test suite
 compares every such job with its SQL.
 """
 
@@ -17,6 +18,15 @@ def reference_sql_files() -> dict[str, Path]:
     return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
 
 
+def all_reference_sql() -> dict[str, str]:
+    """Job name -> reference SQL text: the ``.sql`` files and the scoring SQL constants."""
+    from slarisk.operators.scoring_sql import SCORING_REFERENCE_SQL
+
+    out = {name: path.read_text() for name, path in reference_sql_files().items()}
+    out.update(SCORING_REFERENCE_SQL)
+    return out
+
+
 def reference_sql(name: str) -> str:
     """The reference SQL text of job ``name``."""
-    return reference_sql_files()[name].read_text()
+    return all_reference_sql()[name]

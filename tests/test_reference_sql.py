@@ -8,7 +8,7 @@ import pytest
 from compare import assert_same_rows
 from conftest import data_dir
 from slarisk import jobs
-from slarisk.reference_sql import reference_sql, reference_sql_files
+from slarisk.reference_sql import all_reference_sql, reference_sql
 
 TABLES = ("tickets", "buildings", "requests", "export_lines", "model_documents")
 
@@ -23,7 +23,7 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql_files()))
+@pytest.mark.parametrize("name", sorted(all_reference_sql()))
 def test_job_matches_reference_sql(spark, name, folder):
     path = data_dir(folder)
     df = getattr(jobs, name)(spark, path)
