@@ -46,7 +46,7 @@ def saved_spec(spark: SparkSession, data_dir: str, refit: bool = False) -> Featu
 
 
 def _data(spark: SparkSession, data_dir: str) -> TicketData:
-    return TicketData(spark, data_dir)
+    return TicketData(spark, data_dir, spec_path=area(spark, data_dir, "feature_spec"))
 
 
 # -- current history and encoding ------------------------------------------------
@@ -192,8 +192,13 @@ def evaluate_delay_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triage_top_fifth_by_rps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top fifth of tickets by score and their share of actual delay."""
-    return evaluation.triage_top_fifth_by_rps(_data(spark, data_dir).scored)
+    """The top fifth of tickets by score and their share of actual delay.
+
+    The cut-off and the totals are two passes over the scores, so the scores are written
+    once and both passes read the written copy instead of scoring twice.
+    """
+    scores = _data(spark, data_dir).scored.select("ticket_id", "rps", "delay_hours")
+    return evaluation.triage_top_fifth_by_rps(write_table(scores, area(spark, data_dir, "triage_scores")))
 
 
 def rps_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

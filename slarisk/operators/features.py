@@ -12,9 +12,10 @@ The spec holds what encoding needs from the whole current history:
 It is fitted once on the whole history and saved next to the models; requests and
 filtered reports reuse it unchanged, so one new building or a new least delay never
 renumbers or shifts existing scores.  The vocabularies are bounded by the domain (a
-campus has a few hundred buildings and a dozen contractors); fitting first checks their
-size with HyperLogLog counts before collecting them, and beyond ``MAX_VOCABULARY``
-values it refuses rather than pulling an unbounded list to the driver.
+campus has a few hundred buildings and a dozen contractors); fitting reduces them to
+distinct values in a distributed aggregation and brings at most a bounded number of
+rows to the driver, refusing beyond ``MAX_VOCABULARY`` values per dimension rather than
+pulling an unbounded list.
 
 Feature columns are plain expressions: indicators compare text exactly, and the
 building code is a literal map lookup for the usual few hundred buildings, falling
@@ -119,38 +120,38 @@ class FeatureSpec:
         )
 
 
-def _count_guard(current: DataFrame) -> dict:
-    row = current.agg(
-        F.approx_count_distinct(lookups.contractor_or_unknown()).alias("contractors"),
-        F.approx_count_distinct("macro_category").alias("categories"),
-        F.approx_count_distinct("building_id").alias("buildings"),
-    ).first()
-    return row.asDict()
-
-
 def fit_feature_spec(current: DataFrame) -> FeatureSpec:
-    """Fit the encoding state on the current ticket history (two small aggregations)."""
-    sizes = _count_guard(current)
-    too_big = {k: v for k, v in sizes.items() if v > MAX_VOCABULARY}
-    if too_big:
-        raise ValueError(f"vocabulary too large to encode as indicators: {too_big}")
-    row = current.agg(
-        F.sort_array(F.collect_set(lookups.contractor_or_unknown())).alias("contractors"),
-        F.sort_array(F.collect_set("macro_category")).alias("categories"),
-        F.sort_array(F.collect_set(F.col("building_id").cast("bigint"))).alias("buildings"),
-        (F.abs(F.min("delay_hours")) + F.lit(1.0)).alias("shift"),
-    ).first()
-    return FeatureSpec.from_row(row)
-
-
-def spec_frame(current: DataFrame) -> DataFrame:
-    """The fitted spec as a lazy one-row DataFrame (no driver round trip)."""
-    return current.agg(
-        F.sort_array(F.collect_set(lookups.contractor_or_unknown())).alias("contractors"),
-        F.sort_array(F.collect_set("macro_category")).alias("categories"),
-        F.sort_array(F.collect_set(F.col("building_id").cast("bigint"))).alias("buildings"),
-        (F.abs(F.min(F.col("delay_hours").cast("double"))) + F.lit(1.0)).alias("shift"),
+    """Fit the encoding state on the current ticket history in one distributed pass.
+
+    A grouping-sets aggregation yields one row per distinct contractor, category and
+    building plus a grand-total row carrying the least delay.  Only those rows reach
+    the driver, and at most ``3 * MAX_VOCABULARY + 1`` of them: a larger vocabulary is
+    refused instead of collected.
+    """
+    values = current.select(
+        lookups.contractor_or_unknown().alias("contractor"),
+        F.col("macro_category").alias("category"),
+        F.col("building_id").cast("bigint").alias("building"),
+        F.col("delay_hours").cast("double").alias("delay"),
     )
+    grouped = values.groupingSets([["contractor"], ["category"], ["building"], []], "contractor", "category", "building")
+    limit = 3 * MAX_VOCABULARY + 1
+    rows = grouped.agg(F.grouping_id().alias("gid"), F.min("delay").alias("min_delay")).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"vocabulary too large to encode as indicators (over {MAX_VOCABULARY} values)")
+    contractors, categories, buildings, min_delay = [], [], [], None
+    for r in rows:
+        if r["gid"] == 0b011:
+            contractors.append(r["contractor"])
+        elif r["gid"] == 0b101 and r["category"] is not None:
+            categories.append(r["category"])
+        elif r["gid"] == 0b110 and r["building"] is not None:
+            buildings.append(int(r["building"]))
+        elif r["gid"] == 0b111:
+            min_delay = r["min_delay"]
+    shift = None if min_delay is None else abs(float(min_delay)) + 1.0
+    # Python orders text by code point, as the SQL definition of the vocabularies does.
+    return FeatureSpec(tuple(sorted(contractors)), tuple(sorted(categories)), tuple(sorted(buildings)), shift)
 
 
 def delay_shift(current: DataFrame) -> DataFrame:

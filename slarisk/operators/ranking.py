@@ -28,7 +28,11 @@ def running_totals(df: DataFrame, order_col: str, value_cols: list[str], partiti
     """
     n = partitions or _partitions(df)
     ensure_checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(n, F.col(order_col).asc()).withColumn(_PID, F.spark_partition_id()).checkpoint()
+    # The input is materialized first, so range sampling and partitioning read it once
+    # instead of recomputing its plan; the partitioned copy is materialized too, so
+    # every later pass sees the same partition ids.
+    base = df.checkpoint()
+    ranged = base.repartitionByRange(n, F.col(order_col).asc()).withColumn(_PID, F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy(_PID).agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -17,14 +17,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slarisk.functions import bands, lookups
 from slarisk.functions.measures import floored_at_zero
 from slarisk.operators.features import MAP_LITERAL_LIMIT, FeatureSpec, feature_column
-from slarisk.operators.trees import TreeEnsemble, collect_ensembles, sigmoid
-from slarisk.sources.models import BUILDING_CODE, current_model_versions, load_tree_models, parse_model_documents
+from slarisk.operators.trees import TreeEnsemble, collect_parsed_ensembles, sigmoid
+from slarisk.sources.models import BUILDING_CODE, parse_model_documents
 
 CLASSIFIER = "breach_classifier"
 REGRESSOR = "delay_regressor"
@@ -43,17 +43,17 @@ class RiskModels:
 
 
 def model_headers(model_documents: DataFrame, versions: DataFrame | None = None) -> DataFrame:
-    """Parsed document headers, restricted to ``versions`` (default: the current ones)."""
-    versions = current_model_versions(model_documents) if versions is None else versions
-    return parse_model_documents(model_documents).join(versions, ["model_name", "version"], "left_semi")
+    """Parsed documents restricted to ``versions`` (default: the highest version of each model)."""
+    if versions is not None:
+        return parse_model_documents(model_documents.join(versions, ["model_name", "version"], "left_semi"))
+    newest = F.max(F.col("version").cast("int")).over(Window.partitionBy("model_name"))
+    current = model_documents.withColumn("_newest", newest).where(F.col("version") == F.col("_newest")).drop("_newest")
+    return parse_model_documents(current)
 
 
 def load_ensembles(model_documents: DataFrame, versions: DataFrame | None = None) -> dict[tuple[str, int], TreeEnsemble]:
     """Ensembles of the given (default: current) model versions, keyed by (name, version)."""
-    versions = current_model_versions(model_documents) if versions is None else versions
-    headers = model_headers(model_documents, versions)
-    nodes = load_tree_models(model_documents).join(versions, ["model_name", "version"], "left_semi")
-    return collect_ensembles(headers, nodes)
+    return collect_parsed_ensembles(model_headers(model_documents, versions))
 
 
 def current_ensemble(ensembles: dict[tuple[str, int], TreeEnsemble], name: str) -> TreeEnsemble:

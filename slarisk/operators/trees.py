@@ -105,6 +105,48 @@ class TreeEnsemble:
             depth=_max_depth(roots, left, right),
         )
 
+    @staticmethod
+    def from_document(header: dict, trees: list) -> TreeEnsemble:
+        """Build from a parsed document: its header and its trees of parallel arrays."""
+        sizes = [len(t["left_children"] or []) for t in trees]
+        roots = np.cumsum([0] + sizes[:-1]).astype(np.int64)
+        total = int(sum(sizes))
+        feature = np.full(total, -1, dtype=np.int64)
+        threshold = np.zeros(total, dtype=np.float32)
+        left = np.full(total, -1, dtype=np.int64)
+        right = np.full(total, -1, dtype=np.int64)
+        default_left = np.zeros(total, dtype=bool)
+        leaf_value = np.zeros(total, dtype=np.float64)
+        for t, root in zip(trees, roots):
+            if any(v for v in (t["split_type"] or []) if v):
+                raise ValueError("categorical splits are not supported")
+            lc = np.asarray(t["left_children"], dtype=np.int64)
+            rc = np.asarray(t["right_children"], dtype=np.int64)
+            cond = np.asarray(t["split_conditions"], dtype=np.float64)
+            split = lc != -1
+            sl = slice(int(root), int(root) + len(lc))
+            feature[sl] = np.where(split, np.asarray(t["split_indices"], dtype=np.int64), -1)
+            threshold[sl] = np.where(split, cond, 0.0).astype(np.float32)
+            left[sl] = np.where(split, lc + root, -1)
+            right[sl] = np.where(split, rc + root, -1)
+            default_left[sl] = split & (np.asarray(t["default_left"], dtype=np.int64) == 1)
+            leaf_value[sl] = np.where(split, 0.0, cond)
+        return TreeEnsemble(
+            model_name=header["model_name"],
+            version=int(header["version"]),
+            objective=header["objective"],
+            base_margin=float(header["base_margin"]),
+            feature_names=tuple(header["feature_names"]),
+            roots=roots,
+            feature=feature,
+            threshold=threshold,
+            left=left,
+            right=right,
+            default_left=default_left,
+            leaf_value=leaf_value,
+            depth=_max_depth(roots, left, right),
+        )
+
     # -- vectorized backend -----------------------------------------------------
 
     def leaves(self, x: np.ndarray) -> np.ndarray:
@@ -204,6 +246,24 @@ def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
+def collect_parsed_ensembles(parsed: DataFrame) -> dict[tuple[str, int], TreeEnsemble]:
+    """Bring parsed model documents (header columns plus ``trees``) to the driver, after a size check.
+
+    The node count is computed next to the trees in the same pass; documents over
+    ``MAX_NODES`` nodes in total are refused.
+    """
+    nodes_per_doc = F.aggregate(F.col("trees"), F.lit(0), lambda acc, t: acc + F.size(t["left_children"]))
+    rows = parsed.select(
+        "model_name", "version", "objective", "base_margin", "feature_names", "trees", nodes_per_doc.alias("_nodes")
+    ).collect()
+    if sum(r["_nodes"] for r in rows) > MAX_NODES:
+        raise ValueError(f"tree ensembles exceed {MAX_NODES} nodes; refusing to ship them to every task")
+    out = {}
+    for r in rows:
+        out[(r["model_name"], int(r["version"]))] = TreeEnsemble.from_document(r.asDict(), r["trees"] or [])
+    return out
+
+
 def collect_ensembles(headers: DataFrame, nodes: DataFrame) -> dict[tuple[str, int], TreeEnsemble]:
     """Bring the node tables of the given models to the driver, after a size check.
 

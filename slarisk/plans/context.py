@@ -20,11 +20,19 @@ from slarisk.sources.history import current_tickets
 class TicketData:
     """Inputs of one data folder: raw tables, current history, spec, models and scores."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, backend: str = "auto", spec: FeatureSpec | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        backend: str = "auto",
+        spec: FeatureSpec | None = None,
+        spec_path: str | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.backend = backend
         self._spec = spec
+        self._spec_path = spec_path
 
     @cached_property
     def tickets(self) -> DataFrame:
@@ -53,8 +61,19 @@ class TicketData:
 
     @cached_property
     def spec(self) -> FeatureSpec:
-        """The encoding state, fitted once on the whole current history (or given)."""
-        return self._spec if self._spec is not None else fit_feature_spec(self.current)
+        """The encoding state: given, else the saved one at ``spec_path``, else fitted on the
+        whole current history (and saved at ``spec_path`` when one is named)."""
+        if self._spec is not None:
+            return self._spec
+        if self._spec_path is not None:
+            try:
+                return FeatureSpec.load(self.spark, self._spec_path)
+            except Exception:
+                pass
+        spec = fit_feature_spec(self.current)
+        if self._spec_path is not None:
+            spec.save(self.spark, self._spec_path)
+        return spec
 
     @cached_property
     def models(self) -> scoring.RiskModels:

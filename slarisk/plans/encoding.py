@@ -44,13 +44,6 @@ def feature_matrix(current: DataFrame, spec: FeatureSpec, model: TreeEnsemble) -
     return current.select("ticket_id", F.array(*feature_vector(model.feature_names, spec)).alias("features"))
 
 
-def spec_row(current: DataFrame) -> DataFrame:
-    """The encoding state as one lazily computed row (see :class:`FeatureSpec`)."""
-    from slarisk.operators.features import spec_frame
-
-    return spec_frame(current)
-
-
 def dimension_values(current: DataFrame) -> DataFrame:
     """Selectable values per dimension with their 0-based position.
 

@@ -114,7 +114,7 @@ def parse_model_documents(model_documents: DataFrame) -> DataFrame:
         F.col("version").cast("int").alias("version"),
         "objective",
         doc["learner"].alias("learner"),
-    ).dropDuplicates(["model_name", "version"])
+    )
     learner = F.col("learner")
     doc_objective = learner["objective"]["name"]
     booster = learner["gradient_booster"]["name"]
