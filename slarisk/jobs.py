@@ -304,6 +304,16 @@ def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.daily_open_backlog(_data(spark, data_dir).current)
 
 
+def contractor_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach rate and delay per contractor and opening month."""
+    return portfolio.contractor_monthly_trend(_data(spark, data_dir).current)
+
+
+def sla_tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against actual breach rate per SLA tier."""
+    return evaluation.sla_tier_calibration(_data(spark, data_dir).scored)
+
+
 def portfolio_analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the portfolio report tables from one snapshot of the history; return the totals."""
     current = write_table(_data(spark, data_dir).current, area(spark, data_dir, "portfolio", "current_tickets"))

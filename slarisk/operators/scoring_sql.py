@@ -274,6 +274,12 @@ SELECT request_id, pred_proba, pred_delay_hours, rps, {_RISK_BAND} AS risk_band,
        {_ACTION} AS action
 FROM scored"""
 
+SLA_TIER_CALIBRATION_SQL = SCORED_TICKETS_SQL + """
+SELECT sla_hours, count(*)::BIGINT AS tickets, 100.0::DOUBLE * avg(pred_proba) AS mean_predicted,
+       100.0::DOUBLE * avg(is_delayed) AS breach_rate,
+       100.0::DOUBLE * avg(pred_proba) - 100.0::DOUBLE * avg(is_delayed) AS gap_pp
+FROM scored WHERE is_delayed IS NOT NULL AND sla_hours IS NOT NULL GROUP BY sla_hours"""
+
 # Job name -> reference SQL, for the jobs above.
 SCORING_REFERENCE_SQL = {
     "breach_probability": BREACH_PROBABILITY_SQL,
@@ -298,4 +304,5 @@ SCORING_REFERENCE_SQL = {
     "compare_to_history": COMPARE_TO_HISTORY_SQL,
     "risk_predictor_batch": RISK_PREDICTOR_BATCH_SQL,
     "stream_score_requests": STREAM_SCORE_REQUESTS_SQL,
+    "sla_tier_calibration": SLA_TIER_CALIBRATION_SQL,
 }

@@ -166,3 +166,17 @@ def breach_probability_by_model_version(
     ]
     stacked = scoring.with_building_code(current, spec).select("ticket_id", F.explode(F.array(*per_version)).alias("v"))
     return stacked.select("ticket_id", "v.version", "v.pred_proba", bands.risk_band("v.pred_proba").alias("risk_band"))
+
+
+def sla_tier_calibration(scored: DataFrame) -> DataFrame:
+    """Predicted against actual breach rate per SLA tier, over tickets with a known flag."""
+    return (
+        scored.where(F.col("is_delayed").isNotNull() & F.col("sla_hours").isNotNull())
+        .groupBy("sla_hours")
+        .agg(
+            F.count(F.lit(1)).alias("tickets"),
+            (F.lit(100.0) * F.avg("pred_proba")).alias("mean_predicted"),
+            (F.lit(100.0) * F.avg(F.col("is_delayed").cast("double"))).alias("breach_rate"),
+        )
+        .withColumn("gap_pp", F.col("mean_predicted") - F.col("breach_rate"))
+    )

@@ -240,3 +240,16 @@ def daily_open_backlog(current: DataFrame) -> DataFrame:
         F.col("opened").cast("bigint").alias("opened"),
         F.col("closed").cast("bigint").alias("closed"),
     )
+
+
+def contractor_monthly_trend(current: DataFrame) -> DataFrame:
+    """Per (contractor, opening month): flagged tickets, breach rate and mean floored delay."""
+    return (
+        current.where(F.col("management").isNotNull() & F.col("opening_month").isNotNull())
+        .groupBy("management", "opening_month")
+        .agg(
+            flagged_tickets().alias("tickets"),
+            breach_rate().alias("breach_rate"),
+            mean_floored_delay().alias("mean_delay_hours"),
+        )
+    )
