@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slarisk.streaming import versions
+from slarisk.sources.tables import table_path
 from slarisk.streaming.sources import read_table_stream
 
 BREACH_ALERT_THRESHOLD = 25
@@ -33,11 +34,34 @@ def _run_until_caught_up(query) -> None:
         raise query.exception()
 
 
-def track_ticket_versions(tickets_stream: DataFrame, area: str) -> str:
+# Tickets per state bucket aimed for when a checkpoint is created.
+TICKETS_PER_BUCKET = 64
+
+
+def state_buckets(spark: SparkSession, area: str, data_dir: str) -> int:
+    """The number of state buckets of the checkpoint in ``area``.
+
+    Chosen once, when the checkpoint is created, from an approximate count of the
+    tickets already in the feed, and saved beside the checkpoint: the state is keyed by
+    bucket, so the number must stay fixed for the checkpoint's life.
+    """
+    path = f"{area}/state_buckets"
+    try:
+        return int(spark.read.json(path).first()["buckets"])
+    except Exception:
+        pass
+    tickets = spark.read.parquet(table_path(data_dir, "tickets"))
+    estimate = tickets.agg(F.approx_count_distinct("ticket_id")).first()[0] or 0
+    buckets = max(16, int(estimate) // TICKETS_PER_BUCKET)
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").json(path)
+    return buckets
+
+
+def track_ticket_versions(tickets_stream: DataFrame, area: str, buckets: int) -> str:
     """Bring the change log under ``area`` up to date with the ticket stream; return its path."""
     changes_path = f"{area}/changes"
     query = (
-        versions.version_changes(versions.to_tracked(tickets_stream))
+        versions.version_changes(versions.to_tracked(tickets_stream), buckets)
         .writeStream.format("parquet")
         .option("path", changes_path)
         .option("checkpointLocation", f"{area}/checkpoints/versions")
@@ -115,7 +139,7 @@ def building_week_breach_sums(changes: DataFrame) -> DataFrame:
 def stream_current_tickets(spark: SparkSession, data_dir: str, area: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the current version of every ticket from the ticket stream; write and return it."""
     tickets = read_table_stream(spark, data_dir, "tickets", max_files_per_trigger)
-    changes = track_ticket_versions(tickets, area)
+    changes = track_ticket_versions(tickets, area, state_buckets(spark, area, data_dir))
     current = versions.current_from_changes(read_changes(spark, changes))
     current.write.mode("overwrite").parquet(f"{area}/current_tickets")
     return spark.read.parquet(f"{area}/current_tickets")
@@ -124,7 +148,7 @@ def stream_current_tickets(spark: SparkSession, data_dir: str, area: str, max_fi
 def stream_daily_breach_rate(spark: SparkSession, data_dir: str, area: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily breach counts by urgency level over current ticket versions, kept up to date."""
     tickets = read_table_stream(spark, data_dir, "tickets", max_files_per_trigger)
-    changes = track_ticket_versions(tickets, area)
+    changes = track_ticket_versions(tickets, area, state_buckets(spark, area, data_dir))
     out = maintain_sums(spark, changes, area, "daily_breach_rate", daily_breach_sums)
     sums = spark.read.parquet(out).where(F.col("rows") > 0)
     return sums.select(
@@ -147,7 +171,7 @@ def stream_building_breach_alerts(
     batch rewrites only its own log partition.
     """
     tickets = read_table_stream(spark, data_dir, "tickets", max_files_per_trigger)
-    changes = track_ticket_versions(tickets, area)
+    changes = track_ticket_versions(tickets, area, state_buckets(spark, area, data_dir))
     sums_path = f"{area}/building_week_breaches"
     log_path = f"{area}/alert_log"
     stream = spark.readStream.schema(versions.CHANGE_SCHEMA).parquet(changes)
@@ -185,7 +209,7 @@ def stream_building_breach_alerts(
 def stream_open_backlog(spark: SparkSession, data_dir: str, area: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Open tickets per building from the current ticket versions, written as a table."""
     tickets = read_table_stream(spark, data_dir, "tickets", max_files_per_trigger)
-    changes = track_ticket_versions(tickets, area)
+    changes = track_ticket_versions(tickets, area, state_buckets(spark, area, data_dir))
     current = versions.current_from_changes(read_changes(spark, changes))
     backlog = (
         current.where(F.col("closed_at").isNull() & F.col("building_id").isNotNull())

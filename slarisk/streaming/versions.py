@@ -1,9 +1,10 @@
 """Current-version tracking of tickets read as a stream.
 
 The ticket feed delivers versions in any order: a ticket's later version may arrive
-before an earlier one, and an exact repeat may arrive twice.  A stateful operator keyed
-by ``ticket_id`` (``applyInPandasWithState``, state kept in Spark's checkpointed state
-store) holds each ticket's current version.  When a micro-batch brings a strictly later
+before an earlier one, and an exact repeat may arrive twice.  A stateful operator
+(``applyInPandasWithState``, state kept in Spark's checkpointed state store) holds each
+ticket's current version, keyed by a hash bucket of ``ticket_id`` so that one Python
+call merges a whole bucket of tickets with vectorized pandas.  When a micro-batch brings a strictly later
 version, it emits a retraction of the old version (``sign = -1``) and the new version
 (``sign = +1``); older or equal versions change nothing.
 
@@ -45,9 +46,7 @@ def _state_type(t: str) -> str:
     return "bigint" if t == "timestamp" else t
 
 
-STATE_SCHEMA = ", ".join(f"{n} {_state_type(t)}" for n, t in TRACKED_COLUMNS if n != "ticket_id")
 CHANGE_SCHEMA = "sign int, " + ", ".join(f"{n} {_state_type(t)}" for n, t in TRACKED_COLUMNS)
-_PAYLOAD = [n for n, _ in TRACKED_COLUMNS if n != "ticket_id"]
 
 
 def to_tracked(tickets: DataFrame) -> DataFrame:
@@ -63,40 +62,65 @@ def from_tracked(df: DataFrame) -> DataFrame:
 
 
 _STATE_TYPES = {n: _state_type(t) for n, t in TRACKED_COLUMNS}
+_COLUMNS = [n for n, _ in TRACKED_COLUMNS]
 
+# State of one bucket of tickets: the current version of each, column by column.
+BUCKET_STATE_SCHEMA = ", ".join(f"{n} array<{_state_type(t)}>" for n, t in TRACKED_COLUMNS)
+BUCKET = "_state_bucket"
 
-def _plain(v, spark_type: str):
-    """A pandas cell as a plain Python value of the state column's type (None for missing)."""
-    if v is None or v is pd.NA or (isinstance(v, float) and v != v):
-        return None
-    if spark_type in ("bigint", "int"):
-        return int(v)
-    if spark_type == "double":
-        return float(v)
-    return str(v)
 
-
-def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit (-1 old, +1 new) when the batch brings a strictly later version of the ticket."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    latest = rows.loc[rows["updated_at"].idxmax()]
-    new = tuple(_plain(latest[c], _STATE_TYPES[c]) for c in _PAYLOAD)
-    ticket_id = int(key[0])
+def _as_list(series: pd.Series, spark_type: str) -> list:
+    """A pandas column as a list of plain Python values of the state type (None for missing)."""
     out = []
+    for v in series.tolist():
+        if v is None or v is pd.NA or (isinstance(v, float) and v != v):
+            out.append(None)
+        elif spark_type in ("bigint", "int"):
+            out.append(int(v))
+        elif spark_type == "double":
+            out.append(float(v))
+        else:
+            out.append(str(v))
+    return out
+
+
+def _advance_bucket(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a micro-batch into one bucket's current versions and emit the changes.
+
+    Per ticket the batch's latest version replaces the stored one only when strictly
+    later; the replaced version is emitted with ``sign = -1`` and the new one with
+    ``sign = +1``.  All of it is vectorized over the bucket's tickets.
+    """
+    rows = pd.concat(list(batches), ignore_index=True)[_COLUMNS]
+    rows = rows.sort_values("updated_at", kind="stable").drop_duplicates("ticket_id", keep="last")
     if state.exists:
-        old = state.get
-        if not new[-1] > old[-1]:
-            return
-        out.append((-1, ticket_id, *old))
-    out.append((1, ticket_id, *new))
-    state.update(new)
-    yield pd.DataFrame(out, columns=["sign", "ticket_id", *_PAYLOAD])
-
-
-def version_changes(tracked_stream: DataFrame) -> DataFrame:
-    """The change stream (``sign`` plus tracked columns) of each ticket's current version."""
-    return tracked_stream.groupBy("ticket_id").applyInPandasWithState(
-        _advance, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        stored = pd.DataFrame(dict(zip(_COLUMNS, state.get)))
+    else:
+        stored = pd.DataFrame({c: pd.Series(dtype=object) for c in _COLUMNS})
+    previous = stored.set_index("ticket_id")["updated_at"]
+    prev_at = rows["ticket_id"].map(previous)
+    newer = rows[prev_at.isna() | (rows["updated_at"] > prev_at)]
+    if newer.empty:
+        return
+    replaced = stored[stored["ticket_id"].isin(newer["ticket_id"])]
+    kept = stored[~stored["ticket_id"].isin(newer["ticket_id"])]
+    current = pd.concat([kept.astype(object), newer.astype(object)], ignore_index=True)
+    state.update(tuple(_as_list(current[c], _STATE_TYPES[c]) for c in _COLUMNS))
+    changes = pd.concat(
+        [replaced.astype(object).assign(sign=-1), newer.astype(object).assign(sign=1)], ignore_index=True
+    )
+    yield changes[["sign", *_COLUMNS]]
+
+
+def version_changes(tracked_stream: DataFrame, buckets: int) -> DataFrame:
+    """The change stream (``sign`` plus tracked columns) of each ticket's current version.
+
+    State is kept per hash bucket of ``ticket_id`` (``buckets`` of them, fixed for the
+    life of a checkpoint), so each Python call merges a bucket's tickets at once.
+    """
+    keyed = tracked_stream.withColumn(BUCKET, F.pmod(F.xxhash64("ticket_id"), F.lit(buckets)))
+    return keyed.groupBy(BUCKET).applyInPandasWithState(
+        _advance_bucket, CHANGE_SCHEMA, BUCKET_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
