@@ -314,9 +314,19 @@ def sla_tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.sla_tier_calibration(_data(spark, data_dir).scored)
 
 
+# Columns the portfolio and building reports read; snapshots keep only these, so the
+# scan below them prunes the rest (notably the free-text description).
+PORTFOLIO_COLUMNS = ("ticket_id", "building_id", "urgency", "macro_category", "opening_month", "delay_hours", "is_delayed")
+BUILDING_COLUMNS = (
+    "ticket_id", "building_id", "urgency", "urgency_level", "macro_category", "management", "sla_hours",
+    "delay_hours", "is_delayed", "pred_proba", "pred_delay_hours", "rps",
+)
+
+
 def portfolio_analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the portfolio report tables from one snapshot of the history; return the totals."""
-    current = write_table(_data(spark, data_dir).current, area(spark, data_dir, "portfolio", "current_tickets"))
+    snapshot = _data(spark, data_dir).current.select(*PORTFOLIO_COLUMNS)
+    current = write_table(snapshot, area(spark, data_dir, "portfolio", "current_tickets"))
     reports = {
         "delay_by_urgency": portfolio.delay_by_urgency(current),
         "delay_by_category": portfolio.delay_by_category(current, 100),
@@ -387,7 +397,7 @@ def building_deep_dive(spark: SparkSession, data_dir: str, building_id: int | No
     With ``building_id`` every output is that building's slice of the full outputs.
     """
     d = _data(spark, data_dir)
-    scored = write_table(d.scored, area(spark, data_dir, "buildings", "scored_history"))
+    scored = write_table(d.scored.select(*BUILDING_COLUMNS), area(spark, data_dir, "buildings", "scored_history"))
     reports = {
         "buildings_by_volume": buildings.buildings_by_volume(scored, building_id),
         "building_top_categories": buildings.building_top_categories(scored, 8, building_id),

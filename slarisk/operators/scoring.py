@@ -52,8 +52,13 @@ def model_headers(model_documents: DataFrame, versions: DataFrame | None = None)
 
 
 def load_ensembles(model_documents: DataFrame, versions: DataFrame | None = None) -> dict[tuple[str, int], TreeEnsemble]:
-    """Ensembles of the given (default: current) model versions, keyed by (name, version)."""
-    return collect_parsed_ensembles(model_headers(model_documents, versions))
+    """Ensembles of the given (default: all) model versions, keyed by (name, version).
+
+    The documents table is small (a few versions per model); its parsed trees come to the
+    driver in one pass after a node-count check.
+    """
+    docs = model_documents if versions is None else model_documents.join(versions, ["model_name", "version"], "left_semi")
+    return collect_parsed_ensembles(parse_model_documents(docs))
 
 
 def current_ensemble(ensembles: dict[tuple[str, int], TreeEnsemble], name: str) -> TreeEnsemble:

@@ -58,8 +58,10 @@ DECIMAL_COLUMNS = (
 )
 TEXT_COLUMNS = ("Urgency", "macro_category", "Management")
 
-# One CSV field: a quoted field with doubled quotes, or a run without commas.
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field: a quoted field with doubled quotes, or a run without commas.  The quoted
+# form is an unrolled, possessive loop, so a long quoted field is matched without
+# backtracking or deep recursion in Java's regex engine.
+_FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 _WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 

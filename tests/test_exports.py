@@ -120,3 +120,18 @@ def test_every_record_lands_once_on_the_dirty_tables(spark):
     assert got_acc == set(accepted)
     assert got_rej == rejected
     assert parsed.where(F.col("reason").isNull()).count() == len(accepted)
+
+
+def test_long_quoted_field_parses(spark):
+    header = ",".join(NEEDED + ["Notes"])
+    # A made-up note of about 40 KB with commas, newlines and doubled quotes.
+    note = ('word, "quoted" and more\n' * 1700)
+    values = ["21", "3", "Urgency", "1", "el", "FM01", "5", "3", "0", "1", "0", "1", "0", "1", "2.5", "1", note]
+    out = io.StringIO()
+    csv.writer(out, lineterminator="").writerow(values)
+    lines = spark.createDataFrame([(7, 0, header), (7, 1, out.getvalue())], "export_id bigint, line_no int, line string")
+    parsed = exports.parse_export_lines(lines)
+    rows = exports.accepted_records(parsed).collect()
+    assert len(rows) == 1 and rows[0]["ticket_id"] == 21 and rows[0]["delay_hours"] == 2.5
+    fields = lines.select(exports.csv_fields("line").alias("f")).where("line_no = 1").first()["f"]
+    assert fields[-1] == note
