@@ -14,8 +14,9 @@ filtered reports reuse it unchanged, so one new building or a new least delay ne
 renumbers or shifts existing scores.  The vocabularies are bounded by the domain (a
 campus has a few hundred buildings and a dozen contractors); fitting reduces them to
 distinct values in a distributed aggregation and brings at most a bounded number of
-rows to the driver, refusing beyond ``MAX_VOCABULARY`` values per dimension rather than
-pulling an unbounded list.
+rows to the driver, refusing beyond ``MAX_VOCABULARY`` contractors or categories (each
+becomes an indicator) or ``MAX_BUILDINGS`` buildings rather than pulling an unbounded
+list.
 
 Feature columns are plain expressions: indicators compare text exactly, and the
 building code is a literal map lookup for the usual few hundred buildings, falling
@@ -35,7 +36,10 @@ from slarisk.functions import lookups
 from slarisk.functions.cyclical import CYCLIC_COLUMNS, cyclical_columns
 from slarisk.sources.models import BUILDING_CODE, CATEGORY_PREFIX, CONTRACTOR_PREFIX
 
-MAX_VOCABULARY = 200_000
+# Contractors and categories become one indicator expression per value.
+MAX_VOCABULARY = 10_000
+# Building ids come to the driver as integers; codes beyond the literal-map limit use a join.
+MAX_BUILDINGS = 2_000_000
 # Up to this many buildings the code is a literal map in the expression; beyond, a join.
 MAP_LITERAL_LIMIT = 5_000
 UNSEEN_CODE = -1
@@ -135,10 +139,10 @@ def fit_feature_spec(current: DataFrame) -> FeatureSpec:
         F.col("delay_hours").cast("double").alias("delay"),
     )
     grouped = values.groupingSets([["contractor"], ["category"], ["building"], []], "contractor", "category", "building")
-    limit = 3 * MAX_VOCABULARY + 1
+    limit = 2 * MAX_VOCABULARY + MAX_BUILDINGS + 1
     rows = grouped.agg(F.grouping_id().alias("gid"), F.min("delay").alias("min_delay")).limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"vocabulary too large to encode as indicators (over {MAX_VOCABULARY} values)")
+        raise ValueError("vocabularies too large to fit a feature spec")
     contractors, categories, buildings, min_delay = [], [], [], None
     for r in rows:
         if r["gid"] == 0b011:
@@ -149,6 +153,8 @@ def fit_feature_spec(current: DataFrame) -> FeatureSpec:
             buildings.append(int(r["building"]))
         elif r["gid"] == 0b111:
             min_delay = r["min_delay"]
+    if max(len(contractors), len(categories)) > MAX_VOCABULARY:
+        raise ValueError(f"vocabulary too large to encode as indicators (over {MAX_VOCABULARY} values)")
     shift = None if min_delay is None else abs(float(min_delay)) + 1.0
     # Python orders text by code point, as the SQL definition of the vocabularies does.
     return FeatureSpec(tuple(sorted(contractors)), tuple(sorted(categories)), tuple(sorted(buildings)), shift)

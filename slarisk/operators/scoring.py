@@ -31,6 +31,8 @@ REGRESSOR = "delay_regressor"
 
 SCORE_COLUMNS = ("pred_proba", "pred_delay_log", "pred_delay_hours", "urgency_mult", "rps")
 _CODE = "_building_code"
+# Column that ``with_building_code`` adds for registers too large for a literal map.
+BUILDING_CODE_COLUMN = _CODE
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slarisk.functions import lookups
 from slarisk.functions.cyclical import CYCLIC_COLUMNS
 from slarisk.operators import scoring
-from slarisk.operators.features import FeatureSpec, encode_requests
+from slarisk.operators.features import MAP_LITERAL_LIMIT, FeatureSpec, encode_requests
 from slarisk.plans.portfolio import cohort_stats
 
 REQUEST_SCORE_COLUMNS = (
@@ -82,7 +82,9 @@ def risk_predictor_batch(requests: DataFrame, current: DataFrame, models: scorin
 def unseen_request_values(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
     """One row per request and failing dimension: values the history never saw or invalid labels."""
     contractor = lookups.contractor_or_unknown("management")
-    building_known = F.lit(False) if not spec.buildings else F.col("building_id").cast("bigint").isin(list(spec.buildings))
+    coded = scoring.with_building_code(requests, spec)
+    code = spec.building_code() if len(spec.buildings) <= MAP_LITERAL_LIMIT else F.col(scoring.BUILDING_CODE_COLUMN)
+    building_known = code >= 0
     checks = [
         ("category", F.col("macro_category").isNotNull() & ~lookups.is_one_of("macro_category", spec.categories),
          F.col("macro_category")),
@@ -92,7 +94,7 @@ def unseen_request_values(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
         ("urgency", ~lookups.is_one_of("urgency", lookups.URGENCY_LEVELS), F.col("urgency")),
         ("sla_label", ~lookups.is_one_of("sla_label", lookups.SLA_LABEL_HOURS), F.col("sla_label")),
     ]
-    flagged = requests.select(
+    flagged = coded.select(
         "request_id",
         F.explode(
             F.array(*[F.struct(F.lit(name).alias("dimension"), failing.alias("failing"), value.alias("value"))

@@ -97,3 +97,17 @@ def test_portfolio_refresh_reruns_overwrite(spark, tmp_path):
     assert first == again
     written = spark.read.parquet(jobs.area(spark, folder, "portfolio", "delay_by_urgency"))
     assert written.count() == portfolio.delay_by_urgency(TicketData(spark, folder).current).count()
+
+
+def test_large_registers_use_a_join_with_the_same_codes(spark, odd, monkeypatch):
+    from slarisk.operators import features
+
+    cols = ["ticket_id", "pred_proba", "pred_delay_log", "rps"]
+    expected = [tuple(r) for r in scoring.score(odd.current, odd.models).select(*cols).collect()]
+    unseen_expected = [tuple(r) for r in requests.unseen_request_values(odd.requests, odd.spec).collect()]
+    for module in (features, scoring, requests):
+        monkeypatch.setattr(module, "MAP_LITERAL_LIMIT", 10)
+    got = [tuple(r) for r in scoring.score(odd.current, odd.models).select(*cols).collect()]
+    assert_same_rows(got, expected, "join path")
+    unseen = [tuple(r) for r in requests.unseen_request_values(odd.requests, odd.spec).collect()]
+    assert_same_rows(unseen, unseen_expected, "unseen via join")
