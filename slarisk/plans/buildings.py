@@ -70,18 +70,33 @@ def portfolio_baseline(scored: DataFrame) -> DataFrame:
 def building_vs_portfolio(scored: DataFrame, building_id: int | None = None) -> DataFrame:
     """Building summary with its differences from the whole-portfolio baseline.
 
-    The baseline is taken over every current ticket (null buildings and the building
-    itself included), before any building filter; each value is a scalar subquery that
-    Spark evaluates once and inlines.
+    One pass: a grouping-sets aggregation yields every building's row and the portfolio
+    row (all current tickets, null buildings and the building itself included, before
+    any filter); the baseline is then attached from that single row by a window over the
+    aggregated rows, one per building.
     """
-    base = portfolio_baseline(scored)
-    summary = building_summary(scored, building_id)
-    return summary.select(
-        "*",
-        (F.col("breach_rate") - base.select("breach_rate").scalar()).alias("breach_rate_delta_pp"),
-        (F.col("mean_delay_hours") - base.select("mean_delay_hours").scalar()).alias("mean_delay_delta_hours"),
-        (F.col("mean_rps") - base.select("mean_rps").scalar()).alias("mean_rps_delta"),
+    measures = [
+        F.count(F.lit(1)).alias("tickets"),
+        breach_rate().alias("breach_rate"),
+        mean_floored_delay().alias("mean_delay_hours"),
+        F.avg("rps").alias("mean_rps"),
+    ]
+    rows = scored.groupingSets([["building_id"], []], "building_id").agg(F.grouping_id().alias("_gid"), *measures)
+    everything = Window.partitionBy()
+    base = {m: F.max(F.when(F.col("_gid") == 1, F.col(m))).over(everything) for m in ("breach_rate", "mean_delay_hours", "mean_rps")}
+    compared = rows.select(
+        "_gid",
+        "building_id",
+        "tickets",
+        "breach_rate",
+        "mean_delay_hours",
+        "mean_rps",
+        (F.col("breach_rate") - base["breach_rate"]).alias("breach_rate_delta_pp"),
+        (F.col("mean_delay_hours") - base["mean_delay_hours"]).alias("mean_delay_delta_hours"),
+        (F.col("mean_rps") - base["mean_rps"]).alias("mean_rps_delta"),
     )
+    per_building = compared.where((F.col("_gid") == 0) & F.col("building_id").isNotNull()).drop("_gid")
+    return _slice(per_building, building_id)
 
 
 def contractor_performance(current: DataFrame, min_tickets: int = 5, building_id: int | None = None) -> DataFrame:

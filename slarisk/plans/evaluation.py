@@ -77,13 +77,19 @@ def triage_top_fifth_by_rps(scored: DataFrame, fraction: float = 0.2) -> DataFra
 
 
 def rps_band_distribution(scored: DataFrame) -> DataFrame:
-    """Tickets, share of all current tickets and mean score per priority band (null band included)."""
-    total = scored.agg(F.count(F.lit(1))).scalar()
-    return (
-        scored.groupBy(bands.rps_band("rps").alias("rps_band"))
-        .agg(F.count(F.lit(1)).alias("tickets"), F.avg("rps").alias("mean_rps"))
-        .select("rps_band", "tickets", (F.col("tickets") / total).alias("share"), "mean_rps")
+    """Tickets, share of all current tickets and mean score per priority band (null band included).
+
+    One pass: grouping sets give the bands and the total together; the total is attached
+    to the band rows by a window over those few rows.
+    """
+    banded = scored.select(bands.rps_band("rps").alias("rps_band"), "rps")
+    rows = banded.groupingSets([["rps_band"], []], "rps_band").agg(
+        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("tickets"), F.avg("rps").alias("mean_rps")
     )
+    total = F.max(F.when(F.col("_gid") == 1, F.col("tickets"))).over(Window.partitionBy())
+    return rows.select("_gid", "rps_band", "tickets", (F.col("tickets") / total).alias("share"), "mean_rps").where(
+        F.col("_gid") == 0
+    ).drop("_gid")
 
 
 def probability_calibration_by_band(scored: DataFrame) -> DataFrame:
