@@ -25,7 +25,6 @@ back to a join with the dictionary table for larger registers.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,16 +88,6 @@ class FeatureSpec:
             None if row["shift"] is None else float(row["shift"]),
         )
 
-    def to_json(self) -> str:
-        return json.dumps(
-            {
-                "contractors": list(self.contractors),
-                "categories": list(self.categories),
-                "buildings": list(self.buildings),
-                "shift": self.shift,
-            }
-        )
-
     # -- encoders ---------------------------------------------------------------
 
     def building_code(self, building_id: str | Column = "building_id") -> Column:

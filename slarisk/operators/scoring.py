@@ -44,15 +44,6 @@ class RiskModels:
     spec: FeatureSpec
 
 
-def model_headers(model_documents: DataFrame, versions: DataFrame | None = None) -> DataFrame:
-    """Parsed documents restricted to ``versions`` (default: the highest version of each model)."""
-    if versions is not None:
-        return parse_model_documents(model_documents.join(versions, ["model_name", "version"], "left_semi"))
-    newest = F.max(F.col("version").cast("int")).over(Window.partitionBy("model_name"))
-    current = model_documents.withColumn("_newest", newest).where(F.col("version") == F.col("_newest")).drop("_newest")
-    return parse_model_documents(current)
-
-
 def load_ensembles(model_documents: DataFrame, versions: DataFrame | None = None) -> dict[tuple[str, int], TreeEnsemble]:
     """Ensembles of the given (default: all) model versions, keyed by (name, version).
 

@@ -5,9 +5,10 @@ walked from node 0: a missing (null or NaN) feature follows the node's default
 direction; otherwise the walk goes left when ``value < threshold``, both compared as
 32-bit floats, else right.
 
-The node table (see :func:`slarisk.sources.models.load_tree_models`) is small and of a
-checked size, so it is brought to the driver once and shipped with the scoring
-expression.  Two backends compute the same margin:
+A model's trees are small and of a checked size (``MAX_NODES``): the parsed documents
+(see :func:`slarisk.sources.models.parse_model_documents`) are brought to the driver once,
+turned into flat arrays and shipped with the scoring expression.  Two backends compute
+the same margin:
 
 * ``expression``: each tree becomes a nested ``CASE WHEN``; the sum stays inside
   whole-stage code generation.  Best for small ensembles.
@@ -60,51 +61,6 @@ class TreeEnsemble:
     def n_trees(self) -> int:
         return int(self.roots.shape[0])
 
-    @staticmethod
-    def from_nodes(header: dict, nodes: list) -> TreeEnsemble:
-        """Build from one model's header and its node rows (``tree_id``, ``node_id`` ...)."""
-        nodes = sorted(nodes, key=lambda r: (r["tree_id"], r["node_id"]))
-        tree_ids = sorted({r["tree_id"] for r in nodes})
-        sizes = {t: 0 for t in tree_ids}
-        for r in nodes:
-            sizes[r["tree_id"]] = max(sizes[r["tree_id"]], r["node_id"] + 1)
-        offsets, total = {}, 0
-        for t in tree_ids:
-            offsets[t] = total
-            total += sizes[t]
-        feature = np.full(total, -1, dtype=np.int64)
-        threshold = np.zeros(total, dtype=np.float32)
-        left = np.full(total, -1, dtype=np.int64)
-        right = np.full(total, -1, dtype=np.int64)
-        default_left = np.zeros(total, dtype=bool)
-        leaf_value = np.zeros(total, dtype=np.float64)
-        for r in nodes:
-            g = offsets[r["tree_id"]] + r["node_id"]
-            if r["left_id"] is None:
-                leaf_value[g] = r["leaf_value"]
-            else:
-                feature[g] = r["feature_index"]
-                threshold[g] = np.float32(r["threshold"])
-                left[g] = offsets[r["tree_id"]] + r["left_id"]
-                right[g] = offsets[r["tree_id"]] + r["right_id"]
-                default_left[g] = bool(r["default_left"])
-        roots = np.array([offsets[t] for t in tree_ids], dtype=np.int64)
-        return TreeEnsemble(
-            model_name=header["model_name"],
-            version=int(header["version"]),
-            objective=header["objective"],
-            base_margin=float(header["base_margin"]),
-            feature_names=tuple(header["feature_names"]),
-            roots=roots,
-            feature=feature,
-            threshold=threshold,
-            left=left,
-            right=right,
-            default_left=default_left,
-            leaf_value=leaf_value,
-            depth=_max_depth(roots, left, right),
-        )
-
     @staticmethod
     def from_document(header: dict, trees: list) -> TreeEnsemble:
         """Build from a parsed document: its header and its trees of parallel arrays."""
@@ -262,25 +218,3 @@ def collect_parsed_ensembles(parsed: DataFrame) -> dict[tuple[str, int], TreeEns
     for r in rows:
         out[(r["model_name"], int(r["version"]))] = TreeEnsemble.from_document(r.asDict(), r["trees"] or [])
     return out
-
-
-def collect_ensembles(headers: DataFrame, nodes: DataFrame) -> dict[tuple[str, int], TreeEnsemble]:
-    """Bring the node tables of the given models to the driver, after a size check.
-
-    ``headers`` has ``model_name, version, objective, base_margin, feature_names``;
-    ``nodes`` is the node table restricted to the same models.
-    """
-    node_rows = nodes.select(
-        "model_name", "version", "tree_id", "node_id", "feature_index", "threshold",
-        "left_id", "right_id", "default_left", "leaf_value",
-    ).limit(MAX_NODES + 1).collect()
-    if len(node_rows) > MAX_NODES:
-        raise ValueError(f"tree ensembles exceed {MAX_NODES} nodes; refusing to ship them to every task")
-    by_model: dict[tuple[str, int], list] = {}
-    for r in node_rows:
-        by_model.setdefault((r["model_name"], int(r["version"])), []).append(r)
-    out = {}
-    for h in headers.select("model_name", "version", "objective", "base_margin", "feature_names").collect():
-        key = (h["model_name"], int(h["version"]))
-        out[key] = TreeEnsemble.from_nodes(h.asDict(), by_model.get(key, []))
-    return out

@@ -56,7 +56,6 @@ WHOLE_COLUMNS = ("ticket_id", "ID_Building", "urgency_level", "opening_month")
 DECIMAL_COLUMNS = (
     "SLA_hours", "month_sin", "month_cos", "dow_sin", "dow_cos", "hour_sin", "hour_cos", "delay_hours",
 )
-TEXT_COLUMNS = ("Urgency", "macro_category", "Management")
 
 # One CSV field: a quoted field with doubled quotes, or a run without commas.  The quoted
 # form is an unrolled, possessive loop, so a long quoted field is matched without
@@ -65,8 +64,6 @@ _FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 _WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-REASONS = ("missing_column", "field_count", "bad_value")
-
 
 def csv_fields(line: str | Column) -> Column:
     """The fields of one CSV record, with quoted fields unquoted."""

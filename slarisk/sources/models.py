@@ -70,23 +70,6 @@ DOCUMENT_SCHEMA = T.StructType(
     ]
 )
 
-NODE_COLUMNS = (
-    "model_name",
-    "version",
-    "objective",
-    "base_margin",
-    "tree_id",
-    "node_id",
-    "feature_index",
-    "feature_name",
-    "threshold",
-    "left_id",
-    "right_id",
-    "default_left",
-    "leaf_value",
-)
-
-
 def feature_name_is_buildable(name: Column) -> Column:
     """True for the feature names the encoder can build from ticket columns."""
     return (
@@ -209,8 +192,3 @@ def load_tree_models(model_documents: DataFrame) -> DataFrame:
         F.when(split, n["default_left"] == 1).alias("default_left"),
         F.when(is_leaf, n["condition"]).alias("leaf_value"),
     )
-
-
-def current_model_versions(model_documents: DataFrame) -> DataFrame:
-    """The highest version of each model name: ``model_name, version``."""
-    return model_documents.groupBy("model_name").agg(F.max(F.col("version").cast("int")).alias("version"))
