@@ -47,8 +47,8 @@ WITH RECURSIVE cur AS (
 )"""
 
 # Feature values (long form) of ticket-shaped rows ``x(id, sla_hours, urgency_level, cyclic..., management,
-# macro_category, building_id)``, then the tree walk and the margins per row and model.
-SCORES_SQL = """
+# macro_category, building_id)``.
+FEATURE_VALUES_SQL = """
 , fv AS (
   SELECT x.id, fn.model_name, fn.fi,
          CASE WHEN fn.fname = 'SLA_hours' THEN x.sla_hours::DOUBLE
@@ -63,7 +63,11 @@ SCORES_SQL = """
               WHEN fn.fname = 'building_code' THEN coalesce(b.code, -1.0)
          END AS v
   FROM x CROSS JOIN fnames fn LEFT JOIN bdict b ON x.building_id = b.building_id
-), walk AS (
+)"""
+
+# The tree walk and the margins and scores per row.
+SCORES_SQL = FEATURE_VALUES_SQL + """
+, walk AS (
   SELECT x.id, t.model_name, t.tree_id, 0 AS node_id FROM x CROSS JOIN trees t
   UNION ALL
   SELECT w.id, w.model_name, w.tree_id,
@@ -280,6 +284,26 @@ SELECT sla_hours, count(*)::BIGINT AS tickets, 100.0::DOUBLE * avg(pred_proba) A
        100.0::DOUBLE * avg(pred_proba) - 100.0::DOUBLE * avg(is_delayed) AS gap_pp
 FROM scored WHERE is_delayed IS NOT NULL AND sla_hours IS NOT NULL GROUP BY sla_hours"""
 
+FEATURE_MATRIX_SQL = MODEL_PRELUDE_SQL + TICKET_ROWS_SQL + FEATURE_VALUES_SQL + """
+SELECT id AS ticket_id, list(v ORDER BY fi) AS features
+FROM fv WHERE model_name = 'breach_classifier'
+GROUP BY id"""
+
+# Every saved classifier version walked as its own model, keyed by its version number.
+CLASSIFIER_VERSIONS_PRELUDE_SQL = MODEL_PRELUDE_SQL.replace(
+    """  SELECT model_name, objective, CAST(document AS JSON) AS d
+  FROM model_documents
+  QUALIFY version = max(version) OVER (PARTITION BY model_name)""",
+    """  SELECT CAST(version AS VARCHAR) AS model_name, objective, CAST(document AS JSON) AS d
+  FROM model_documents
+  WHERE model_name = 'breach_classifier'""",
+)
+
+BREACH_PROBABILITY_BY_MODEL_VERSION_SQL = CLASSIFIER_VERSIONS_PRELUDE_SQL + TICKET_ROWS_SQL + SCORES_SQL + f"""
+SELECT id AS ticket_id, CAST(model_name AS INTEGER) AS version, 1 / (1 + exp(-margin)) AS pred_proba,
+       {_RISK_BAND.replace('pred_proba', '(1 / (1 + exp(-margin)))')} AS risk_band
+FROM margins"""
+
 # Job name -> reference SQL, for the jobs above.
 SCORING_REFERENCE_SQL = {
     "breach_probability": BREACH_PROBABILITY_SQL,
@@ -305,4 +329,6 @@ SCORING_REFERENCE_SQL = {
     "risk_predictor_batch": RISK_PREDICTOR_BATCH_SQL,
     "stream_score_requests": STREAM_SCORE_REQUESTS_SQL,
     "sla_tier_calibration": SLA_TIER_CALIBRATION_SQL,
+    "feature_matrix": FEATURE_MATRIX_SQL,
+    "breach_probability_by_model_version": BREACH_PROBABILITY_BY_MODEL_VERSION_SQL,
 }
