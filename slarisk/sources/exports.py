@@ -78,7 +78,8 @@ def csv_fields(line: str | Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def _value(raw: Column) -> Column:
+def missing_as_null(raw: Column) -> Column:
+    """The field text, or null when it is empty or a missing-value token."""
     return F.when(raw.isNull() | raw.isin(list(MISSING_TOKENS)), F.lit(None).cast("string")).otherwise(raw)
 
 
@@ -86,24 +87,8 @@ def _parses(value: Column, pattern: str) -> Column:
     return value.isNull() | value.rlike(pattern)
 
 
-def parse_export_lines(export_lines: DataFrame) -> DataFrame:
-    """Every non-header record with its typed columns and ``reason`` (null when accepted)."""
-    lines = export_lines
-    headers = lines.where(F.col("line_no") == 0).select("export_id", csv_fields("line").alias("header"))
-    positions = headers.select(
-        "export_id",
-        F.size("header").alias("header_columns"),
-        *[F.array_position("header", name).cast("int").alias(f"_pos_{name}") for name in NEEDED_COLUMNS],
-    )
-    records = lines.where(F.col("line_no") > 0).select("export_id", "line_no", "line", csv_fields("line").alias("_f"))
-    joined = records.join(positions, "export_id", "left")
-    values = {
-        name: _value(F.when(F.col(f"_pos_{name}") > 0, F.try_element_at("_f", F.col(f"_pos_{name}"))))
-        for name in NEEDED_COLUMNS
-    }
-    missing_column = F.coalesce(
-        F.greatest(*[F.coalesce(F.col(f"_pos_{n}"), F.lit(0)) == 0 for n in NEEDED_COLUMNS]), F.lit(True)
-    )
+def values_parse(values: dict[str, Column]) -> Column:
+    """True when a record's needed fields (text, missing already null) all parse."""
     flag_ok = values["is_delayed"].isNull() | values["is_delayed"].isin(list(FLAG_VALUES))
     parse_ok = values["ticket_id"].isNotNull() & flag_ok
     for name in WHOLE_COLUMNS:
@@ -112,12 +97,12 @@ def parse_export_lines(export_lines: DataFrame) -> DataFrame:
         )
     for name in DECIMAL_COLUMNS:
         parse_ok = parse_ok & _parses(values[name], _DECIMAL_PATTERN)
-    reason = (
-        F.when(missing_column, F.lit("missing_column"))
-        .when(F.size("_f") != F.col("header_columns"), F.lit("field_count"))
-        .when(~parse_ok, F.lit("bad_value"))
-    )
-    typed = {
+    return parse_ok
+
+
+def typed_columns(values: dict[str, Column]) -> dict[str, Column]:
+    """The typed ticket columns, by output name, from a record's needed fields."""
+    return {
         "ticket_id": values["ticket_id"].try_cast("bigint"),
         "building_id": values["ID_Building"].try_cast("bigint"),
         "urgency": values["Urgency"],
@@ -131,6 +116,32 @@ def parse_export_lines(export_lines: DataFrame) -> DataFrame:
             F.create_map(*[x for k, v in FLAG_VALUES.items() for x in (F.lit(k), F.lit(v))]), values["is_delayed"]
         ).cast("int"),
     }
+
+
+def parse_export_lines(export_lines: DataFrame) -> DataFrame:
+    """Every non-header record with its typed columns and ``reason`` (null when accepted)."""
+    lines = export_lines
+    headers = lines.where(F.col("line_no") == 0).select("export_id", csv_fields("line").alias("header"))
+    positions = headers.select(
+        "export_id",
+        F.size("header").alias("header_columns"),
+        *[F.array_position("header", name).cast("int").alias(f"_pos_{name}") for name in NEEDED_COLUMNS],
+    )
+    records = lines.where(F.col("line_no") > 0).select("export_id", "line_no", "line", csv_fields("line").alias("_f"))
+    joined = records.join(positions, "export_id", "left")
+    values = {
+        name: missing_as_null(F.when(F.col(f"_pos_{name}") > 0, F.try_element_at("_f", F.col(f"_pos_{name}"))))
+        for name in NEEDED_COLUMNS
+    }
+    missing_column = F.coalesce(
+        F.greatest(*[F.coalesce(F.col(f"_pos_{n}"), F.lit(0)) == 0 for n in NEEDED_COLUMNS]), F.lit(True)
+    )
+    reason = (
+        F.when(missing_column, F.lit("missing_column"))
+        .when(F.size("_f") != F.col("header_columns"), F.lit("field_count"))
+        .when(~values_parse(values), F.lit("bad_value"))
+    )
+    typed = typed_columns(values)
     return joined.select(
         F.col("export_id").cast("bigint").alias("export_id"),
         F.col("line_no").cast("int").alias("line_no"),
