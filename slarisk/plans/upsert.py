@@ -1,12 +1,20 @@
 """A persistent current-ticket table updated batch by batch.
 
-Each applied batch writes a complete new snapshot of the table as
-``<table>/version=<n>`` and never touches earlier snapshots, so a crash mid-write
-leaves the last committed snapshot intact (a snapshot counts once Spark's job commit
-has written its ``_SUCCESS`` marker).  Merging keeps, per ticket, the version with the
-greatest ``updated_at``; an older or equal version never replaces a stored one.  This
-merge is associative, commutative and idempotent, so batch boundaries, batch order
-and reapplying a batch after a stop all give the same table.
+The table is a committed base plus the batches merged since, all immutable:
+
+* applying a batch writes only that batch, reduced to its latest version per ticket,
+  as ``<table>/deltas/seq=<n>`` (work proportional to the batch, not the table);
+* every ``compact_every`` deltas, the current state is written as a new base
+  ``<table>/base/upto=<n>``, covering the deltas up to ``n``;
+* the current table is the latest committed base plus the later deltas, reduced to the
+  version with the greatest ``updated_at`` per ticket.
+
+A write counts once Spark's job commit has written its ``_SUCCESS`` marker, so a crash
+mid-write leaves the earlier state intact and a rerun simply writes again.  The merge
+(later ``updated_at`` wins; an older or equal version never replaces a stored one) is
+associative, commutative and idempotent, so batch boundaries, batch order and
+reapplying a batch after a stop all give the same table.  Nothing is deleted; earlier
+bases and deltas stay readable until an operator removes them.
 """
 
 from __future__ import annotations
@@ -20,6 +28,7 @@ UPSERT_COLUMNS = (
     "ticket_id", "building_id", "urgency", "urgency_level", "macro_category", "management", "sla_hours",
     "opened_at", "closed_at", "delay_hours", "is_delayed", "updated_at",
 )
+COMPACT_EVERY = 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,27 +37,28 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Snapshot numbers of ``table`` whose write was committed."""
-    root, fs = _fs(spark, table)
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    root, fs = _fs(spark, folder)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
+        if status.isDirectory() and name.startswith(prefix):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
                 out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
-def read_current_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest committed snapshot, or ``None`` before the first batch."""
-    versions = committed_versions(spark, table)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table}/version={versions[-1]}")
+def committed_deltas(spark: SparkSession, table: str) -> list[int]:
+    """Sequence numbers of the committed batches of ``table``."""
+    return _committed(spark, f"{table}/deltas", "seq=")
+
+
+def committed_bases(spark: SparkSession, table: str) -> list[int]:
+    """The delta sequence numbers covered by each committed base of ``table``."""
+    return _committed(spark, f"{table}/base", "upto=")
 
 
 def merge_versions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -59,20 +69,47 @@ def merge_versions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_per_key(rows, "ticket_id", "updated_at")
 
 
-def apply_batch(spark: SparkSession, table: str, batch: DataFrame) -> int:
-    """Merge one batch of ticket versions into ``table``; return the new snapshot number."""
-    versions = committed_versions(spark, table)
-    stored = spark.read.parquet(f"{table}/version={versions[-1]}") if versions else None
-    new_version = (versions[-1] + 1) if versions else 1
-    merge_versions(stored, batch).write.mode("overwrite").parquet(f"{table}/version={new_version}")
-    return new_version
+def read_current_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current table: latest committed base plus later deltas; ``None`` before any batch."""
+    bases = committed_bases(spark, table)
+    upto = bases[-1] if bases else 0
+    pending = [n for n in committed_deltas(spark, table) if n > upto]
+    parts = [f"{table}/base/upto={upto}"] if bases else []
+    parts += [f"{table}/deltas/seq={n}" for n in pending]
+    if not parts:
+        return None
+    if bases and not pending:
+        return spark.read.parquet(parts[0])
+    return merge_versions(None, spark.read.parquet(*parts))
+
+
+def compact(spark: SparkSession, table: str) -> int:
+    """Write the current table as a new base covering every committed delta; return its number."""
+    deltas = committed_deltas(spark, table)
+    bases = committed_bases(spark, table)
+    if not deltas or (bases and bases[-1] >= deltas[-1]):
+        return bases[-1] if bases else 0
+    current = read_current_table(spark, table)
+    current.write.mode("overwrite").parquet(f"{table}/base/upto={deltas[-1]}")
+    return deltas[-1]
+
+
+def apply_batch(spark: SparkSession, table: str, batch: DataFrame, compact_every: int = COMPACT_EVERY) -> int:
+    """Merge one batch of ticket versions into ``table``; return the batch's sequence number."""
+    deltas = committed_deltas(spark, table)
+    seq = (deltas[-1] + 1) if deltas else 1
+    merge_versions(None, batch).write.mode("overwrite").parquet(f"{table}/deltas/seq={seq}")
+    bases = committed_bases(spark, table)
+    if seq - (bases[-1] if bases else 0) >= compact_every:
+        compact(spark, table)
+    return seq
 
 
 def upsert_in_batches(spark: SparkSession, tickets: DataFrame, table: str, batch_key: F.Column) -> DataFrame:
     """Apply ``tickets`` to ``table`` one batch per distinct ``batch_key`` value, in key order.
 
     The batch keys (for example the month of ``updated_at``) are a small set brought to
-    the driver; each batch is its own distributed merge.
+    the driver; each batch is its own distributed write.
     """
     keyed = tickets.withColumn("_batch", batch_key)
     keys = [r[0] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]

@@ -20,8 +20,22 @@ def test_batches_in_any_order_and_replayed(spark, tmp_path):
         upsert.apply_batch(spark, forward, p)
     backward = str(tmp_path / "backward")
     for p in [parts[3], parts[1], parts[1], parts[0], parts[2], parts[3]]:
-        upsert.apply_batch(spark, backward, p)
+        upsert.apply_batch(spark, backward, p, compact_every=3)
     for table in (forward, backward):
         got = upsert.read_current_table(spark, table).select(*upsert.UPSERT_COLUMNS)
         assert_same_rows([tuple(r) for r in got.collect()], expected, table)
-    assert upsert.committed_versions(spark, backward) == [1, 2, 3, 4, 5, 6]
+    assert upsert.committed_deltas(spark, backward) == [1, 2, 3, 4, 5, 6]
+    assert upsert.committed_bases(spark, backward) == [3, 6]
+    assert upsert.committed_bases(spark, forward) == []
+
+
+def test_an_uncommitted_write_is_ignored(spark, tmp_path):
+    tickets = spark.read.parquet(f"{data_dir('sf0.001')}/tickets.parquet")
+    table = str(tmp_path / "t")
+    upsert.apply_batch(spark, table, tickets.where(F.col("ticket_id") % 2 == 0))
+    # A half-written batch: files without the commit marker.
+    tickets.limit(5).select(*upsert.UPSERT_COLUMNS).write.parquet(f"{table}/deltas/seq=2")
+    (tmp_path / "t" / "deltas" / "seq=2" / "_SUCCESS").unlink()
+    got = upsert.read_current_table(spark, table)
+    expected = current_tickets(tickets.where(F.col("ticket_id") % 2 == 0)).select(*upsert.UPSERT_COLUMNS)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], "uncommitted")
