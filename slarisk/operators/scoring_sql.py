@@ -1,4 +1,4 @@
-"""Reference SQL of tree-ensemble scoring, independent of the Spark scorer.
+"""Expected-result SQL of tree-ensemble scoring, independent of the Spark scorer.
 
 The SQL parses the saved model documents with JSON functions, walks every tree with a
 recursive query (a missing value follows the node's default direction, otherwise left
@@ -304,8 +304,8 @@ SELECT id AS ticket_id, CAST(model_name AS INTEGER) AS version, 1 / (1 + exp(-ma
        {_RISK_BAND.replace('pred_proba', '(1 / (1 + exp(-margin)))')} AS risk_band
 FROM margins"""
 
-# Job name -> reference SQL, for the jobs above.
-SCORING_REFERENCE_SQL = {
+# Job name -> expected-result SQL, for the jobs above.
+SCORING_EXPECTED_SQL = {
     "breach_probability": BREACH_PROBABILITY_SQL,
     "log_delay": LOG_DELAY_SQL,
     "predicted_delay": PREDICTED_DELAY_SQL,

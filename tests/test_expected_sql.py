@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the rows its SQL states, on clean and dirty data."""
+"""Every job with expected-result SQL returns the rows its SQL states, on clean and dirty data."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from compare import assert_same_rows
 from conftest import data_dir
 from slarisk import jobs
-from slarisk.reference_sql import all_reference_sql, reference_sql
+from slarisk.expected_sql import all_expected_sql, expected_sql
 
 TABLES = ("tickets", "buildings", "requests", "export_lines", "model_documents")
 
@@ -23,10 +23,10 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(all_reference_sql()))
-def test_job_matches_reference_sql(spark, name, folder):
+@pytest.mark.parametrize("name", sorted(all_expected_sql()))
+def test_job_matches_expected_sql(spark, name, folder):
     path = data_dir(folder)
     df = getattr(jobs, name)(spark, path)
-    columns, expected = duckdb_rows(path, reference_sql(name))
+    columns, expected = duckdb_rows(path, expected_sql(name))
     assert df.columns == columns, f"{name}: {df.columns} != {columns}"
     assert_same_rows([tuple(r) for r in df.collect()], expected, f"{name} on {folder}")
