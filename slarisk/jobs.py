@@ -125,8 +125,9 @@ def model_split_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every current ticket, write the scored table and return it."""
-    d = TicketData(spark, data_dir, spec=saved_spec(spark, data_dir, refit=True))
+    """Score every current ticket with the saved spec (fitted and saved first if absent),
+    write the scored table and return it."""
+    d = TicketData(spark, data_dir, spec=saved_spec(spark, data_dir))
     out = d.scored.select(
         "ticket_id", "building_id", "urgency_level", "pred_proba", "pred_delay_log", "pred_delay_hours",
         "urgency_mult", "rps",
