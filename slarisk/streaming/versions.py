@@ -91,8 +91,14 @@ def _advance_bucket(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     later; the replaced version is emitted with ``sign = -1`` and the new one with
     ``sign = +1``.  All of it is vectorized over the bucket's tickets.
     """
-    rows = pd.concat(list(batches), ignore_index=True)[_COLUMNS]
-    rows = rows.sort_values("updated_at", kind="stable").drop_duplicates("ticket_id", keep="last")
+    rows = None
+    # Spark hands a group over in Arrow-sized chunks; reducing chunk by chunk keeps one
+    # row per ticket in memory however many versions (or repeats) a hot ticket brings.
+    for chunk in batches:
+        part = chunk[_COLUMNS] if rows is None else pd.concat([rows, chunk[_COLUMNS]], ignore_index=True)
+        rows = part.sort_values("updated_at", kind="stable").drop_duplicates("ticket_id", keep="last")
+    if rows is None:
+        return
     if state.exists:
         stored = pd.DataFrame(dict(zip(_COLUMNS, state.get)))
     else:

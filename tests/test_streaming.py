@@ -94,3 +94,31 @@ def test_alerts_and_backlog_match_batch(spark, split_feed, tmp_path):
         .agg(F.count(F.lit(1)).alias("open_tickets"), F.min("opened_at").alias("oldest_opened_at"))
     )
     assert_same_rows([tuple(r) for r in backlog.collect()], [tuple(r) for r in expected_backlog.collect()], "backlog")
+
+
+def test_a_hot_ticket_streams_in_chunks(spark, tmp_path):
+    """One made-up ticket with 20,000 versions next to ordinary ones, in scrambled order."""
+    folder = tmp_path / "hot"
+    base = spark.range(0, 20_000).select(
+        F.when(F.col("id") < 19_990, F.lit(1)).otherwise(F.col("id")).cast("bigint").alias("ticket_id"),
+        F.lit(7).cast("bigint").alias("building_id"),
+        F.lit("Urgency").alias("urgency"),
+        F.lit(1).alias("urgency_level"),
+        F.lit("el").alias("macro_category"),
+        F.lit("FM01").alias("management"),
+        F.lit(12.0).alias("sla_hours"),
+        F.timestamp_seconds(F.lit(1_672_531_200)).alias("opened_at"),
+        F.lit(None).cast("timestamp").alias("closed_at"),
+        (F.col("id") % 97).cast("double").alias("delay_hours"),
+        (F.col("id") % 2).cast("int").alias("is_delayed"),
+        F.timestamp_seconds(F.lit(1_672_531_200) + F.pmod(F.col("id") * 7919, F.lit(20_000))).alias("updated_at"),
+    )
+    base.repartition(3).write.parquet(str(folder / "tickets.parquet"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        got = streams.stream_current_tickets(spark, str(folder), str(tmp_path / "area"))
+        cols = [n for n, _ in TRACKED_COLUMNS]
+        expected = current_tickets(spark.read.parquet(str(folder / "tickets.parquet"))).select(*cols)
+        assert_same_rows([tuple(r) for r in got.select(*cols).collect()], [tuple(r) for r in expected.collect()], "hot")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
