@@ -213,8 +213,9 @@ def probability_calibration_by_band(spark: SparkSession, data_dir: str) -> DataF
 
 
 def rps_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate score quantiles across the portfolio."""
-    return evaluation.rps_quantiles(_data(spark, data_dir).scored)
+    """Score quantiles across the portfolio (two passes over written scores, one scoring)."""
+    scores = write_table(_data(spark, data_dir).scored.select("ticket_id", "rps"), area(spark, data_dir, "quantile_scores"))
+    return evaluation.rps_quantiles(scores)
 
 
 def monthly_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,13 +292,15 @@ def similar_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile delay per category."""
-    return portfolio.delay_quantiles_by_category(_data(spark, data_dir).current)
+    """Median and 90th percentile delay per category (two passes over a written snapshot)."""
+    snapshot = _data(spark, data_dir).current.select("macro_category", "delay_hours")
+    return portfolio.delay_quantiles_by_category(write_table(snapshot, area(spark, data_dir, "delay_snapshot")))
 
 
 def resolution_time_by_contractor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile resolution time per contractor."""
-    return portfolio.resolution_time_by_contractor(_data(spark, data_dir).current)
+    """Median and 90th percentile resolution time per contractor (two passes over a written snapshot)."""
+    snapshot = _data(spark, data_dir).current.select("management", "opened_at", "closed_at")
+    return portfolio.resolution_time_by_contractor(write_table(snapshot, area(spark, data_dir, "resolution_snapshot")))
 
 
 def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

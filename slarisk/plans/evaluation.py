@@ -1,8 +1,8 @@
 """Model quality and score distributions over the scored current history.
 
 All measures are aggregations of the scored table: exact counts and sums, Spark's
-stable variance for R-squared, a distributed rank sum for the ROC AUC, and
-``percentile_approx`` (a mergeable quantile sketch) for cut-offs and quantiles.
+stable variance for R-squared, a distributed rank sum for the ROC AUC, and a mergeable
+quantile sketch refined to the best-ranked observed value for cut-offs and quantiles.
 """
 
 from __future__ import annotations
@@ -14,12 +14,10 @@ from slarisk.functions import bands
 from slarisk.functions.measures import floored_at_zero
 from slarisk.operators import scoring
 from slarisk.operators.features import FeatureSpec
+from slarisk.operators.quantiles import rank_matched_quantiles
 from slarisk.operators.ranking import mann_whitney_auc, r_squared
 from slarisk.operators.trees import TreeEnsemble, sigmoid
 
-# Rank error of the approximate percentiles: at most n / PERCENTILE_ACCURACY.
-PERCENTILE_ACCURACY = 10_000
-
 RPS_QUANTILES = (0.5, 0.75, 0.9, 0.95, 0.99)
 
 
@@ -53,11 +51,12 @@ def evaluate_delay_r2(scored: DataFrame, shift: float | None) -> DataFrame:
 def triage_top_fifth_by_rps(scored: DataFrame, fraction: float = 0.2) -> DataFrame:
     """The top ``fraction`` of tickets by score and the share of actual delay they carry.
 
-    The cut-off is an approximate percentile computed once as a scalar subquery;
-    everything after it is an exact aggregation.
+    The cut-off is the score whose count of smaller scores is nearest the target rank
+    (``rank_matched_quantiles``), computed once as a scalar subquery; everything after
+    it is an exact aggregation.
     """
     rated = scored.where(F.col("rps").isNotNull())
-    cutoff = rated.agg(F.percentile_approx("rps", 1.0 - fraction, PERCENTILE_ACCURACY)).scalar()
+    cutoff = rank_matched_quantiles(rated, "rps", [1.0 - fraction]).select("q0").scalar()
     delay = floored_at_zero("delay_hours")
     picked = F.col("rps") >= cutoff
     totals = rated.agg(
@@ -107,9 +106,11 @@ def probability_calibration_by_band(scored: DataFrame) -> DataFrame:
 
 
 def rps_quantiles(scored: DataFrame, quantiles: tuple[float, ...] = RPS_QUANTILES) -> DataFrame:
-    """Approximate score quantiles across the portfolio, one row per quantile."""
+    """Score quantiles across the portfolio, one row per quantile: observed scores whose count
+    of smaller scores is nearest the target rank."""
     qs = list(quantiles)
-    values = scored.where(F.col("rps").isNotNull()).agg(F.percentile_approx("rps", qs, PERCENTILE_ACCURACY).alias("v"))
+    matched = rank_matched_quantiles(scored, "rps", qs)
+    values = matched.select(F.array(*[F.col(f"q{i}") for i in range(len(qs))]).alias("v"))
     return values.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("v").alias("rps"))).alias("z")
     ).select(F.col("z.quantile").alias("quantile"), F.col("z.rps").alias("rps"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slarisk.functions.measures import breach_rate, flagged_tickets, mean_floored_delay
+from slarisk.operators.quantiles import rank_matched_quantiles
 
 
 def portfolio_summary(current: DataFrame) -> DataFrame:
@@ -163,21 +164,13 @@ def similar_tickets(current: DataFrame, category: str = "el", urgency_level: int
     ).select("ticket_id", "building_id", "macro_category", "urgency_level", "delay_hours", "is_delayed")
 
 
-# Rank error of the approximate percentiles: at most n / PERCENTILE_ACCURACY.
-PERCENTILE_ACCURACY = 10_000
-
-
 def delay_quantiles_by_category(current: DataFrame) -> DataFrame:
-    """Approximate median and 90th percentile of the (unfloored) delay per category."""
-    return (
-        current.where(F.col("macro_category").isNotNull() & F.col("delay_hours").isNotNull())
-        .groupBy("macro_category")
-        .agg(
-            F.count("delay_hours").alias("n"),
-            F.percentile_approx(F.col("delay_hours").cast("double"), [0.5, 0.9], PERCENTILE_ACCURACY).alias("_q"),
-        )
-        .select("macro_category", "n", F.col("_q")[0].alias("p50_delay_hours"), F.col("_q")[1].alias("p90_delay_hours"))
+    """Median and 90th percentile of the (unfloored) delay per category, as observed values
+    whose count of smaller delays is nearest the target rank (see ``rank_matched_quantiles``)."""
+    q = rank_matched_quantiles(
+        current.where(F.col("macro_category").isNotNull()), "delay_hours", [0.5, 0.9], ["macro_category"]
     )
+    return q.select("macro_category", "n", F.col("q0").alias("p50_delay_hours"), F.col("q1").alias("p90_delay_hours"))
 
 
 def resolution_hours() -> F.Column:
@@ -186,17 +179,10 @@ def resolution_hours() -> F.Column:
 
 
 def resolution_time_by_contractor(current: DataFrame) -> DataFrame:
-    """Approximate median and 90th percentile of resolution hours per contractor (closed tickets)."""
-    return (
-        current.where(F.col("closed_at").isNotNull() & F.col("management").isNotNull())
-        .withColumn("_hours", resolution_hours())
-        .groupBy("management")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("_hours", [0.5, 0.9], PERCENTILE_ACCURACY).alias("_q"),
-        )
-        .select("management", "n", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
-    )
+    """Median and 90th percentile of resolution hours per contractor, over closed tickets."""
+    closed = current.where(F.col("closed_at").isNotNull() & F.col("management").isNotNull())
+    q = rank_matched_quantiles(closed.withColumn("_hours", resolution_hours()), "_hours", [0.5, 0.9], ["management"])
+    return q.select("management", "n", F.col("q0").alias("p50_hours"), F.col("q1").alias("p90_hours"))
 
 
 def utc_date(ts: str) -> F.Column:
