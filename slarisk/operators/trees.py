@@ -11,7 +11,8 @@ turned into flat arrays and shipped with the scoring expression.  Two backends c
 the same margin:
 
 * ``expression``: each tree becomes a nested ``CASE WHEN``; the sum stays inside
-  whole-stage code generation.  Best for small ensembles.
+  whole-stage code generation and needs no Python worker.  Best for a few dozen nodes;
+  large sums outgrow the generated-method size limit and fall back to interpretation.
 * ``vectorized``: a scalar ``pandas_udf`` receives Arrow batches of feature columns and
   walks all trees at once with NumPy gathers, one step per tree level.  Its cost
   grows with depth, not with the number of nodes, which suits large ensembles.
@@ -30,7 +31,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Ensembles with at most this many nodes are compiled to CASE expressions under "auto".
-EXPRESSION_NODE_LIMIT = 600
+# Measured on 150,000 rows and 8 cores: CASE wins at 18 nodes (0.27 s against 0.46 s) and
+# loses from about 100 nodes on (0.64 s against 0.33 s; 8.9 s against 0.6 s at 2,140 nodes).
+EXPRESSION_NODE_LIMIT = 48
 # Refuse to ship a model larger than this to every task.
 MAX_NODES = 2_000_000
 
