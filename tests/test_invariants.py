@@ -110,3 +110,20 @@ def test_large_registers_use_a_join_with_the_same_codes(spark, odd, monkeypatch)
     assert_same_rows(got, expected, "join path")
     unseen = [tuple(r) for r in requests.unseen_request_values(odd.requests, odd.spec).collect()]
     assert_same_rows(unseen, unseen_expected, "unseen via join")
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plan_shapes_at_scale(spark, odd):
+    # The dedup keeps one row per ticket on the map side and reads only the used columns.
+    dedup = _plan(portfolio.delay_by_urgency(odd.current))
+    assert "WindowGroupLimit" in dedup and "Partial" in dedup
+    assert "description" not in dedup
+    # Per-building top-k is limited before its shuffle, and scoring runs once.
+    top = _plan(buildings.top_risk_tickets(odd.scored, 10))
+    assert top.count("ArrowEvalPython") == 1 and "WindowGroupLimit" in top
+    # The portfolio baseline comes from the same pass as the buildings: one scoring, no subquery.
+    vs = _plan(buildings.building_vs_portfolio(odd.scored))
+    assert vs.count("ArrowEvalPython") == 1 and "Subquery" not in vs and "CartesianProduct" not in vs
