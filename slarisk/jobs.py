@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds the tables as
 ``<name>.parquet``.  Jobs that write tables put them under the shared folder named by
-``spark.checkpoint.dir`` (see :mod:`slarisk.sinks`), in an area per data folder, and
-overwrite earlier output so that reruns never duplicate it.  Jobs that feed several
+``spark.checkpoint.dir`` (see :mod:`slarisk.sinks`), in an area per data folder that the
+jobs own, and replace their own earlier output there so that reruns never duplicate it;
+they never write to or remove anything outside that area.  Jobs that feed several
 reports from the same history write the history (or the scored history) once and
 read the written copy back, which both saves recomputation and cuts the lineage.
 """
@@ -41,7 +42,7 @@ def saved_spec(spark: SparkSession, data_dir: str, refit: bool = False) -> Featu
         except Exception:
             pass
     spec = _fit_feature_spec(TicketData(spark, data_dir).current)
-    spec.save(spark, path)
+    spec.save(spark, path, replace=True)
     return spec
 
 
@@ -132,7 +133,7 @@ def score_ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "ticket_id", "building_id", "urgency_level", "pred_proba", "pred_delay_log", "pred_delay_hours",
         "urgency_mult", "rps",
     )
-    return write_table(out, area(spark, data_dir, "scored_tickets"))
+    return write_table(out, area(spark, data_dir, "scored_tickets"), replace=True)
 
 
 def breach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +200,7 @@ def triage_top_fifth_by_rps(spark: SparkSession, data_dir: str) -> DataFrame:
     once and both passes read the written copy instead of scoring twice.
     """
     scores = _data(spark, data_dir).scored.select("ticket_id", "rps", "delay_hours")
-    return evaluation.triage_top_fifth_by_rps(write_table(scores, area(spark, data_dir, "triage_scores")))
+    return evaluation.triage_top_fifth_by_rps(write_table(scores, area(spark, data_dir, "triage_scores"), replace=True))
 
 
 def rps_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +215,7 @@ def probability_calibration_by_band(spark: SparkSession, data_dir: str) -> DataF
 
 def rps_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score quantiles across the portfolio (two passes over written scores, one scoring)."""
-    scores = write_table(_data(spark, data_dir).scored.select("ticket_id", "rps"), area(spark, data_dir, "quantile_scores"))
+    scores = write_table(_data(spark, data_dir).scored.select("ticket_id", "rps"), area(spark, data_dir, "quantile_scores"), replace=True)
     return evaluation.rps_quantiles(scores)
 
 
@@ -294,13 +295,13 @@ def similar_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile delay per category (two passes over a written snapshot)."""
     snapshot = _data(spark, data_dir).current.select("macro_category", "delay_hours")
-    return portfolio.delay_quantiles_by_category(write_table(snapshot, area(spark, data_dir, "delay_snapshot")))
+    return portfolio.delay_quantiles_by_category(write_table(snapshot, area(spark, data_dir, "delay_snapshot"), replace=True))
 
 
 def resolution_time_by_contractor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile resolution time per contractor (two passes over a written snapshot)."""
     snapshot = _data(spark, data_dir).current.select("management", "opened_at", "closed_at")
-    return portfolio.resolution_time_by_contractor(write_table(snapshot, area(spark, data_dir, "resolution_snapshot")))
+    return portfolio.resolution_time_by_contractor(write_table(snapshot, area(spark, data_dir, "resolution_snapshot"), replace=True))
 
 
 def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +331,7 @@ BUILDING_COLUMNS = (
 def portfolio_analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the portfolio report tables from one snapshot of the history; return the totals."""
     snapshot = _data(spark, data_dir).current.select(*PORTFOLIO_COLUMNS)
-    current = write_table(snapshot, area(spark, data_dir, "portfolio", "current_tickets"))
+    current = write_table(snapshot, area(spark, data_dir, "portfolio", "current_tickets"), replace=True)
     reports = {
         "delay_by_urgency": portfolio.delay_by_urgency(current),
         "delay_by_category": portfolio.delay_by_category(current, 100),
@@ -338,8 +339,8 @@ def portfolio_analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame
         "top_buildings": portfolio.top_buildings(current, 15),
     }
     for name, df in reports.items():
-        write_table(df, area(spark, data_dir, "portfolio", name))
-    return write_table(portfolio.portfolio_summary(current), area(spark, data_dir, "portfolio", "portfolio_summary"))
+        write_table(df, area(spark, data_dir, "portfolio", name), replace=True)
+    return write_table(portfolio.portfolio_summary(current), area(spark, data_dir, "portfolio", "portfolio_summary"), replace=True)
 
 
 # -- building diagnostics -------------------------------------------------------------
@@ -401,7 +402,7 @@ def building_deep_dive(spark: SparkSession, data_dir: str, building_id: int | No
     With ``building_id`` every output is that building's slice of the full outputs.
     """
     d = _data(spark, data_dir)
-    scored = write_table(d.scored.select(*BUILDING_COLUMNS), area(spark, data_dir, "buildings", "scored_history"))
+    scored = write_table(d.scored.select(*BUILDING_COLUMNS), area(spark, data_dir, "buildings", "scored_history"), replace=True)
     reports = {
         "buildings_by_volume": buildings.buildings_by_volume(scored, building_id),
         "building_top_categories": buildings.building_top_categories(scored, 8, building_id),
@@ -409,9 +410,11 @@ def building_deep_dive(spark: SparkSession, data_dir: str, building_id: int | No
         "top_risk_report": buildings.format_risk_report(buildings.top_risk_tickets(scored, 10, building_id)),
     }
     for name, df in reports.items():
-        write_table(df, area(spark, data_dir, "buildings", name))
+        write_table(df, area(spark, data_dir, "buildings", name), replace=True)
     return write_table(
-        buildings.building_vs_portfolio(scored, building_id), area(spark, data_dir, "buildings", "building_vs_portfolio")
+        buildings.building_vs_portfolio(scored, building_id),
+        area(spark, data_dir, "buildings", "building_vs_portfolio"),
+        replace=True,
     )
 
 
@@ -453,7 +456,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, band and recommend every request, and write the scored requests."""
     d, models = _request_models(spark, data_dir)
     out = requests.score_requests(d.requests, models).drop("macro_category")
-    return write_table(out, area(spark, data_dir, "scored_requests"))
+    return write_table(out, area(spark, data_dir, "scored_requests"), replace=True)
 
 
 def recommend_action(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,7 +479,7 @@ def risk_predictor_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk predictor for the whole request table, written as one result table."""
     d, models = _request_models(spark, data_dir)
     out = requests.risk_predictor_batch(d.requests, d.current, models)
-    return write_table(out, area(spark, data_dir, "risk_predictor"))
+    return write_table(out, area(spark, data_dir, "risk_predictor"), replace=True)
 
 
 # -- exports and quality ----------------------------------------------------------------
@@ -487,7 +490,7 @@ def ingest_ticket_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = exports.parse_export_lines(_data(spark, data_dir).export_lines)
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     path = area(spark, data_dir, "exports")
-    written = write_table(parsed.withColumn("outcome", outcome), path, partition_by=["outcome"])
+    written = write_table(parsed.withColumn("outcome", outcome), path, partition_by=["outcome"], replace=True)
     return exports.accepted_records(written.where(F.col("outcome") == "accepted"))
 
 
@@ -595,7 +598,7 @@ def train_breach_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     d, names, rows = _training_rows(spark, data_dir)
     train, held = training.holdout(rows.where(F.col("is_delayed").isNotNull()))
     model = training.train_classifier(train, len(names))
-    training.save_model(spark, model, area(spark, data_dir, "trained", "breach_classifier"), names, d.spec)
+    training.save_model(spark, model, area(spark, data_dir, "trained", "breach_classifier"), names, d.spec, replace=True)
     return training.breach_probability_of(model, held).select(
         "ticket_id", F.col("is_delayed").cast("int").alias("is_delayed"), "pred_proba"
     )
@@ -610,7 +613,7 @@ def train_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = rows.where(F.col("delay_hours").isNotNull()).withColumn("target", target)
     train, held = training.holdout(labelled)
     model = training.train_regressor(train, len(names))
-    training.save_model(spark, model, area(spark, data_dir, "trained", "delay_regressor"), names, d.spec)
+    training.save_model(spark, model, area(spark, data_dir, "trained", "delay_regressor"), names, d.spec, replace=True)
     return model.transform(held).select("ticket_id", "target", F.col("prediction").alias("pred_delay_log"))
 
 

@@ -67,9 +67,9 @@ class FeatureSpec:
         row = (list(self.contractors), list(self.categories), list(self.buildings), self.shift)
         return spark.createDataFrame([row], SPEC_SCHEMA)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the spec as a one-row JSON table, replacing an earlier one."""
-        self.to_frame(spark).coalesce(1).write.mode("overwrite").json(path)
+    def save(self, spark: SparkSession, path: str, replace: bool = False) -> None:
+        """Write the spec as a one-row JSON table (replacing an earlier one only if asked)."""
+        self.to_frame(spark).coalesce(1).write.mode("overwrite" if replace else "errorifexists").json(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> FeatureSpec:

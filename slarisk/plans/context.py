@@ -62,7 +62,7 @@ class TicketData:
     @cached_property
     def spec(self) -> FeatureSpec:
         """The encoding state: given, else the saved one at ``spec_path``, else fitted on the
-        whole current history (and saved at ``spec_path`` when one is named)."""
+        whole current history (and saved at ``spec_path``, a folder the caller owns)."""
         if self._spec is not None:
             return self._spec
         if self._spec_path is not None:
@@ -72,7 +72,7 @@ class TicketData:
                 pass
         spec = fit_feature_spec(self.current)
         if self._spec_path is not None:
-            spec.save(self.spark, self._spec_path)
+            spec.save(self.spark, self._spec_path, replace=True)
         return spec
 
     @cached_property

@@ -40,9 +40,13 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_folder(spark), "slarisk", *parts])
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet, replacing any earlier output, and read it back lazily."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = False) -> DataFrame:
+    """Write ``df`` as Parquet and read it back lazily.
+
+    An existing folder at ``path`` is an error unless ``replace`` is set; the jobs set it
+    only for their own output folders, so that a rerun replaces its earlier output.
+    """
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

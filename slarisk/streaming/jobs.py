@@ -1,7 +1,8 @@
 """Streaming jobs over a data folder: run to the end of the available input, then report.
 
-Each job keeps its checkpoints and outputs in an area of the shared folder (see
-:mod:`slarisk.sinks`).  A run uses ``Trigger.availableNow``: it processes everything
+Each job keeps its checkpoints and outputs in an ``area`` folder of the shared folder (see
+:mod:`slarisk.sinks`) that belongs to the job: it replaces its own result tables there and
+touches nothing outside it.  A run uses ``Trigger.availableNow``: it processes everything
 not yet processed, in micro-batches, and stops.  Running the job again, or restarting it
 after a crash, resumes from the checkpoint: committed batches are never reapplied and
 the file sinks' commit logs hide files of uncommitted batches.

@@ -17,6 +17,7 @@ T0 = dt.datetime(2023, 6, 7, 10, 0)
 
 
 def edge_tickets(spark):
+    # Seven made-up tickets with null, unknown and repeated values.
     rows = [
         (1, 3, "Emergency", 2, "el", "M1", 1.0, 10.0, 1),
         (2, 3, "Emergency", 2, "el", "M1", 1.0, -0.5, 0),

@@ -53,7 +53,7 @@ def test_lookups_compare_text_exactly(spark):
 
 
 def test_mean_delay_skips_nulls_instead_of_flooring_them(spark):
-    # Delays and flags of seven tickets: an open ticket has neither.
+    # Delays and flags of seven made-up tickets: the open one has neither.
     rows = [(10.0, 1), (-0.5, 0), (-200.0, 0), (50.0, 1), (None, None), (0.0, 0), (30.0, 1)]
     df = spark.createDataFrame(rows, "delay_hours double, is_delayed int")
     got = df.agg(mean_floored_delay(), breach_rate(), flagged_tickets()).first()
