@@ -6,6 +6,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from slarisk.operators.trees import TreeEnsemble
@@ -86,3 +88,26 @@ def test_categorical_splits_are_refused():
             "split_conditions": [0.5, -1.0, 1.0], "default_left": [1, 0, 0], "split_type": [1, 0, 0]}
     with pytest.raises(ValueError):
         TreeEnsemble.from_document(header, [tree])
+
+
+_CELL = st.one_of(
+    st.sampled_from([0.5, 0.25, -1.0, 2.0, 0.0]),
+    st.floats(min_value=-4, max_value=4, allow_nan=False, width=32).map(float),
+    st.just(float("nan")),
+    st.none(),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(0, 10_000), rows=st.lists(st.tuples(_CELL, _CELL, _CELL), min_size=1, max_size=40))
+def test_backends_match_a_plain_walk_property(spark, seed, rows):
+    ensemble = random_ensemble(np.random.default_rng(seed), n_trees=4, depth=3, n_features=3)
+    df = spark.createDataFrame(rows, "x0 double, x1 double, x2 double")
+    cols = [F.col(f"x{i}") for i in range(3)]
+    got = df.select(
+        ensemble.margin(cols, "vectorized").alias("v"), ensemble.margin(cols, "expression").alias("e")
+    ).collect()
+    for row, r in zip(rows, got):
+        expected = walk(ensemble, row)
+        assert r["v"] == pytest.approx(expected, abs=1e-12)
+        assert r["e"] == pytest.approx(expected, abs=1e-12)
