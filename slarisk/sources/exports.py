@@ -129,20 +129,30 @@ def parse_export_lines(export_lines: DataFrame) -> DataFrame:
     )
     records = lines.where(F.col("line_no") > 0).select("export_id", "line_no", "line", csv_fields("line").alias("_f"))
     joined = records.join(positions, "export_id", "left")
-    values = {
-        name: missing_as_null(F.when(F.col(f"_pos_{name}") > 0, F.try_element_at("_f", F.col(f"_pos_{name}"))))
-        for name in NEEDED_COLUMNS
-    }
     missing_column = F.coalesce(
         F.greatest(*[F.coalesce(F.col(f"_pos_{n}"), F.lit(0)) == 0 for n in NEEDED_COLUMNS]), F.lit(True)
     )
+    # Each field's text is extracted once into its own column; the checks and casts then
+    # read those columns instead of repeating the extraction in every expression.
+    fields = joined.select(
+        "export_id",
+        "line_no",
+        "line",
+        missing_column.alias("_missing_column"),
+        (F.size("_f") != F.col("header_columns")).alias("_bad_count"),
+        *[
+            missing_as_null(F.when(F.col(f"_pos_{n}") > 0, F.try_element_at("_f", F.col(f"_pos_{n}")))).alias(f"_v{i}")
+            for i, n in enumerate(NEEDED_COLUMNS)
+        ],
+    )
+    values = {n: F.col(f"_v{i}") for i, n in enumerate(NEEDED_COLUMNS)}
     reason = (
-        F.when(missing_column, F.lit("missing_column"))
-        .when(F.size("_f") != F.col("header_columns"), F.lit("field_count"))
+        F.when(F.col("_missing_column"), F.lit("missing_column"))
+        .when(F.coalesce(F.col("_bad_count"), F.lit(True)), F.lit("field_count"))
         .when(~values_parse(values), F.lit("bad_value"))
     )
     typed = typed_columns(values)
-    return joined.select(
+    return fields.select(
         F.col("export_id").cast("bigint").alias("export_id"),
         F.col("line_no").cast("int").alias("line_no"),
         "line",
