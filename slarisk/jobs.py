@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def saved_spec(spark: SparkSession, data_dir: str, refit: bool = False) -> Featu
     if not refit:
         try:
             return FeatureSpec.load(spark, path)
-        except Exception:
+        except (AnalysisException, ValueError):
             pass
     spec = _fit_feature_spec(TicketData(spark, data_dir).current)
     spec.save(spark, path, replace=True)

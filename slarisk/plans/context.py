@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from slarisk.operators import scoring
@@ -68,7 +69,7 @@ class TicketData:
         if self._spec_path is not None:
             try:
                 return FeatureSpec.load(self.spark, self._spec_path)
-            except Exception:
+            except (AnalysisException, ValueError):
                 pass
         spec = fit_feature_spec(self.current)
         if self._spec_path is not None:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,7 @@ def state_buckets(spark: SparkSession, area: str, data_dir: str) -> int:
     path = f"{area}/state_buckets"
     try:
         return int(spark.read.json(path).first()["buckets"])
-    except Exception:
+    except (AnalysisException, ValueError, TypeError):
         pass
     tickets = spark.read.parquet(table_path(data_dir, "tickets"))
     estimate = tickets.agg(F.approx_count_distinct("ticket_id")).first()[0] or 0
@@ -183,7 +184,7 @@ def stream_building_breach_alerts(
         try:
             earlier = spark.read.parquet(log_path).where(F.col("batch_id") != batch_id).select("building_id", "week_start")
             crossing = crossing.join(earlier, ["building_id", "week_start"], "left_anti")
-        except Exception:
+        except (AnalysisException, ValueError):
             pass
         (
             crossing.withColumn("batch_id", F.lit(batch_id))
