@@ -57,10 +57,11 @@ DECIMAL_COLUMNS = (
     "SLA_hours", "month_sin", "month_cos", "dow_sin", "dow_cos", "hour_sin", "hour_cos", "delay_hours",
 )
 
-# One CSV field: a quoted field with doubled quotes, or a run without commas.  The quoted
-# form is an unrolled, possessive loop, so a long quoted field is matched without
-# backtracking or deep recursion in Java's regex engine.
-_FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# One CSV field after its leading comma: a quoted field with doubled quotes, or a run
+# without commas.  Records get a comma prefixed, so every match consumes its comma and no
+# empty field is skipped; the quoted form is an unrolled, possessive loop, so a long
+# quoted field is matched without backtracking or deep recursion in Java's regex engine.
+_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 _WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -68,7 +69,7 @@ _DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 def csv_fields(line: str | Column) -> Column:
     """The fields of one CSV record, with quoted fields unquoted."""
     c = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(c, F.lit(_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

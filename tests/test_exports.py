@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import io
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -135,3 +137,20 @@ def test_long_quoted_field_parses(spark):
     assert len(rows) == 1 and rows[0]["ticket_id"] == 21 and rows[0]["delay_hours"] == 2.5
     fields = lines.select(exports.csv_fields("line").alias("f")).where("line_no = 1").first()["f"]
     assert fields[-1] == note
+
+
+_FIELD_TEXT = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\tè😀1')), max_size=12)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records=st.lists(st.lists(_FIELD_TEXT, min_size=1, max_size=6), min_size=1, max_size=20))
+def test_field_split_round_trips_python_csv(spark, records):
+    lines = []
+    for fields in records:
+        out = io.StringIO()
+        csv.writer(out, lineterminator="").writerow(fields)
+        lines.append((out.getvalue(),))
+    df = spark.createDataFrame(lines, "line string")
+    got = [r[0] for r in df.select(exports.csv_fields("line")).collect()]
+    expected = [next(csv.reader(io.StringIO(line[0]))) if line[0] else [""] for line in lines]
+    assert got == expected
