@@ -225,6 +225,11 @@ def monthly_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.monthly_model_monitoring(_data(spark, data_dir).scored)
 
 
+def open_ticket_breach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open tickets per building and the breaches expected among them."""
+    return evaluation.open_ticket_breach_forecast(_data(spark, data_dir).scored)
+
+
 def top_risk_open_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 open tickets with the highest score."""
     return evaluation.top_risk_open_tickets(_data(spark, data_dir).scored)

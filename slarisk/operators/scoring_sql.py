@@ -289,6 +289,11 @@ SELECT id AS ticket_id, list(v ORDER BY fi) AS features
 FROM fv WHERE model_name = 'breach_classifier'
 GROUP BY id"""
 
+OPEN_TICKET_BREACH_FORECAST_SQL = SCORED_TICKETS_SQL + f"""
+SELECT building_id, count(*)::BIGINT AS open_tickets, sum(pred_proba) AS expected_breaches,
+       (count(*) FILTER (WHERE {_RISK_BAND} = 'high'))::BIGINT AS high_risk_tickets, avg(rps) AS mean_rps
+FROM scored WHERE closed_at IS NULL AND building_id IS NOT NULL GROUP BY building_id"""
+
 # Every saved classifier version walked as its own model, keyed by its version number.
 CLASSIFIER_VERSIONS_PRELUDE_SQL = MODEL_PRELUDE_SQL.replace(
     """  SELECT model_name, objective, CAST(document AS JSON) AS d
@@ -331,4 +336,5 @@ SCORING_EXPECTED_SQL = {
     "sla_tier_calibration": SLA_TIER_CALIBRATION_SQL,
     "feature_matrix": FEATURE_MATRIX_SQL,
     "breach_probability_by_model_version": BREACH_PROBABILITY_BY_MODEL_VERSION_SQL,
+    "open_ticket_breach_forecast": OPEN_TICKET_BREACH_FORECAST_SQL,
 }

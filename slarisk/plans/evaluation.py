@@ -187,3 +187,21 @@ def sla_tier_calibration(scored: DataFrame) -> DataFrame:
         )
         .withColumn("gap_pp", F.col("mean_predicted") - F.col("breach_rate"))
     )
+
+
+def open_ticket_breach_forecast(scored: DataFrame) -> DataFrame:
+    """Per building, its open tickets and the breaches expected among them.
+
+    The expected number of breaches is the sum of the open tickets' breach
+    probabilities; the high-risk count and mean score show where to send staff first.
+    """
+    return (
+        scored.where(F.col("closed_at").isNull() & F.col("building_id").isNotNull())
+        .groupBy("building_id")
+        .agg(
+            F.count(F.lit(1)).alias("open_tickets"),
+            F.sum("pred_proba").alias("expected_breaches"),
+            F.count(F.when(bands.risk_band("pred_proba") == "high", 1)).alias("high_risk_tickets"),
+            F.avg("rps").alias("mean_rps"),
+        )
+    )
