@@ -122,3 +122,35 @@ def test_a_hot_ticket_streams_in_chunks(spark, tmp_path):
         assert_same_rows([tuple(r) for r in got.select(*cols).collect()], [tuple(r) for r in expected.collect()], "hot")
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_requests_are_scored_exactly_once_across_restarts(spark, tmp_path):
+    from slarisk.operators.features import fit_feature_spec
+    from slarisk.operators.scoring import load_risk_models
+    from slarisk.plans import requests as request_plans
+
+    folder = data_dir("sf0.001")
+    tickets = spark.read.parquet(f"{folder}/tickets.parquet")
+    models = load_risk_models(spark.read.parquet(f"{folder}/model_documents.parquet"), fit_feature_spec(current_tickets(tickets)))
+    reqs = spark.read.parquet(f"{folder}/requests.parquet")
+    feed = tmp_path / "feed"
+    (feed / "requests.parquet").mkdir(parents=True)
+    staged = []
+    for part in range(2):
+        out = str(tmp_path / f"stage{part}")
+        reqs.where(F.pmod("request_id", F.lit(2)) == part).coalesce(1).write.parquet(out)
+        staged.append(glob.glob(f"{out}/part-*.parquet")[0])
+    columns = ("request_id", "pred_proba", "pred_delay_hours", "rps", "risk_band", "rps_band", "action")
+
+    def score(stream):
+        return request_plans.score_requests(stream, models).select(*columns)
+
+    area = str(tmp_path / "area")
+    shutil.copy(staged[0], str(feed / "requests.parquet" / "part-0.parquet"))
+    streams.stream_score_requests(spark, str(feed), area, score)
+    shutil.copy(staged[1], str(feed / "requests.parquet" / "part-1.parquet"))
+    streams.stream_score_requests(spark, str(feed), area, score)
+    got = streams.stream_score_requests(spark, str(feed), area, score)
+    assert got.count() == got.select("request_id").distinct().count() == reqs.count()
+    expected = request_plans.score_requests(reqs, models).select(*columns)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], "requests")
