@@ -123,3 +123,15 @@ def words(part: Slice, in_word: np.ndarray) -> Words:
 def signed(x: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values as Spark's longs, bit by bit."""
     return x.view(np.int64)
+
+
+def look_up(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``values`` that hold one of the sorted distinct ``keys``, and which."""
+    if not len(keys) or not len(values):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    maybe = np.zeros(1 << 20, bool)
+    maybe[keys >> np.uint64(44)] = True
+    at = np.flatnonzero(maybe[values >> np.uint64(44)])
+    which = np.minimum(np.searchsorted(keys, values[at]), len(keys) - 1)
+    same = keys[which] == values[at]
+    return at[same], which[same]

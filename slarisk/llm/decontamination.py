@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slarisk.llm.arrays import ALPHANUMERIC, Slice, Spans, Words, signed, slices, words
+from slarisk.llm.arrays import ALPHANUMERIC, Slice, Spans, Words, look_up, signed, slices, words
 from slarisk.llm.storage import saved
 
 #: Passages sent to the executors at a time.
@@ -82,7 +82,7 @@ def _counted(docs: DataFrame, wanted: dict[int, np.ndarray]) -> dict[int, int]:
             for part in slices(batch.column(0)):
                 runs = Spans(words(part, ALPHANUMERIC).hashes)
                 for size, keys in wanted.items():
-                    _, which = _look_up(runs.windows(size), keys)
+                    _, which = look_up(runs.windows(size), keys)
                     totals[size] += np.bincount(which, minlength=len(keys))
         for size, keys in wanted.items():
             seen = totals[size] > 0
@@ -92,18 +92,6 @@ def _counted(docs: DataFrame, wanted: dict[int, np.ndarray]) -> dict[int, int]:
     return {r.shingle: r.n for r in counts.collect()}  # no more rows than the block has shingles
 
 
-def _look_up(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places in ``values`` that hold one of the sorted distinct ``keys``, and which."""
-    if not len(keys) or not len(values):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    maybe = np.zeros(1 << 20, bool)
-    maybe[keys >> np.uint64(44)] = True
-    at = np.flatnonzero(maybe[values >> np.uint64(44)])
-    which = np.minimum(np.searchsorted(keys, values[at]), len(keys) - 1)
-    same = keys[which] == values[at]
-    return at[same], which[same]
-
-
 def _lookup(docs: DataFrame, block: list, shingle_words: int, share: float) -> Lookup:
     by_passage: dict[tuple[int, int], tuple[np.ndarray, list[str]]] = {}
     for row in block:
@@ -120,9 +108,9 @@ def _lookup(docs: DataFrame, block: list, shingle_words: int, share: float) -> L
         if seen.get(rarest[0], 0) or share < 1:
             rows += [(s % (1 << 64), p, places[s], sizes[p]) for s in prefix if seen.get(s, 0)]
     rows.sort()
-    keys, passage, place, key_size = (np.array(c) for c in zip(*rows)) if rows else (np.zeros(0, np.int64),) * 4
+    keys, passage, place, key_size = (np.array(c, np.int64 if i else np.uint64) for i, c in enumerate(zip(*rows) if rows else [[]] * 4))
     return Lookup(
-        share, keys.astype(np.uint64), passage, place, key_size,
+        share, keys, passage, place, key_size,
         np.array([h for h, _ in by_passage], np.int64).view(np.uint64), np.array([n for _, n in by_passage], np.int64),
         [np.unique(s.view(np.uint64)) for s in shingles], [i for _, i in by_passage.values()],
     )
@@ -135,7 +123,7 @@ def _found(found: Words, look: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarr
         rows = np.flatnonzero(look.key_size == size)
         keys, first, times = np.unique(look.keys[rows], return_index=True, return_counts=True)
         windows = runs.windows(int(size))
-        at, which = _look_up(windows, keys)
+        at, which = look_up(windows, keys)
         of = np.repeat(np.arange(len(at)), times[which])
         row = rows[first[which][of] + np.arange(len(of)) - np.repeat(np.cumsum(times[which]) - times[which], times[which])]
         at, passage = at[of], look.passage[row]
@@ -157,7 +145,7 @@ def _found(found: Words, look: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def _dense(windows: np.ndarray, begin: int, size: int, passage: int, look: Lookup) -> tuple[list, list, list]:
     """Stretches no longer than the passage that hold the needed share of its distinct shingles."""
     own, room = look.shingles[passage], int(look.n[passage]) - size + 1
-    at, which = _look_up(windows, own)
+    at, which = look_up(windows, own)
     need = math.ceil(look.share * len(own) - 1e-9)
     starts, stops, left, held, kinds = [], [], 0, np.zeros(len(own), np.int64), 0
     for right in range(len(at)):
@@ -203,7 +191,8 @@ def find_passages(
         block = wanted.where(F.pmod(F.xxhash64("hash"), F.lit(blocks)) == b).collect()
         look = docs.sparkSession.sparkContext.broadcast(_lookup(docs, block, shingle_words, containment))
         schema = f"row long, id {id_type}, n_words long, n_hit long, starts array<long>, stops array<long>, items array<string>"
-        found.append(docs.mapInArrow(_scanner(look), schema))
+        rows = docs.mapInArrow(_scanner(look), schema)
+        found.append(rows if blocks == 1 else saved(rows, "found-passages"))  # a job each, so that rows have the same numbers
     if blocks == 1:
         rows = found[0]
     else:
