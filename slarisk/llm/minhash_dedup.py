@@ -1,16 +1,16 @@
 """Group near-duplicate texts: MinHash bands find candidates, odd sketches sift them, full sets decide.
 
 A text stands for the set of its word shingles.  Texts with equal sets are one class from
-the start and only the class's first text goes on.  Its MinHash samples are used twice.  In
-bands of ROWS samples they are keys under which similar texts meet.  And each sample flips
-one bit of an odd sketch: a sample in which two texts differ flips at most two bits of the
-XOR of their sketches, so a count of bits above twice the differing samples that the
-threshold can explain rules a pair out.  The pairs that are left are compared by their full
+the start and only the class's first text goes on.  MinHash samples serve in two ways.  The
+least values under many hash functions are, in bands of ROWS, the keys under which similar texts
+meet.  The SAMPLES least values under one function each flip a bit of an odd sketch.  The XOR of
+two sketches has at most one bit for each sample that only one text has, so more bits than the
+threshold can explain rule a pair out.  The pairs that are left are compared by their full
 shingle sets.
 
-Texts that meet under a key aren't all paired with each other: each is paired with the first
-text there.  Groups that this leaves apart, though they share a key, are then compared text
-by text.
+Texts that meet under a key aren't all paired with each other: each is paired with the one
+there that meets most others anywhere, which in a group of changed copies is the original.
+Groups that this leaves apart, though they share a key, are then compared text by text.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slarisk.llm.arrays import BETWEEN_SPACES, Spans, mix, signed, slices, words
@@ -31,6 +31,7 @@ from slarisk.llm.storage import saved
 ROWS = 8
 #: The chance that a pair just at the threshold shares no band.
 MISS = 1e-5
+SAMPLES = 512
 SKETCH_LONGS = 12
 
 
@@ -39,10 +40,14 @@ def band_count(threshold: float) -> int:
     return math.ceil(math.log(MISS) / math.log(1 - min(threshold, 0.999) ** ROWS))
 
 
-def odd_bits_limit(threshold: float, samples: int) -> int:
-    """Bits that the sketches of a pair at the threshold differ in at most, six deviations out."""
-    apart = samples * (1 - threshold)
-    return math.ceil(2 * (apart + 6 * math.sqrt(apart * threshold)))
+def odd_bits_limit(threshold: float, x: Column, y: Column) -> Column:
+    """Bits in which the sketches of texts with ``x`` and ``y`` shingles can differ at the threshold.
+
+    This is certain if the samples are the whole sets, else it allows for five deviations.
+    """
+    apart = 2 * SAMPLES * (1 - threshold)
+    sampled = F.lit(math.ceil(apart + 5 * math.sqrt(2 * apart)))
+    return F.when(F.greatest(x, y) <= SAMPLES, (x + y) * (1 - threshold) / (1 + threshold) + 1e-6).otherwise(sampled)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -66,7 +71,6 @@ def _sketcher(size: int, bands: int):
     random = np.random.default_rng(2024)
     factors = random.integers(0, 1 << 32, samples, np.uint32)[:, None] | np.uint32(1)
     offsets = random.integers(0, 1 << 32, samples, np.uint32)[:, None]
-    places = np.arange(samples, dtype=np.uint64)
     salts = mix(np.arange(1, bands + 1, dtype=np.uint64))
 
     def describe(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +80,7 @@ def _sketcher(size: int, bands: int):
         for start in range(0, len(short), 512):
             np.minimum(low, (short[start : start + 512] * factors + offsets).min(axis=1), out=low)
         keys = mix(Spans(low).sums[ROWS::ROWS] - Spans(low).sums[:-1:ROWS]) ^ salts
-        bits = mix(low.astype(np.uint64) + (places << np.uint64(32))) % np.uint64(64 * SKETCH_LONGS)
+        bits = mix(shingles[:SAMPLES]) % np.uint64(64 * SKETCH_LONGS)
         odd = np.bincount(bits.astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
         return keys, np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
@@ -102,10 +106,8 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(places), pa.array(signed(np.concatenate([*values, np.zeros(0, np.uint64)]))))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, threshold: float) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
     """Those pairs (a, b) whose full shingle sets have a Jaccard similarity of ``threshold`` or more."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = saved(docs.join(needed, "id", "left_semi"), "near-texts")
     percent = round(threshold * 100)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,14 +125,11 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, threshold: float) -
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _sifted(pairs: DataFrame, sketches: DataFrame, limit: int) -> DataFrame:
-    """Those pairs (a, b) whose odd sketches differ in ``limit`` bits at most."""
-    odd = sketches.select("id", "odd")
-    both = pairs.join(odd.select(F.col("id").alias("a"), F.col("odd").alias("odd_a")), "a").join(
-        odd.select(F.col("id").alias("b"), F.col("odd").alias("odd_b")), "b"
-    )
-    bits = reduce(lambda x, y: x + y, [F.bit_count(F.col("odd_a")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(SKETCH_LONGS)])
-    return both.where(bits <= limit).select("a", "b")
+def _may_link(threshold: float, x: str, y: str) -> Column:
+    """Whether two odd sketches (columns of n and bits) leave it open that their texts link."""
+    x, y = F.col(x), F.col(y)
+    bits = reduce(lambda a, b: a + b, [F.bit_count(F.get(x["bits"], F.lit(i)).bitwiseXOR(F.get(y["bits"], F.lit(i)))) for i in range(SKETCH_LONGS)])
+    return bits <= odd_bits_limit(threshold, x["n"], y["n"])
 
 
 def near_duplicates(
@@ -149,28 +148,34 @@ def near_duplicates(
     sketches = saved(docs.mapInArrow(_sketcher(shingle_words, bands), schema), "sketches")
     held = sketches.where("n_shingles > 0 and id is not null")
     classes = saved(
-        held.groupBy("set_1", "set_2", "n_shingles").agg(F.min("id").alias("first"), F.min_by(F.struct("bands", "odd"), "id").alias("s")),
+        held.groupBy("set_1", "set_2", "n_shingles").agg(F.min("id").alias("first"), F.min_by(F.struct("bands", F.struct(F.col("n_shingles").alias("n"), F.col("odd").alias("bits")).alias("odd")), "id").alias("s")),
         "classes",
     )
     firsts = classes.select(F.col("first").alias("id"), F.col("s.bands").alias("bands"), F.col("s.odd").alias("odd"))
 
     met = firsts.select("id", F.explode("bands").alias("band"))
-    keys = met.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("band", "a")
+    keys = met.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     met = saved(met.join(saved(keys, "bands"), "band"), "met")  # those that meet others
-    limit = odd_bits_limit(threshold, bands * ROWS)
-    pairs = met.where("id <> a").select("a", F.col("id").alias("b")).distinct()
-    links = saved(_confirmed(saved(_sifted(pairs, firsts, limit), "pairs"), docs, shingle_words, threshold), "near-links")
+    degrees = met.groupBy("id").agg(F.sum("n").alias("degree"))
+    texts = saved(docs.join(degrees, "id", "left_semi"), "near-texts")
+    odd = saved(firsts.join(degrees, "id").select("id", "odd", "degree"), "near-sketches")
+    told = met.join(odd, "id")
+    centres = told.groupBy("band").agg(F.max(F.struct("degree", -F.col("id"), "id", "odd")).alias("c")).select("band", F.col("c.id").alias("a"), F.col("c.odd").alias("odd_a"))
+    ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    pairs = told.join(saved(centres, "centres"), "band").where((F.col("id") != F.col("a")) & _may_link(threshold, "odd", "odd_a"))
+    pairs = saved(pairs.select(*ordered("id", "a")).distinct(), "pairs")
+    links = saved(_confirmed(pairs, texts, shingle_words, threshold), "near-links")
 
     same = held.join(classes.select("set_1", "set_2", "n_shingles", "first"), ["set_1", "set_2", "n_shingles"])
     copies = same.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     groups = components(links)
     apart = met.join(groups.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("component", "id").alias("part"))
     split = apart.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("band")
-    apart = saved(apart.join(saved(split, "split-bands"), "band"), "apart")
-    across = apart.alias("p").join(apart.alias("q"), (F.col("p.band") == F.col("q.band")) & (F.col("p.part") < F.col("q.part")))
-    across = across.select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b")).distinct()
-    across = saved(_sifted(across.join(pairs, ["a", "b"], "left_anti"), firsts, limit), "pairs")
-    more = _confirmed(across, docs, shingle_words, threshold)
+    apart = saved(apart.join(saved(split, "split-bands"), "band").join(odd, "id").select("band", "id", "part", "odd"), "apart")
+    met_again = (F.col("p.band") == F.col("q.band")) & (F.col("p.part") < F.col("q.part")) & _may_link(threshold, "p.odd", "q.odd")
+    across = apart.alias("p").join(apart.alias("q"), met_again).select(*ordered("p.id", "q.id")).distinct()
+    across = saved(across.join(pairs, ["a", "b"], "left_anti"), "pairs")
+    more = _confirmed(across, texts, shingle_words, threshold)
 
     groups = components(links.union(more).union(copies)).withColumnRenamed("node", "id")
     result = sketches.select("id", "n_shingles").join(groups, "id", "left")
