@@ -11,6 +11,7 @@ read the written copy back, which both saves recomputation and cuts the lineage.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.errors import AnalysisException
@@ -30,8 +31,9 @@ from slarisk.sources.models import load_tree_models as _load_tree_models
 
 def area(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Output path for a data folder's job outputs under the shared folder."""
-    key = re.sub(r"[^A-Za-z0-9]+", "_", data_dir).strip("_") or "data"
-    return output_path(spark, key, *parts)
+    name = re.sub(r"[^A-Za-z0-9]+", "_", data_dir).strip("_") or "data"
+    digest = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]  # tells apart /data/a-b and /data/a_b
+    return output_path(spark, f"{name}-{digest}", *parts)
 
 
 def saved_spec(spark: SparkSession, data_dir: str, refit: bool = False) -> FeatureSpec:
@@ -190,7 +192,7 @@ def evaluate_breach_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_delay_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """R-squared of the in-service regressor, on the log scale and on floored hours."""
-    d = _data(spark, data_dir)
+    d = TicketData(spark, data_dir)  # a spec of this history: an older shift would drop targets
     return evaluation.evaluate_delay_r2(d.scored, d.spec.shift)
 
 
@@ -405,10 +407,12 @@ def building_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def building_deep_dive(spark: SparkSession, data_dir: str, building_id: int | None = None) -> DataFrame:
     """Score the history once, write every building report, return the portfolio comparison.
 
-    With ``building_id`` every output is that building's slice of the full outputs.
+    With ``building_id`` every output is that building's slice of the full outputs, written
+    to a folder of its own.
     """
     d = _data(spark, data_dir)
-    scored = write_table(d.scored.select(*BUILDING_COLUMNS), area(spark, data_dir, "buildings", "scored_history"), replace=True)
+    folder = area(spark, data_dir, "buildings" if building_id is None else f"building_{building_id}")
+    scored = write_table(d.scored.select(*BUILDING_COLUMNS), f"{folder}/scored_history", replace=True)
     reports = {
         "buildings_by_volume": buildings.buildings_by_volume(scored, building_id),
         "building_top_categories": buildings.building_top_categories(scored, 8, building_id),
@@ -416,12 +420,8 @@ def building_deep_dive(spark: SparkSession, data_dir: str, building_id: int | No
         "top_risk_report": buildings.format_risk_report(buildings.top_risk_tickets(scored, 10, building_id)),
     }
     for name, df in reports.items():
-        write_table(df, area(spark, data_dir, "buildings", name), replace=True)
-    return write_table(
-        buildings.building_vs_portfolio(scored, building_id),
-        area(spark, data_dir, "buildings", "building_vs_portfolio"),
-        replace=True,
-    )
+        write_table(df, f"{folder}/{name}", replace=True)
+    return write_table(buildings.building_vs_portfolio(scored, building_id), f"{folder}/building_vs_portfolio", replace=True)
 
 
 def building_deep_dive_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -586,13 +586,18 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_score_requests(spark, data_dir, area(spark, data_dir, "streams", "requests"), score)
 
 
+def format_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-risk tickets of every building as displayed: percentages and whole numbers."""
+    return buildings.format_risk_report(buildings.top_risk_tickets(_data(spark, data_dir).scored, 10))
+
+
 # -- training and explanation -----------------------------------------------------------
 
 
 def _training_rows(spark: SparkSession, data_dir: str):
     from slarisk.plans import training
 
-    d = _data(spark, data_dir)
+    d = TicketData(spark, data_dir)  # a spec of this history; it is saved with the trained model
     names = d.models.classifier.feature_names
     return d, names, training.feature_frame(d.current, d.spec, names)
 

@@ -14,9 +14,7 @@ filtered reports reuse it unchanged, so one new building or a new least delay ne
 renumbers or shifts existing scores.  The vocabularies are bounded by the domain (a
 campus has a few hundred buildings and a dozen contractors); fitting reduces them to
 distinct values in a distributed aggregation and brings at most a bounded number of
-rows to the driver, refusing beyond ``MAX_VOCABULARY`` contractors or categories (each
-becomes an indicator) or ``MAX_BUILDINGS`` buildings rather than pulling an unbounded
-list.
+rows to the driver, refusing beyond ``MAX_VALUES`` rather than pulling an unbounded list.
 
 Feature columns are plain expressions: indicators compare text exactly, and the
 building code is a literal map lookup for the usual few hundred buildings, falling
@@ -35,10 +33,8 @@ from slarisk.functions import lookups
 from slarisk.functions.cyclical import CYCLIC_COLUMNS, cyclical_columns
 from slarisk.sources.models import BUILDING_CODE, CATEGORY_PREFIX, CONTRACTOR_PREFIX
 
-# Contractors and categories become one indicator expression per value.
-MAX_VOCABULARY = 10_000
-# Building ids come to the driver as integers; codes beyond the literal-map limit use a join.
-MAX_BUILDINGS = 2_000_000
+# Distinct contractors, categories and buildings that the driver holds together at most.
+MAX_VALUES = 5_000_000
 # Up to this many buildings the code is a literal map in the expression; beyond, a join.
 MAP_LITERAL_LIMIT = 5_000
 UNSEEN_CODE = -1
@@ -118,8 +114,7 @@ def fit_feature_spec(current: DataFrame) -> FeatureSpec:
 
     A grouping-sets aggregation yields one row per distinct contractor, category and
     building plus a grand-total row carrying the least delay.  Only those rows reach
-    the driver, and at most ``3 * MAX_VOCABULARY + 1`` of them: a larger vocabulary is
-    refused instead of collected.
+    the driver, and at most ``MAX_VALUES + 1`` of them: more are refused instead of collected.
     """
     values = current.select(
         lookups.contractor_or_unknown().alias("contractor"),
@@ -128,7 +123,7 @@ def fit_feature_spec(current: DataFrame) -> FeatureSpec:
         F.col("delay_hours").cast("double").alias("delay"),
     )
     grouped = values.groupingSets([["contractor"], ["category"], ["building"], []], "contractor", "category", "building")
-    limit = 2 * MAX_VOCABULARY + MAX_BUILDINGS + 1
+    limit = MAX_VALUES + 1
     rows = grouped.agg(F.grouping_id().alias("gid"), F.min("delay").alias("min_delay")).limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError("vocabularies too large to fit a feature spec")
@@ -142,8 +137,6 @@ def fit_feature_spec(current: DataFrame) -> FeatureSpec:
             buildings.append(int(r["building"]))
         elif r["gid"] == 0b111:
             min_delay = r["min_delay"]
-    if max(len(contractors), len(categories)) > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary too large to encode as indicators (over {MAX_VOCABULARY} values)")
     shift = None if min_delay is None else abs(float(min_delay)) + 1.0
     # Python orders text by code point, as the SQL definition of the vocabularies does.
     return FeatureSpec(tuple(sorted(contractors)), tuple(sorted(categories)), tuple(sorted(buildings)), shift)
@@ -175,7 +168,7 @@ def indicator_array(value: Column, vocabulary: list[str] | tuple[str, ...]) -> C
     """0/1 entries, one per vocabulary entry in order, 1 where it equals ``value`` exactly."""
     if not vocabulary:
         return F.array().cast("array<int>")
-    return F.array(*[F.coalesce((value == F.lit(v)).cast("int"), F.lit(0)) for v in vocabulary])
+    return F.transform(F.lit(list(vocabulary)), lambda v: F.coalesce((value == v).cast("int"), F.lit(0)))
 
 
 def feature_column(name: str, spec: FeatureSpec) -> Column:

@@ -63,8 +63,12 @@ def current_ensemble(ensembles: dict[tuple[str, int], TreeEnsemble], name: str)
 
 
 def load_risk_models(model_documents: DataFrame, spec: FeatureSpec) -> RiskModels:
-    """The current classifier and regressor, paired with the history's spec."""
-    ensembles = load_ensembles(model_documents)
+    """The current classifier and regressor, paired with the history's spec.
+
+    Only the highest version of each is parsed, however many older ones are saved.
+    """
+    used = model_documents.where(F.col("model_name").isin(CLASSIFIER, REGRESSOR))
+    ensembles = load_ensembles(used, used.groupBy("model_name").agg(F.max("version").alias("version")))
     return RiskModels(current_ensemble(ensembles, CLASSIFIER), current_ensemble(ensembles, REGRESSOR), spec)
 
 

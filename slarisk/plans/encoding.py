@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from slarisk.functions import lookups
 from slarisk.functions.cyclical import CYCLIC_COLUMNS
 from slarisk.operators.features import FeatureSpec, indicator_array
-from slarisk.operators.scoring import feature_vector
+from slarisk.operators.scoring import feature_vector, with_building_code
 from slarisk.operators.trees import TreeEnsemble
 
 
@@ -41,7 +41,8 @@ def numeric_features(current: DataFrame) -> DataFrame:
 
 def feature_matrix(current: DataFrame, spec: FeatureSpec, model: TreeEnsemble) -> DataFrame:
     """Each ticket's input vector in the model's feature order (missing values stay null)."""
-    return current.select("ticket_id", F.array(*feature_vector(model.feature_names, spec)).alias("features"))
+    coded = with_building_code(current, spec)
+    return coded.select("ticket_id", F.array(*feature_vector(model.feature_names, spec)).alias("features"))
 
 
 def dimension_values(current: DataFrame) -> DataFrame:

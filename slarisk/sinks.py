@@ -25,11 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        # Spark adds a folder with a random name; outputs must be found again by the next session.
+        folder = (spark.sparkContext.getCheckpointDir() or "").rpartition("/")[0]
     if not folder and spark.sparkContext.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="slarisk-")
         spark.sparkContext.setCheckpointDir(folder)
-        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and checkpoints")
     return folder.rstrip("/")

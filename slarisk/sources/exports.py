@@ -52,7 +52,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "None", "null")
 # Spellings of the breach flag and their values.
 FLAG_VALUES = {"0": 0, "1": 1, "0.0": 0, "1.0": 1, "False": 0, "True": 1}
 
-WHOLE_COLUMNS = ("ticket_id", "ID_Building", "urgency_level", "opening_month")
+WHOLE_COLUMNS = {"ticket_id": "bigint", "ID_Building": "bigint", "urgency_level": "int", "opening_month": "int"}
 DECIMAL_COLUMNS = (
     "SLA_hours", "month_sin", "month_cos", "dow_sin", "dow_cos", "hour_sin", "hour_cos", "delay_hours",
 )
@@ -67,7 +67,10 @@ _DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def csv_fields(line: str | Column) -> Column:
-    """The fields of one CSV record, with quoted fields unquoted."""
+    """The fields of one CSV record, with quoted fields unquoted.
+
+    None if text follows a closing quote: such a record isn't CSV, and no part of it may vanish.
+    """
     c = F.col(line) if isinstance(line, str) else line
     raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD_PATTERN), 1)
 
@@ -76,7 +79,8 @@ def csv_fields(line: str | Column) -> Column:
         inner = f.substr(F.lit(2), F.length(f) - F.lit(2))
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
-    return F.transform(raw, unquote)
+    whole = F.length(F.array_join(raw, ",")) == F.length(c)
+    return F.when(whole, F.transform(raw, unquote)).otherwise(F.array().cast("array<string>"))
 
 
 def missing_as_null(raw: Column) -> Column:
@@ -94,7 +98,7 @@ def values_parse(values: dict[str, Column]) -> Column:
     parse_ok = values["ticket_id"].isNotNull() & flag_ok
     for name in WHOLE_COLUMNS:
         parse_ok = parse_ok & _parses(values[name], _WHOLE_PATTERN) & (
-            values[name].isNull() | values[name].try_cast("bigint").isNotNull()
+            values[name].isNull() | values[name].try_cast(WHOLE_COLUMNS[name]).isNotNull()
         )
     for name in DECIMAL_COLUMNS:
         parse_ok = parse_ok & _parses(values[name], _DECIMAL_PATTERN)
