@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 
 LEAF_CHARS = 4096
 #: A worker forgets its words when it holds so many; they are then encoded anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 800_000
 SLICE_CHARS = 1 << 20
 #: id, start and end of a token; places count letters of the text.
 TOKEN = np.dtype([("id", "<u4"), ("start", "<u4"), ("end", "<u4")])
@@ -33,15 +34,25 @@ class TreeEncoder:
         tokenizer.no_padding()
         self.tokenizer, self.leaf_chars = tokenizer, leaf_chars
         self.words: dict[str, bytes] = {"": b""}
+        #: Blanks then part words for good, and each word needs to be encoded once only.
+        self.drops_blanks = not tokenizer.encode(" \n ", add_special_tokens=False).ids
+        self.longest_added = max((len(t.content) for t in tokenizer.get_added_tokens_decoder().values()), default=0)
         size = max(tokenizer.get_vocab(with_added_tokens=True).values(), default=-1) + 1
-        self.pieces = [(tokenizer.id_to_token(i) or "").encode() for i in range(size)]
+        pieces = [tokenizer.id_to_token(i) or "" for i in range(size)]
+        self.pieces = [p.encode() for p in pieces]
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+        self.sizes = np.array([len(p.removesuffix(suffix)) for p in pieces] or [0], np.int64)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The tokens of each text."""
         cuts = [self._cuts(0, len(t)) for t in texts]
-        leaves = [_words(t[a:b]) for t, c in zip(texts, cuts) for a, b in zip(c, c[1:])]
-        self._learn(set().union(*leaves))
-        encoded = iter([self._leaf(leaf) for leaf in leaves])
+        leaves = [t[a:b] for t, c in zip(texts, cuts) for a, b in zip(c, c[1:])]
+        if self.drops_blanks:
+            words = [_words(leaf) for leaf in leaves]
+            self._learn(set().union(*words))
+            encoded = iter([self._leaf(w) for w in words])
+        else:
+            encoded = iter([_tokens(got, 0) for got in self.tokenizer.encode_batch(leaves, add_special_tokens=False)])
         return [self._tree(t, 0, len(t), encoded) for t in texts]
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -63,9 +74,28 @@ class TreeEncoder:
         new = list(new)
         for start in range(0, len(new), 20_000):
             part = new[start : start + 20_000]
-            for word, got in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
+            other = [w for w in part if not w.isascii()] + self._learn_plain([w for w in part if w.isascii()])
+            for word, got in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)):
                 self.words[word] = _tokens(got, 0).tobytes()
 
+    def _learn_plain(self, words: list[str]) -> list[str]:
+        """Learn ASCII words, whose places follow from the pieces' lengths; return those that don't fit them."""
+        ids = [got.ids for got in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ends = np.cumsum([0, *map(len, ids)])
+        tokens = np.empty(ends[-1], TOKEN)
+        tokens["id"] = np.fromiter(chain.from_iterable(ids), np.uint32, ends[-1])
+        places = np.concatenate([[0], np.cumsum(self.sizes[tokens["id"]])])
+        shift = np.repeat(places[ends[:-1]], np.diff(ends))
+        tokens["start"], tokens["end"] = places[:-1] - shift, places[1:] - shift
+        fits = np.diff(places[ends]) == np.fromiter(map(len, words), np.int64, len(words))
+        data, cuts, odd = tokens.tobytes(), (ends * TOKEN.itemsize).tolist(), []
+        for word, a, b, fit in zip(words, cuts, cuts[1:], fits.tolist()):
+            if fit:
+                self.words[word] = data[a:b]
+            else:
+                odd.append(word)
+        return odd
+
     def _leaf(self, words: list[str]) -> np.ndarray:
         found = [self.words[w] for w in words]
         tokens = np.frombuffer(bytearray().join(found), TOKEN)
@@ -83,17 +113,20 @@ class TreeEncoder:
         left, right = self._tree(text, start, middle, leaves), self._tree(text, middle, end, leaves)
         right["start"] += middle - start
         right["end"] += middle - start
-        if text[middle - 1] in " \n" or text[middle] in " \n":
+        if self.drops_blanks and (text[middle - 1] in " \n" or text[middle] in " \n"):
             return np.concatenate([left, right])
-        return self._join(text[start:end], left, right)
+        return self._join(text[start:end], middle - start, left, right)
 
-    def _join(self, text: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def _join(self, text: str, cut: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         size = 4
         while True:
             near, far = left[-size:], right[:size]
             whole_left, whole_right = len(near) == len(left), len(far) == len(right)
             begin = 0 if whole_left else int(near["start"][0])
             stop = len(text) if whole_right else int(far["end"][-1])
+            if not (whole_left or begin <= cut - self.longest_added) or not (whole_right or stop >= cut + self.longest_added):
+                size *= 2  # an added token may lie across the cut, and its parts may look like any others
+                continue
             window = _tokens(self.tokenizer.encode(text[begin:stop], add_special_tokens=False), begin)
             places = {token: i for i, token in enumerate(window.tolist())}
             # The last token on the left and the window's own last one end at a cut, not at a word's end.
