@@ -540,37 +540,35 @@ def upsert_ticket_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ticket feed into the persistent current-ticket table, one month of exports per batch."""
     from slarisk.plans import upsert
 
-    tickets = _data(spark, data_dir).tickets
-    month = F.date_format(F.col("updated_at"), "yyyy-MM")
-    return upsert.upsert_in_batches(spark, tickets, area(spark, data_dir, "current_ticket_table"), month)
+    return upsert.upsert_by_month(spark, _data(spark, data_dir).tickets, area(spark, data_dir, "current_ticket_table"))
 
 
 def stream_current_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current ticket versions maintained from the ticket stream."""
     from slarisk.streaming import jobs as streams
 
-    return streams.stream_current_tickets(spark, data_dir, area(spark, data_dir, "streams", "tickets"))
+    return streams.stream_current_tickets(spark, data_dir, area(spark, data_dir, "streams", "current_tickets"))
 
 
 def stream_daily_breach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily breach counts by urgency level maintained from the ticket stream."""
     from slarisk.streaming import jobs as streams
 
-    return streams.stream_daily_breach_rate(spark, data_dir, area(spark, data_dir, "streams", "tickets"))
+    return streams.stream_daily_breach_rate(spark, data_dir, area(spark, data_dir, "streams", "daily_breach_rate"))
 
 
 def stream_building_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Building-weeks with at least 25 breaches, maintained from the ticket stream."""
     from slarisk.streaming import jobs as streams
 
-    return streams.stream_building_breach_alerts(spark, data_dir, area(spark, data_dir, "streams", "tickets"))
+    return streams.stream_building_breach_alerts(spark, data_dir, area(spark, data_dir, "streams", "building_breach_alerts"))
 
 
 def stream_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open tickets per building maintained from the ticket stream."""
     from slarisk.streaming import jobs as streams
 
-    return streams.stream_open_backlog(spark, data_dir, area(spark, data_dir, "streams", "tickets"))
+    return streams.stream_open_backlog(spark, data_dir, area(spark, data_dir, "streams", "open_backlog"))
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

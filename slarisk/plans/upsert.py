@@ -19,6 +19,7 @@ bases and deltas stay readable until an operator removes them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,8 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+def committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers ``n`` of the completely written tables ``<folder>/<prefix><n>``, ascending."""
     root, fs = _fs(spark, folder)
     if not fs.exists(root):
         return []
@@ -53,12 +55,12 @@ def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
 
 def committed_deltas(spark: SparkSession, table: str) -> list[int]:
     """Sequence numbers of the committed batches of ``table``."""
-    return _committed(spark, f"{table}/deltas", "seq=")
+    return committed(spark, f"{table}/deltas", "seq=")
 
 
 def committed_bases(spark: SparkSession, table: str) -> list[int]:
     """The delta sequence numbers covered by each committed base of ``table``."""
-    return _committed(spark, f"{table}/base", "upto=")
+    return committed(spark, f"{table}/base", "upto=")
 
 
 def merge_versions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -94,10 +96,13 @@ def compact(spark: SparkSession, table: str) -> int:
     return deltas[-1]
 
 
-def apply_batch(spark: SparkSession, table: str, batch: DataFrame, compact_every: int = COMPACT_EVERY) -> int:
-    """Merge one batch of ticket versions into ``table``; return the batch's sequence number."""
-    deltas = committed_deltas(spark, table)
-    seq = (deltas[-1] + 1) if deltas else 1
+def apply_batch(spark: SparkSession, table: str, batch: DataFrame, compact_every: int = COMPACT_EVERY, seq: int | None = None) -> int:
+    """Merge one batch of ticket versions into ``table``; return the batch's sequence number.
+
+    Callers that number their batches give ``seq``; a batch applied again then replaces itself.
+    """
+    if seq is None:
+        seq = max(committed_deltas(spark, table), default=0) + 1
     merge_versions(None, batch).write.mode("overwrite").parquet(f"{table}/deltas/seq={seq}")
     bases = committed_bases(spark, table)
     if seq - (bases[-1] if bases else 0) >= compact_every:
@@ -105,17 +110,32 @@ def apply_batch(spark: SparkSession, table: str, batch: DataFrame, compact_every
     return seq
 
 
-def upsert_in_batches(spark: SparkSession, tickets: DataFrame, table: str, batch_key: F.Column) -> DataFrame:
-    """Apply ``tickets`` to ``table`` one batch per distinct ``batch_key`` value, in key order.
+def upsert_by_month(spark: SparkSession, tickets: DataFrame, table: str) -> DataFrame:
+    """Apply ``tickets`` to ``table``, one batch per month of ``updated_at``; return the table.
 
-    The batch keys (for example the month of ``updated_at``) are a small set brought to
-    the driver; each batch is its own distributed write.
+    A month's row count and checksum are recorded once it is applied, and a month that still has
+    both is skipped: a run on unchanged input writes nothing.  Each batch is read by its range
+    of ``updated_at``, which the scan can use to skip files.
     """
-    keyed = tickets.withColumn("_batch", batch_key)
-    keys = [r[0] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
-    for k in keys:
-        apply_batch(spark, table, keyed.where(F.col("_batch") == F.lit(k)).drop("_batch"))
+    updated = F.unix_micros("updated_at")
+    checksum = F.sum(F.xxhash64(*UPSERT_COLUMNS).cast("decimal(38,0)")).cast("string")
+    months = (
+        tickets.groupBy(F.trunc("updated_at", "month").cast("string").alias("month"))
+        .agg(F.count(F.lit(1)).alias("rows"), checksum.alias("checksum"), F.min(updated).alias("first"), F.max(updated).alias("last"))
+        .orderBy("month")
+        .collect()  # one row per calendar month
+    )
+    schema = "month string, rows long, checksum string"
+    try:
+        applied = {tuple(r) for r in spark.read.schema(schema).json(f"{table}/applied").collect()}
+    except AnalysisException:
+        applied = set()
+    for m in months:
+        done = (m["month"], m["rows"], m["checksum"])
+        if done in applied:
+            continue
+        span = F.col("updated_at").between(F.timestamp_micros(F.lit(m["first"])), F.timestamp_micros(F.lit(m["last"])))
+        apply_batch(spark, table, tickets.where(F.col("updated_at").isNull() if m["month"] is None else span))
+        spark.createDataFrame([done], schema).coalesce(1).write.mode("append").json(f"{table}/applied")
     current = read_current_table(spark, table)
-    if current is None:
-        return merge_versions(None, tickets.limit(0))
-    return current
+    return merge_versions(None, tickets) if current is None else current

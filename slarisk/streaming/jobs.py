@@ -1,17 +1,15 @@
 """Streaming jobs over a data folder: run to the end of the available input, then report.
 
-Each job keeps its checkpoints and outputs in an ``area`` folder of the shared folder (see
-:mod:`slarisk.sinks`) that belongs to the job: it replaces its own result tables there and
-touches nothing outside it.  A run uses ``Trigger.availableNow``: it processes everything
-not yet processed, in micro-batches, and stops.  Running the job again, or restarting it
-after a crash, resumes from the checkpoint: committed batches are never reapplied and
-the file sinks' commit logs hide files of uncommitted batches.
-
-Ticket jobs share one stage: :func:`versions.version_changes` turns the ticket feed into a
-change log of current versions.  Sums over current tickets are streaming aggregations of
-``sign * contribution`` over that log in complete mode (their groups are calendar days,
-building-weeks or buildings, bounded by the calendar and the register), written by
-``foreachBatch`` as a table that each batch replaces whole.
+Each job keeps its checkpoint, its table of current tickets and its reports in an ``area``
+folder of the shared folder (see :mod:`slarisk.sinks`) that belongs to it alone.  A run uses
+``Trigger.availableNow``: it processes everything not yet processed, in micro-batches, and
+stops.  Running the job again, or restarting it after a crash, resumes from the checkpoint.
+
+The ticket feed delivers versions in any order and may repeat them.  Each micro-batch is
+merged into a current-ticket table (see :mod:`slarisk.plans.upsert`) as the batch of its own
+number, so a replayed micro-batch replaces its own files and nothing else, and a later
+version replaces a ticket's contribution however late it comes.  Reports are aggregations of
+that table; each is written once per state of the table, to a folder of its own.
 """
 
 from __future__ import annotations
@@ -22,12 +20,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slarisk.streaming import versions
+from slarisk.plans import upsert
+from slarisk.plans.portfolio import utc_date
+from slarisk.sinks import write_table
 from slarisk.sources.tables import table_path
-from slarisk.streaming.sources import read_table_stream
+from slarisk.streaming.sources import feed_version, read_table_stream
 
 BREACH_ALERT_THRESHOLD = 25
-_MICROS_PER_DAY = 86_400_000_000
 
 
 def _run_until_caught_up(query) -> None:
@@ -36,129 +35,77 @@ def _run_until_caught_up(query) -> None:
         raise query.exception()
 
 
-# Tickets per state bucket aimed for when a checkpoint is created.
-TICKETS_PER_BUCKET = 64
+def track_current_tickets(
+    spark: SparkSession, data_dir: str, area: str, max_files_per_trigger: int | None = None,
+    after_batch: Callable[[DataFrame, str], None] | None = None,
+) -> tuple[DataFrame, int]:
+    """Bring the current-ticket table in ``area`` up to date; return it with its state's number.
 
-
-def state_buckets(spark: SparkSession, area: str, data_dir: str) -> int:
-    """The number of state buckets of the checkpoint in ``area``.
-
-    Chosen once, when the checkpoint is created, from an approximate count of the
-    tickets already in the feed, and saved beside the checkpoint: the state is keyed by
-    bucket, so the number must stay fixed for the checkpoint's life.
+    ``after_batch`` gets the table as it stands after a micro-batch, and the batch's name.
     """
-    path = f"{area}/state_buckets"
-    try:
-        return int(spark.read.json(path).first()["buckets"])
-    except (AnalysisException, ValueError, TypeError):
-        pass
-    tickets = spark.read.parquet(table_path(data_dir, "tickets"))
-    estimate = tickets.agg(F.approx_count_distinct("ticket_id")).first()[0] or 0
-    buckets = max(16, int(estimate) // TICKETS_PER_BUCKET)
-    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").json(path)
-    return buckets
-
-
-def track_ticket_versions(tickets_stream: DataFrame, area: str, buckets: int) -> str:
-    """Bring the change log under ``area`` up to date with the ticket stream; return its path."""
-    changes_path = f"{area}/changes"
-    query = (
-        versions.version_changes(versions.to_tracked(tickets_stream), buckets)
-        .writeStream.format("parquet")
-        .option("path", changes_path)
-        .option("checkpointLocation", f"{area}/checkpoints/versions")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run_until_caught_up(query)
-    return changes_path
+    version = feed_version(spark, data_dir, "tickets")
+    table = f"{area}/{version}/tickets"
 
-
-def read_changes(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The committed change log as a batch table."""
-    return spark.read.schema(versions.CHANGE_SCHEMA).parquet(changes_path)
-
-
-def maintain_sums(
-    spark: SparkSession,
-    changes_path: str,
-    area: str,
-    name: str,
-    aggregate: Callable[[DataFrame], DataFrame],
-) -> str:
-    """Keep the table ``area/name`` equal to ``aggregate`` over the change stream; return its path."""
-    out = f"{area}/{name}"
-    changes = spark.readStream.schema(versions.CHANGE_SCHEMA).parquet(changes_path)
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        upsert.apply_batch(session, table, batch, seq=batch_id + 1)
+        if after_batch:
+            after_batch(upsert.read_current_table(session, table), f"{version}-{batch_id}")
 
     query = (
-        aggregate(changes)
-        .writeStream.outputMode("complete")
-        .foreachBatch(replace)
-        .option("checkpointLocation", f"{area}/checkpoints/{name}")
+        read_table_stream(spark, data_dir, "tickets", max_files_per_trigger)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{area}/{version}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run_until_caught_up(query)
-    return out
+    state = upsert.compact(spark, table)
+    current = upsert.read_current_table(spark, table)
+    if current is None:  # no file has arrived yet
+        current = upsert.merge_versions(None, spark.read.parquet(table_path(data_dir, "tickets")))
+    return current, state
 
 
-def _utc_day(micros: str) -> Column:
-    return F.floor(F.col(micros) / F.lit(_MICROS_PER_DAY)).cast("int")
+def _report(spark: SparkSession, data_dir: str, area: str, name: str, state: int, rows: DataFrame) -> DataFrame:
+    """Write ``rows``, made from state number ``state`` of the table, unless an earlier run did."""
+    folder = f"{area}/{feed_version(spark, data_dir, 'tickets')}/{name}"
+    path = f"{folder}/upto={state}"
+    if state in upsert.committed(spark, folder, "upto="):
+        return spark.read.parquet(path)
+    return write_table(rows, path, replace=True)
 
 
-def _signed(cond: Column) -> Column:
-    return F.when(cond, F.col("sign")).otherwise(0)
-
-
-def daily_breach_sums(changes: DataFrame) -> DataFrame:
-    """Signed counts per (UTC opening date, urgency level)."""
-    return (
-        changes.where(F.col("urgency_level").isNotNull())
-        .groupBy(F.date_from_unix_date(_utc_day("opened_at")).alias("opening_date"), "urgency_level")
-        .agg(
-            F.sum("sign").alias("rows"),
-            F.sum(_signed(F.col("is_delayed").isNotNull())).alias("tickets"),
-            F.sum(_signed(F.col("is_delayed") == 1)).alias("breached"),
-        )
-    )
+def stream_current_tickets(spark: SparkSession, data_dir: str, area: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Maintain the current version of every ticket from the ticket stream, as a table; return it."""
+    return track_current_tickets(spark, data_dir, area, max_files_per_trigger)[0]
 
 
-def building_week_breach_sums(changes: DataFrame) -> DataFrame:
-    """Signed breach counts per (building, ISO week starting Monday, UTC)."""
-    day = _utc_day("opened_at")
-    # Day 0 (1970-01-01) was a Thursday, so Monday of a day's week is day - (day + 3) mod 7.
-    monday = day - F.pmod(day + F.lit(3), F.lit(7))
-    return (
-        changes.where(F.col("building_id").isNotNull() & (F.col("is_delayed") == 1))
-        .groupBy("building_id", F.date_from_unix_date(monday).alias("week_start"))
-        .agg(F.sum("sign").alias("breached"))
+def stream_daily_breach_rate(spark: SparkSession, data_dir: str, area: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily breach counts by urgency level over current ticket versions, kept up to date."""
+    current, state = track_current_tickets(spark, data_dir, area, max_files_per_trigger)
+    breached = F.count(F.when(F.col("is_delayed") == 1, 1))
+    daily = (
+        current.where(F.col("urgency_level").isNotNull())
+        .groupBy(utc_date("opened_at").alias("opening_date"), "urgency_level")
+        .agg(F.count("is_delayed").alias("tickets"), breached.alias("breached"))
     )
+    rate = F.when(F.col("tickets") > 0, F.lit(100.0) * F.col("breached") / F.col("tickets"))
+    return _report(spark, data_dir, area, "daily_breach_rate", state, daily.withColumn("breach_rate", rate))
 
 
-def stream_current_tickets(spark: SparkSession, data_dir: str, area: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain the current version of every ticket from the ticket stream; write and return it."""
-    tickets = read_table_stream(spark, data_dir, "tickets", max_files_per_trigger)
-    changes = track_ticket_versions(tickets, area, state_buckets(spark, area, data_dir))
-    current = versions.current_from_changes(read_changes(spark, changes))
-    current.write.mode("overwrite").parquet(f"{area}/current_tickets")
-    return spark.read.parquet(f"{area}/current_tickets")
+def week_start(ts: str) -> Column:
+    """The Monday, in UTC, of a timestamp's ISO week."""
+    return F.date_sub(F.next_day(utc_date(ts), "Mon"), 7)
 
 
-def stream_daily_breach_rate(spark: SparkSession, data_dir: str, area: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily breach counts by urgency level over current ticket versions, kept up to date."""
-    tickets = read_table_stream(spark, data_dir, "tickets", max_files_per_trigger)
-    changes = track_ticket_versions(tickets, area, state_buckets(spark, area, data_dir))
-    out = maintain_sums(spark, changes, area, "daily_breach_rate", daily_breach_sums)
-    sums = spark.read.parquet(out).where(F.col("rows") > 0)
-    return sums.select(
-        "opening_date",
-        "urgency_level",
-        F.col("tickets").cast("bigint").alias("tickets"),
-        F.col("breached").cast("bigint").alias("breached"),
-        F.when(F.col("tickets") > 0, F.lit(100.0) * F.col("breached") / F.col("tickets")).alias("breach_rate"),
+def building_week_breaches(current: DataFrame, threshold: int) -> DataFrame:
+    """Building-weeks with at least ``threshold`` breaches among current tickets."""
+    return (
+        current.where(F.col("building_id").isNotNull() & (F.col("is_delayed") == 1))
+        .groupBy("building_id", week_start("opened_at").alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("breached"))
+        .where(F.col("breached") >= threshold)
     )
 
 
@@ -168,58 +115,40 @@ def stream_building_breach_alerts(
 ) -> DataFrame:
     """Building-weeks whose current tickets hold at least ``threshold`` breaches.
 
-    Each batch also appends newly crossing building-weeks to an alert log, at most once
-    each: a building-week already in the log is never appended again, and a replayed
-    batch rewrites only its own log partition.
+    Each micro-batch also appends building-weeks that newly stand at the threshold to an
+    alert log, at most once each: one already in the log is never appended again, and a
+    replayed batch rewrites only its own partition of the log.
     """
-    tickets = read_table_stream(spark, data_dir, "tickets", max_files_per_trigger)
-    changes = track_ticket_versions(tickets, area, state_buckets(spark, area, data_dir))
-    sums_path = f"{area}/building_week_breaches"
     log_path = f"{area}/alert_log"
-    stream = spark.readStream.schema(versions.CHANGE_SCHEMA).parquet(changes)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sums_path)
-        crossing = spark.read.parquet(sums_path).where(F.col("breached") >= threshold).select("building_id", "week_start")
+    def alert(current: DataFrame, batch: str) -> None:
+        crossing = building_week_breaches(current, threshold).select("building_id", "week_start")
         try:
-            earlier = spark.read.parquet(log_path).where(F.col("batch_id") != batch_id).select("building_id", "week_start")
-            crossing = crossing.join(earlier, ["building_id", "week_start"], "left_anti")
-        except (AnalysisException, ValueError):
-            pass
+            log = current.sparkSession.read.schema("building_id long, week_start date, batch string").parquet(log_path)
+            crossing = crossing.join(log.where(F.col("batch") != batch), ["building_id", "week_start"], "left_anti")
+        except AnalysisException:
+            pass  # no alert so far
         (
-            crossing.withColumn("batch_id", F.lit(batch_id))
+            crossing.withColumn("batch", F.lit(batch))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("batch")
             .parquet(log_path)
         )
 
-    query = (
-        building_week_breach_sums(stream)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", f"{area}/checkpoints/building_week_breaches")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run_until_caught_up(query)
-    return spark.read.parquet(sums_path).where(F.col("breached") >= threshold).select(
-        "building_id", "week_start", F.col("breached").cast("bigint").alias("breached")
-    )
+    current, state = track_current_tickets(spark, data_dir, area, max_files_per_trigger, alert)
+    return _report(spark, data_dir, area, f"breaches_from_{threshold}", state, building_week_breaches(current, threshold))
 
 
 def stream_open_backlog(spark: SparkSession, data_dir: str, area: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Open tickets per building from the current ticket versions, written as a table."""
-    tickets = read_table_stream(spark, data_dir, "tickets", max_files_per_trigger)
-    changes = track_ticket_versions(tickets, area, state_buckets(spark, area, data_dir))
-    current = versions.current_from_changes(read_changes(spark, changes))
+    current, state = track_current_tickets(spark, data_dir, area, max_files_per_trigger)
     backlog = (
         current.where(F.col("closed_at").isNull() & F.col("building_id").isNotNull())
         .groupBy("building_id")
         .agg(F.count(F.lit(1)).alias("open_tickets"), F.min("opened_at").alias("oldest_opened_at"))
     )
-    backlog.write.mode("overwrite").parquet(f"{area}/open_backlog")
-    return spark.read.parquet(f"{area}/open_backlog")
+    return _report(spark, data_dir, area, "open_backlog", state, backlog)
 
 
 def stream_score_requests(
@@ -231,13 +160,14 @@ def stream_score_requests(
     ``score`` is a per-row (stateless) scoring function with spec and models fixed for
     the run.
     """
+    area = f"{area}/{feed_version(spark, data_dir, 'requests')}"
     requests = read_table_stream(spark, data_dir, "requests", max_files_per_trigger)
     out = f"{area}/scored_requests"
     query = (
         score(requests)
         .writeStream.format("parquet")
         .option("path", out)
-        .option("checkpointLocation", f"{area}/checkpoints/scored_requests")
+        .option("checkpointLocation", f"{area}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )

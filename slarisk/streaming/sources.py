@@ -3,7 +3,11 @@
 A table may be stored as a single Parquet file or as a folder of part files.  A file
 stream source needs a folder: a folder table is streamed as it is, and a single-file
 table is streamed from its parent folder with a file-name filter.  New files dropped
-into the folder are picked up by later triggers.
+into a folder table are picked up by later triggers.
+
+A stream source knows files by name and never reads one again.  When a newer export
+replaces a single-file table, :func:`feed_version` changes, and with it the folder that
+holds the job's checkpoint: the new file is a new feed and is read whole.
 """
 
 from __future__ import annotations
@@ -13,11 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from slarisk.sources.tables import table_path
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+def _status(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+
+
+def feed_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``parts`` for a table that is a folder of files, else the time and size of its one file."""
+    status = _status(spark, table_path(data_dir, name))
+    return "parts" if status.isDirectory() else f"file-{status.getModificationTime()}-{status.getLen()}"
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,6 +35,6 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_p
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
+    if _status(spark, path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from conftest import data_dir
 from slarisk.plans import portfolio
+from slarisk.plans.upsert import UPSERT_COLUMNS
 from slarisk.sources.history import current_tickets
 from slarisk.streaming import jobs as streams
-from slarisk.streaming.versions import TRACKED_COLUMNS
 
 PARTS = 3
 
@@ -50,7 +50,7 @@ def test_current_tickets_survive_restarts(spark, split_feed, tmp_path):
     _arrive(folder, staged, PARTS)
     streams.stream_current_tickets(spark, folder, area, max_files_per_trigger=1)
     got = streams.stream_current_tickets(spark, folder, area, max_files_per_trigger=1)
-    cols = [n for n, _ in TRACKED_COLUMNS]
+    cols = list(UPSERT_COLUMNS)
     expected = current_tickets(tickets).select(*cols)
     assert_same_rows([tuple(r) for r in got.select(*cols).collect()], [tuple(r) for r in expected.collect()], "current")
 
@@ -86,7 +86,8 @@ def test_alerts_and_backlog_match_batch(spark, split_feed, tmp_path):
         .where(F.col("breached") >= 3)
     )
     assert_same_rows([tuple(r) for r in alerts.collect()], [tuple(r) for r in expected.collect()], "alerts")
-    assert spark.read.parquet(str(tmp_path / "a" / "alert_log")).count() >= alerts.count() > 0
+    log = spark.read.parquet(str(tmp_path / "a" / "alert_log"))
+    assert log.count() == log.select("building_id", "week_start").distinct().count() >= alerts.count() > 0
     backlog = streams.stream_open_backlog(spark, folder, str(tmp_path / "b"), max_files_per_trigger=1)
     expected_backlog = (
         cur.where(F.col("closed_at").isNull() & F.col("building_id").isNotNull())
@@ -96,7 +97,7 @@ def test_alerts_and_backlog_match_batch(spark, split_feed, tmp_path):
     assert_same_rows([tuple(r) for r in backlog.collect()], [tuple(r) for r in expected_backlog.collect()], "backlog")
 
 
-def test_a_hot_ticket_streams_in_chunks(spark, tmp_path):
+def test_a_hot_ticket_streams(spark, tmp_path):
     """One made-up ticket with 20,000 versions next to ordinary ones, in scrambled order."""
     folder = tmp_path / "hot"
     base = spark.range(0, 20_000).select(
@@ -114,14 +115,26 @@ def test_a_hot_ticket_streams_in_chunks(spark, tmp_path):
         F.timestamp_seconds(F.lit(1_672_531_200) + F.pmod(F.col("id") * 7919, F.lit(20_000))).alias("updated_at"),
     )
     base.repartition(3).write.parquet(str(folder / "tickets.parquet"))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
-    try:
+    got = streams.stream_current_tickets(spark, str(folder), str(tmp_path / "area"))
+    cols = list(UPSERT_COLUMNS)
+    expected = current_tickets(spark.read.parquet(str(folder / "tickets.parquet"))).select(*cols)
+    assert_same_rows([tuple(r) for r in got.select(*cols).collect()], [tuple(r) for r in expected.collect()], "hot")
+
+
+def test_a_replaced_file_is_read_again_and_large_ids_stay_exact(spark, tmp_path):
+    """Made-up building ids above 2^53 next to nulls, first in one file, then in its replacement."""
+    tickets = spark.read.parquet(f"{data_dir('odd')}/tickets.parquet")
+    large = F.when(F.col("ticket_id") % 3 != 0, F.col("ticket_id") + F.lit(2**60 + 1))
+    tickets = tickets.withColumn("building_id", large)
+    folder = tmp_path / "data"
+    folder.mkdir()
+    for i, rows in enumerate([tickets.where("ticket_id % 2 = 0"), tickets]):
+        out = str(tmp_path / f"export{i}")
+        rows.coalesce(1).write.parquet(out)
+        shutil.copy(glob.glob(f"{out}/part-*.parquet")[0], str(folder / "tickets.parquet"))
         got = streams.stream_current_tickets(spark, str(folder), str(tmp_path / "area"))
-        cols = [n for n, _ in TRACKED_COLUMNS]
-        expected = current_tickets(spark.read.parquet(str(folder / "tickets.parquet"))).select(*cols)
-        assert_same_rows([tuple(r) for r in got.select(*cols).collect()], [tuple(r) for r in expected.collect()], "hot")
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        expected = current_tickets(rows).select(*UPSERT_COLUMNS)
+        assert_same_rows([tuple(r) for r in got.select(*UPSERT_COLUMNS).collect()], [tuple(r) for r in expected.collect()], f"export {i}")
 
 
 def test_requests_are_scored_exactly_once_across_restarts(spark, tmp_path):

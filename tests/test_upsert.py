@@ -39,3 +39,16 @@ def test_an_uncommitted_write_is_ignored(spark, tmp_path):
     got = upsert.read_current_table(spark, table)
     expected = current_tickets(tickets.where(F.col("ticket_id") % 2 == 0)).select(*upsert.UPSERT_COLUMNS)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], "uncommitted")
+
+
+def test_a_second_run_on_the_same_months_writes_nothing(spark, tmp_path):
+    tickets = spark.read.parquet(f"{data_dir('odd')}/tickets.parquet")
+    table = str(tmp_path / "t")
+    expected = [tuple(r) for r in current_tickets(tickets).select(*upsert.UPSERT_COLUMNS).collect()]
+    part = tickets.where(F.col("ticket_id") % 2 == 0)
+    upsert.upsert_by_month(spark, part, table)
+    upsert.upsert_by_month(spark, tickets, table)
+    files = sorted(tmp_path.rglob("*"))
+    got = upsert.upsert_by_month(spark, tickets, table).select(*upsert.UPSERT_COLUMNS)
+    assert sorted(tmp_path.rglob("*")) == files
+    assert_same_rows([tuple(r) for r in got.collect()], expected, "months")
