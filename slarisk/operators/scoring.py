@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from slarisk.functions import bands, lookups
 from slarisk.functions.measures import floored_at_zero
 from slarisk.operators.features import MAP_LITERAL_LIMIT, FeatureSpec, feature_column
-from slarisk.operators.trees import TreeEnsemble, collect_parsed_ensembles, sigmoid
+from slarisk.operators.trees import TreeEnsemble, collect_parsed_ensembles, margins_together, sigmoid
 from slarisk.sources.models import BUILDING_CODE, parse_model_documents
 
 CLASSIFIER = "breach_classifier"
@@ -31,6 +31,7 @@ REGRESSOR = "delay_regressor"
 
 SCORE_COLUMNS = ("pred_proba", "pred_delay_log", "pred_delay_hours", "urgency_mult", "rps")
 _CODE = "_building_code"
+_MARGINS = "_margins"
 # Column that ``with_building_code`` adds for registers too large for a literal map.
 BUILDING_CODE_COLUMN = _CODE
 
@@ -92,12 +93,12 @@ def with_building_code(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     return df
 
 
-def breach_probability_column(ensemble: TreeEnsemble, spec: FeatureSpec, backend: str = "auto") -> Column:
+def breach_probability_column(ensemble: TreeEnsemble, spec: FeatureSpec, backend: str = "vectorized") -> Column:
     """Classifier probability of class 1 for ticket-shaped rows."""
     return sigmoid(ensemble.margin(feature_vector(ensemble.feature_names, spec), backend))
 
 
-def log_delay_column(ensemble: TreeEnsemble, spec: FeatureSpec, backend: str = "auto") -> Column:
+def log_delay_column(ensemble: TreeEnsemble, spec: FeatureSpec, backend: str = "vectorized") -> Column:
     """Regressor raw output (shifted log delay) for ticket-shaped rows."""
     return ensemble.margin(feature_vector(ensemble.feature_names, spec), backend)
 
@@ -109,11 +110,17 @@ def predicted_hours(log_delay: Column, shift: float | None) -> Column:
     return floored_at_zero(F.expm1(log_delay) - F.lit(float(shift)))
 
 
-def score(df: DataFrame, models: RiskModels, backend: str = "auto") -> DataFrame:
+def score(df: DataFrame, models: RiskModels, backend: str = "vectorized") -> DataFrame:
     """Add the five score columns to ticket-shaped rows; no shuffle, no row dropped."""
     out = with_building_code(df, models.spec)
-    out = out.withColumn("pred_proba", breach_probability_column(models.classifier, models.spec, backend))
-    out = out.withColumn("pred_delay_log", log_delay_column(models.regressor, models.spec, backend))
+    if backend == "vectorized":
+        names = list(dict.fromkeys(models.classifier.feature_names + models.regressor.feature_names))
+        features = dict(zip(names, feature_vector(names, models.spec)))
+        out = out.withColumn(_MARGINS, margins_together([models.classifier, models.regressor], features))
+        out = out.withColumns({"pred_proba": sigmoid(F.get(_MARGINS, F.lit(0))), "pred_delay_log": F.get(_MARGINS, F.lit(1))})
+    else:
+        out = out.withColumn("pred_proba", breach_probability_column(models.classifier, models.spec, backend))
+        out = out.withColumn("pred_delay_log", log_delay_column(models.regressor, models.spec, backend))
     out = out.withColumns(
         {
             "pred_delay_hours": predicted_hours(F.col("pred_delay_log"), models.spec.shift),
@@ -121,7 +128,7 @@ def score(df: DataFrame, models: RiskModels, backend: str = "auto") -> DataFrame
         }
     )
     out = out.withColumn("rps", F.col("pred_proba") * F.col("pred_delay_hours") * F.col("urgency_mult"))
-    return out.drop(_CODE) if _CODE in out.columns else out
+    return out.drop(_CODE, _MARGINS)
 
 
 def with_decisions(scored: DataFrame) -> DataFrame:

@@ -8,17 +8,17 @@ direction; otherwise the walk goes left when ``value < threshold``, both compare
 A model's trees are small and of a checked size (``MAX_NODES``): the parsed documents
 (see :func:`slarisk.sources.models.parse_model_documents`) are brought to the driver once,
 turned into flat arrays and shipped with the scoring expression.  Two backends compute
-the same margin:
+the same margin; the caller chooses:
 
+* ``vectorized`` (the default): a scalar ``pandas_udf`` receives Arrow batches of feature
+  columns and walks all trees at once with NumPy gathers, one step per tree level.  Its
+  cost grows with depth, not with the number of nodes.
 * ``expression``: each tree becomes a nested ``CASE WHEN``; the sum stays inside
   whole-stage code generation and needs no Python worker.  Best for a few dozen nodes;
   large sums outgrow the generated-method size limit and fall back to interpretation.
-* ``vectorized``: a scalar ``pandas_udf`` receives Arrow batches of feature columns and
-  walks all trees at once with NumPy gathers, one step per tree level.  Its cost
-  grows with depth, not with the number of nodes, which suits large ensembles.
 
-``backend="auto"`` picks by node count.  Both are per-row deterministic expressions, so
-scoring never shuffles the tickets and Catalyst can still prune and push filters.
+Both are per-row deterministic expressions, so scoring never shuffles the tickets and
+Catalyst can still prune and push filters.
 """
 
 from __future__ import annotations
@@ -30,10 +30,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Ensembles with at most this many nodes are compiled to CASE expressions under "auto".
-# Measured on 150,000 rows and 8 cores: CASE wins at 18 nodes (0.27 s against 0.46 s) and
-# loses from about 100 nodes on (0.64 s against 0.33 s; 8.9 s against 0.6 s at 2,140 nodes).
-EXPRESSION_NODE_LIMIT = 48
 # Refuse to ship a model larger than this to every task.
 MAX_NODES = 2_000_000
 
@@ -172,12 +168,10 @@ class TreeEnsemble:
 
     # -- common ------------------------------------------------------------------
 
-    def margin(self, features: list[Column], backend: str = "auto") -> Column:
+    def margin(self, features: list[Column], backend: str = "vectorized") -> Column:
         """Margin column for feature columns given in model order."""
         if len(features) != len(self.feature_names):
             raise ValueError(f"{self.model_name} expects {len(self.feature_names)} features, got {len(features)}")
-        if backend == "auto":
-            backend = "expression" if self.n_nodes <= EXPRESSION_NODE_LIMIT else "vectorized"
         if backend == "expression":
             return self.margin_expression(features)
         if backend == "vectorized":
@@ -200,6 +194,19 @@ def _max_depth(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> int:
     return depth
 
 
+def margins_together(ensembles: list[TreeEnsemble], features: dict[str, Column]) -> Column:
+    """An array of each ensemble's margin; features that they share go to Python once."""
+    names = list(features)
+    places = [np.array([names.index(n) for n in e.feature_names], np.int64) for e in ensembles]
+
+    @F.pandas_udf("array<double>")
+    def ensemble_margins(values: pd.DataFrame) -> pd.Series:
+        x = values.to_numpy(dtype=np.float32, na_value=np.nan)
+        return pd.Series(list(np.stack([e.margins(x[:, at]) for e, at in zip(ensembles, places)], axis=1)))
+
+    return ensemble_margins(F.struct(*[c.alias(f"f{i}") for i, c in enumerate(features.values())]))
+
+
 def sigmoid(margin: Column) -> Column:
     """Logistic link: ``1 / (1 + exp(-margin))``."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))

@@ -25,7 +25,7 @@ class TicketData:
         self,
         spark: SparkSession,
         data_dir: str,
-        backend: str = "auto",
+        backend: str = "vectorized",
         spec: FeatureSpec | None = None,
         spec_path: str | None = None,
     ):

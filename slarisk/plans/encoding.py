@@ -6,7 +6,7 @@ scorer itself builds the same expressions column by column (see ``operators``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slarisk.functions import lookups
@@ -49,21 +49,20 @@ def dimension_values(current: DataFrame) -> DataFrame:
     """Selectable values per dimension with their 0-based position.
 
     Categories (non-null) and contractors (missing as ``UNK``) are ordered by code point,
-    buildings numerically.  Values are reduced to distinct sets before ranking, so each
-    window sees one row per value of a domain-bounded dimension.
+    buildings numerically.  One pass reduces the three dimensions to distinct values, in every
+    task before the shuffle, so each window sees one row per value.
     """
-    categories = current.where(F.col("macro_category").isNotNull()).select(
-        F.lit("category").alias("dimension"), F.col("macro_category").alias("value"), F.lit(None).cast("bigint").alias("num")
-    )
-    contractors = current.select(
-        F.lit("contractor").alias("dimension"), lookups.contractor_or_unknown("management").alias("value"),
-        F.lit(None).cast("bigint").alias("num"),
-    )
-    buildings = current.where(F.col("building_id").isNotNull()).select(
-        F.lit("building").alias("dimension"), F.col("building_id").cast("string").alias("value"),
-        F.col("building_id").cast("bigint").alias("num"),
+
+    def value(dimension: str, text: Column, number: Column) -> Column:
+        return F.struct(F.lit(dimension).alias("dimension"), text.alias("value"), number.cast("bigint").alias("num"))
+
+    building = F.col("building_id")
+    dimensions = F.array(
+        value("category", F.col("macro_category"), F.lit(None)),
+        value("contractor", lookups.contractor_or_unknown("management"), F.lit(None)),
+        value("building", building.cast("string"), building),
     )
-    values = categories.unionByName(contractors).unionByName(buildings).distinct()
+    values = current.select(F.explode(dimensions).alias("v")).select("v.*").where(F.col("value").isNotNull()).distinct()
     w = Window.partitionBy("dimension").orderBy(F.col("num").asc_nulls_last(), F.col("value"))
     return values.select("dimension", "value", (F.row_number().over(w) - 1).cast("int").alias("position"))
 

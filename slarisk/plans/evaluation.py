@@ -158,7 +158,7 @@ def model_split_usage(nodes: DataFrame) -> DataFrame:
 
 
 def breach_probability_by_model_version(
-    current: DataFrame, spec: FeatureSpec, classifiers: list[TreeEnsemble], backend: str = "auto"
+    current: DataFrame, spec: FeatureSpec, classifiers: list[TreeEnsemble], backend: str = "vectorized"
 ) -> DataFrame:
     """Every current ticket scored by every classifier version, one row per (ticket, version).
 

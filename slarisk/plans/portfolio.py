@@ -215,16 +215,26 @@ def daily_open_backlog(current: DataFrame) -> DataFrame:
     per_day = events.groupBy("day").agg(
         F.sum("delta").alias("delta"), F.sum("opened").alias("opened"), F.sum("closed").alias("closed")
     )
-    span = current.agg(F.min(utc_date("opened_at")).alias("lo"), F.max(utc_date("opened_at")).alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    filled = days.join(per_day, "day", "left").na.fill(0, ["delta", "opened", "closed"])
-    # Contributions of days before the first opening (closings of never-open tickets) are 0.
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The days between two days with events repeat the earlier one's backlog.  Days before the
+    # first opening (closings of never-open tickets) add 0 and are left out, as those after the last.
+    by_day = Window.orderBy("day")
+    opening = F.when(F.col("opened") > 0, F.col("day"))
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = per_day.select(
+        "day", "opened", "closed",
+        F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("open_tickets"),
+        F.lead("day").over(by_day).alias("next"),
+        F.min(opening).over(whole).alias("first"),
+        F.max(opening).over(whole).alias("last"),
+    ).where(F.col("day").between(F.col("first"), F.col("last")))
+    until = F.least(F.date_sub("next", 1), F.col("last"))
+    filled = running.withColumn("event_day", F.col("day")).withColumn("day", F.explode(F.sequence("event_day", until)))
+    on_event_day = F.col("day") == F.col("event_day")
     return filled.select(
         "day",
-        F.sum("delta").over(w).cast("bigint").alias("open_tickets"),
-        F.col("opened").cast("bigint").alias("opened"),
-        F.col("closed").cast("bigint").alias("closed"),
+        F.col("open_tickets").cast("bigint").alias("open_tickets"),
+        F.when(on_event_day, F.col("opened")).otherwise(0).cast("bigint").alias("opened"),
+        F.when(on_event_day, F.col("closed")).otherwise(0).cast("bigint").alias("closed"),
     )
 
 

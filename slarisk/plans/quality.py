@@ -19,18 +19,15 @@ _MICROS_PER_HOUR = 3_600_000_000.0
 def ticket_version_report(tickets: DataFrame) -> DataFrame:
     """Tickets exported more than once: rows, versions, exact repeats and changed columns.
 
-    Exact repeats collapse in a first aggregation over whole rows (with multiplicity);
-    the second aggregation per ticket sees one row per distinct version.  A column
-    changed when it holds two distinct values, null counting as a value of its own:
-    its min and max differ, or it is null in some rows and not in others.
+    Rows equal in ``ticket_id`` and ``updated_at`` are copies of each other, so the versions
+    tell how many distinct rows there are.  A column changed when it holds two distinct
+    values, null counting as a value of its own: its min and max differ, or it is null in some
+    rows and not in others.  All of this is summed up in every task before the shuffle.
     """
-    cols = tickets.columns
-    others = [c for c in cols if c not in ("ticket_id", "updated_at")]
-    distinct_rows = tickets.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    others = [c for c in tickets.columns if c not in ("ticket_id", "updated_at")]
     aggs = [
-        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.count_distinct("updated_at").alias("versions"),
-        F.count(F.lit(1)).alias("_distinct_rows"),
         F.min("updated_at").alias("first_updated_at"),
         F.max("updated_at").alias("last_updated_at"),
     ]
@@ -39,11 +36,11 @@ def ticket_version_report(tickets: DataFrame) -> DataFrame:
             (F.min(c) != F.max(c)).alias(f"_ne_{c}"),
             F.count(c).alias(f"_nn_{c}"),
         ]
-    per_ticket = distinct_rows.groupBy("ticket_id").agg(*aggs).where(F.col("rows") >= 2)
+    per_ticket = tickets.groupBy("ticket_id").agg(*aggs).where(F.col("rows") >= 2)
     changed = [
         F.when(
             F.coalesce(F.col(f"_ne_{c}"), F.lit(False))
-            | ((F.col(f"_nn_{c}") > 0) & (F.col(f"_nn_{c}") < F.col("_distinct_rows"))),
+            | ((F.col(f"_nn_{c}") > 0) & (F.col(f"_nn_{c}") < F.col("rows"))),
             F.lit(c),
         )
         for c in sorted(others)
@@ -52,7 +49,7 @@ def ticket_version_report(tickets: DataFrame) -> DataFrame:
         "ticket_id",
         F.col("rows").cast("bigint").alias("rows"),
         "versions",
-        (F.col("rows") - F.col("_distinct_rows")).cast("bigint").alias("exact_repeats"),
+        (F.col("rows") - F.col("versions")).cast("bigint").alias("exact_repeats"),
         "first_updated_at",
         "last_updated_at",
         F.filter(F.array(*changed), lambda x: x.isNotNull()).alias("changed_columns"),

@@ -39,7 +39,7 @@ def cyclical_time_features(requests: DataFrame) -> DataFrame:
     return encode_requests(requests).select("request_id", *CYCLIC_COLUMNS)
 
 
-def score_requests(requests: DataFrame, models: scoring.RiskModels, backend: str = "auto") -> DataFrame:
+def score_requests(requests: DataFrame, models: scoring.RiskModels, backend: str = "vectorized") -> DataFrame:
     """Encode, score, band and recommend every request; unseen values score, none is dropped."""
     scored = scoring.with_decisions(scoring.score(encode_requests(requests), models, backend))
     return scored.select(*REQUEST_SCORE_COLUMNS, "macro_category")
@@ -69,7 +69,7 @@ def compare_to_history(scored_requests: DataFrame, current: DataFrame) -> DataFr
     )
 
 
-def risk_predictor_batch(requests: DataFrame, current: DataFrame, models: scoring.RiskModels, backend: str = "auto") -> DataFrame:
+def risk_predictor_batch(requests: DataFrame, current: DataFrame, models: scoring.RiskModels, backend: str = "vectorized") -> DataFrame:
     """The whole predictor for a batch: score, band, recommend and compare with history."""
     compared = compare_to_history(score_requests(requests, models, backend), current)
     return compared.select(

@@ -182,11 +182,9 @@ def quarantined_records(parsed: DataFrame) -> DataFrame:
 def export_file_validation(export_lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per export file: header width, missing and extra columns, record counts and status."""
     needed = F.array(*[F.lit(n) for n in NEEDED_COLUMNS])
-    lines = export_lines
-    headers = lines.where(F.col("line_no") == 0).select(
-        F.col("export_id").cast("bigint").alias("export_id"), csv_fields("line").alias("header")
+    headers = export_lines.groupBy(F.col("export_id").cast("bigint").alias("export_id")).agg(
+        F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("line")
     )
-    files = lines.select(F.col("export_id").cast("bigint").alias("export_id")).distinct()
     counts = parsed.groupBy("export_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
@@ -195,7 +193,7 @@ def export_file_validation(export_lines: DataFrame, parsed: DataFrame) -> DataFr
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     missing = F.array_sort(F.filter(needed, lambda n: ~F.array_contains(header, n)))
     return (
-        files.join(headers, "export_id", "left")
+        headers.withColumn("header", csv_fields("line"))
         .join(counts, "export_id", "left")
         .select(
             "export_id",

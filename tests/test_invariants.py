@@ -127,3 +127,12 @@ def test_plan_shapes_at_scale(spark, odd):
     # The portfolio baseline comes from the same pass as the buildings: one scoring, no subquery.
     vs = _plan(buildings.building_vs_portfolio(odd.scored))
     assert vs.count("ArrowEvalPython") == 1 and "Subquery" not in vs and "CartesianProduct" not in vs
+
+
+def test_reports_read_the_history_once(spark, odd):
+    from slarisk.plans import encoding
+
+    for report in (encoding.dimension_values(odd.current), portfolio.daily_open_backlog(odd.current), quality.ticket_version_report(odd.tickets)):
+        assert _plan(report).split("== Initial Plan ==")[-1].count("FileScan parquet") == 1
+    # Both models take their features in one call.
+    assert _plan(scoring.score(odd.tickets, odd.models)).count("ensemble_margins(") == 1
