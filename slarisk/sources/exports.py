@@ -92,10 +92,10 @@ def _parses(value: Column, pattern: str) -> Column:
     return value.isNull() | value.rlike(pattern)
 
 
-def values_parse(values: dict[str, Column]) -> Column:
+def values_parse(values: dict[str, Column], needs_id: bool = True) -> Column:
     """True when a record's needed fields (text, missing already null) all parse."""
     flag_ok = values["is_delayed"].isNull() | values["is_delayed"].isin(list(FLAG_VALUES))
-    parse_ok = values["ticket_id"].isNotNull() & flag_ok
+    parse_ok = flag_ok & values["ticket_id"].isNotNull() if needs_id else flag_ok
     for name in WHOLE_COLUMNS:
         parse_ok = parse_ok & _parses(values[name], _WHOLE_PATTERN) & (
             values[name].isNull() | values[name].try_cast(WHOLE_COLUMNS[name]).isNotNull()

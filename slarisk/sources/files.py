@@ -20,16 +20,18 @@ from slarisk.sources.exports import EXPORT_COLUMNS, NEEDED_COLUMNS, missing_as_n
 _CORRUPT = "_corrupt_record"
 
 
-def read_ticket_csv(spark: SparkSession, path: str, bad_records: str = "drop") -> DataFrame:
+def read_ticket_csv(spark: SparkSession, path: str, bad_records: str = "fail") -> DataFrame:
     """Typed tickets from CSV files with a header; fails if a needed column is missing.
 
     All files under ``path`` must share the first file's header (Spark binds a CSV schema
     by position, so a file with another column order fails loudly instead of binding
-    wrongly).  Records with another field count or a field that does not parse are
-    dropped (``bad_records="drop"``) or fail the job (``"fail"``).
+    wrongly).  Each record is one ticket; files without a ``ticket_id`` column give null ids.
+    A record with another field count or a field that does not parse fails the job, or with
+    ``bad_records="drop"`` is left out.
     """
     header = spark.read.option("header", True).csv(path).columns
-    missing = [c for c in NEEDED_COLUMNS if c not in header]
+    has_id = "ticket_id" in header
+    missing = [c for c in NEEDED_COLUMNS if c not in header and c != "ticket_id"]
     if missing:
         raise ValueError(f"CSV at {path} lacks needed columns: {', '.join(missing)}")
     schema = T.StructType([T.StructField(h, T.StringType()) for h in header] + [T.StructField(_CORRUPT, T.StringType())])
@@ -43,8 +45,9 @@ def read_ticket_csv(spark: SparkSession, path: str, bad_records: str = "drop") -
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .csv(path)
     )
-    values = {name: missing_as_null(F.col(f"`{name}`")) for name in NEEDED_COLUMNS}
-    ok = values_parse(values) & F.col(_CORRUPT).isNull()
+    no_value = F.lit(None).cast("string")
+    values = {name: missing_as_null(F.col(f"`{name}`")) if name in header else no_value for name in NEEDED_COLUMNS}
+    ok = values_parse(values, needs_id=has_id) & F.col(_CORRUPT).isNull()
     typed = typed_columns(values)
     out = raw.select(ok.alias("_ok"), *[typed[EXPORT_COLUMNS[n]].alias(EXPORT_COLUMNS[n]) for n in NEEDED_COLUMNS])
     if bad_records == "fail":

@@ -38,7 +38,9 @@ def test_csv_binds_by_name_and_drops_bad_records(spark, tmp_path):
         w.writerow(header)
         for r in records:
             w.writerow([r.get(h, "") for h in header])
-    got = read_ticket_csv(spark, str(path))
+    got = read_ticket_csv(spark, str(path), bad_records="drop")
+    with pytest.raises(Exception, match="malformed ticket record"):
+        read_ticket_csv(spark, str(path)).collect()
     # The same records as export lines: one CSV record per line row, header first.
     with open(path, newline="") as fh:
         parsed_rows = list(csv.reader(fh))
@@ -55,6 +57,18 @@ def test_csv_binds_by_name_and_drops_bad_records(spark, tmp_path):
     assert got.where(F.col("ticket_id") == 2).first()["management"] is None
 
 
+def test_csv_without_ticket_ids(spark, tmp_path):
+    header = [h for h in NEEDED if h != "ticket_id"]
+    path = tmp_path / "closed.csv"
+    with open(path, "w", newline="") as fh:
+        w = csv.DictWriter(fh, header, extrasaction="ignore")
+        w.writeheader()
+        w.writerows([_good(1), _good(2), _good(2)])
+    got = read_ticket_csv(spark, str(path)).collect()
+    assert sorted(r["delay_hours"] for r in got) == [-1.75, -1.5, -1.5]
+    assert {r["ticket_id"] for r in got} == {None}
+
+
 def test_csv_missing_column_fails(spark, tmp_path):
     path = tmp_path / "short.csv"
     with open(path, "w", newline="") as fh:

@@ -62,3 +62,14 @@ def test_mean_delay_skips_nulls_instead_of_flooring_them(spark):
     assert got[2] == 6
     wrong = df.agg(F.avg(F.greatest(F.col("delay_hours"), F.lit(0.0)))).first()[0]
     assert wrong == pytest.approx(90.0 / 7)
+
+
+def test_risk_report_shows_percentages_and_whole_numbers(spark):
+    from slarisk.plans.buildings import format_risk_report
+
+    row = (7, 1, 11, "Urgency", "el", None, 12.0, -0.25, 0.98765, 2.5, 3.5)
+    columns = "building_id long, rank int, ticket_id long, urgency string, macro_category string, management string, "
+    columns += "sla_hours double, delay_hours double, pred_proba double, pred_delay_hours double, rps double"
+    shown = format_risk_report(spark.createDataFrame([row, (7, 2, 12) + (None,) * 8], columns)).collect()
+    assert tuple(shown[0]) == (7, 1, 11, "Urgency", "el", None, 12.0, -0.25, "98.8%", 2.0, 4.0)
+    assert tuple(shown[1]) == (7, 2, 12) + (None,) * 8

@@ -59,3 +59,12 @@ def test_contributions_add_up_to_the_margin(spark):
     worst = sums.join(margins, "ticket_id").agg(F.max(F.abs(F.col("total") - F.col("margin")))).first()[0]
     assert sums.count() == d.current.count()
     assert worst < 1e-9
+
+
+def test_every_labelled_ticket_is_tested_in_one_fold(spark):
+    folder = data_dir("sf0.001")
+    folds = jobs.cross_validate_breach_model(spark, folder).collect()
+    labelled = TicketData(spark, folder).current.where(F.col("is_delayed").isNotNull()).count()
+    assert sorted(r["fold"] for r in folds) == [0, 1, 2]
+    assert sum(r["test_rows"] for r in folds) == labelled
+    assert all(0.5 < r["auc"] <= 1 for r in folds)
