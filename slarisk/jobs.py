@@ -3,8 +3,8 @@
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds the tables as
 ``<name>.parquet``.  Jobs that write tables put them under the shared folder named by
 ``spark.checkpoint.dir`` (see :mod:`slarisk.sinks`), in an area per data folder that the
-jobs own, and replace their own earlier output there so that reruns never duplicate it;
-they never write to or remove anything outside that area.  Jobs that feed several
+jobs own.  Each run writes a new folder there, and :func:`slarisk.sinks.read_table` reads the last complete one,
+so reruns never duplicate rows; jobs never write to or remove anything outside that area.  Jobs that feed several
 reports from the same history write the history (or the scored history) once and
 read the written copy back, which both saves recomputation and cuts the lineage.
 """
@@ -22,7 +22,7 @@ from slarisk.operators import scoring
 from slarisk.operators.features import FeatureSpec, building_dictionary as _building_dictionary
 from slarisk.operators.features import delay_shift as _delay_shift
 from slarisk.operators.features import fit_feature_spec as _fit_feature_spec
-from slarisk.plans import buildings, encoding, evaluation, portfolio, quality, requests
+from slarisk.plans import buildings, encoding, evaluation, export_history, portfolio, quality, requests
 from slarisk.plans.context import TicketData
 from slarisk.sinks import output_path, write_table
 from slarisk.sources import exports
@@ -136,7 +136,7 @@ def score_ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "ticket_id", "building_id", "urgency_level", "pred_proba", "pred_delay_log", "pred_delay_hours",
         "urgency_mult", "rps",
     )
-    return write_table(out, area(spark, data_dir, "scored_tickets"), replace=True)
+    return write_table(out, area(spark, data_dir, "scored_tickets"))
 
 
 def breach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +203,7 @@ def triage_top_fifth_by_rps(spark: SparkSession, data_dir: str) -> DataFrame:
     once and both passes read the written copy instead of scoring twice.
     """
     scores = _data(spark, data_dir).scored.select("ticket_id", "rps", "delay_hours")
-    return evaluation.triage_top_fifth_by_rps(write_table(scores, area(spark, data_dir, "triage_scores"), replace=True))
+    return evaluation.triage_top_fifth_by_rps(write_table(scores, area(spark, data_dir, "triage_scores")))
 
 
 def rps_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +218,7 @@ def probability_calibration_by_band(spark: SparkSession, data_dir: str) -> DataF
 
 def rps_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score quantiles across the portfolio (two passes over written scores, one scoring)."""
-    scores = write_table(_data(spark, data_dir).scored.select("ticket_id", "rps"), area(spark, data_dir, "quantile_scores"), replace=True)
+    scores = write_table(_data(spark, data_dir).scored.select("ticket_id", "rps"), area(spark, data_dir, "quantile_scores"))
     return evaluation.rps_quantiles(scores)
 
 
@@ -303,13 +303,13 @@ def similar_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile delay per category (two passes over a written snapshot)."""
     snapshot = _data(spark, data_dir).current.select("macro_category", "delay_hours")
-    return portfolio.delay_quantiles_by_category(write_table(snapshot, area(spark, data_dir, "delay_snapshot"), replace=True))
+    return portfolio.delay_quantiles_by_category(write_table(snapshot, area(spark, data_dir, "delay_snapshot")))
 
 
 def resolution_time_by_contractor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile resolution time per contractor (two passes over a written snapshot)."""
     snapshot = _data(spark, data_dir).current.select("management", "opened_at", "closed_at")
-    return portfolio.resolution_time_by_contractor(write_table(snapshot, area(spark, data_dir, "resolution_snapshot"), replace=True))
+    return portfolio.resolution_time_by_contractor(write_table(snapshot, area(spark, data_dir, "resolution_snapshot")))
 
 
 def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,7 +339,7 @@ BUILDING_COLUMNS = (
 def portfolio_analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the portfolio report tables from one snapshot of the history; return the totals."""
     snapshot = _data(spark, data_dir).current.select(*PORTFOLIO_COLUMNS)
-    current = write_table(snapshot, area(spark, data_dir, "portfolio", "current_tickets"), replace=True)
+    current = write_table(snapshot, area(spark, data_dir, "portfolio", "current_tickets"))
     reports = {
         "delay_by_urgency": portfolio.delay_by_urgency(current),
         "delay_by_category": portfolio.delay_by_category(current, 100),
@@ -347,8 +347,8 @@ def portfolio_analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame
         "top_buildings": portfolio.top_buildings(current, 15),
     }
     for name, df in reports.items():
-        write_table(df, area(spark, data_dir, "portfolio", name), replace=True)
-    return write_table(portfolio.portfolio_summary(current), area(spark, data_dir, "portfolio", "portfolio_summary"), replace=True)
+        write_table(df, area(spark, data_dir, "portfolio", name))
+    return write_table(portfolio.portfolio_summary(current), area(spark, data_dir, "portfolio", "portfolio_summary"))
 
 
 # -- building diagnostics -------------------------------------------------------------
@@ -412,7 +412,7 @@ def building_deep_dive(spark: SparkSession, data_dir: str, building_id: int | No
     """
     d = _data(spark, data_dir)
     folder = area(spark, data_dir, "buildings" if building_id is None else f"building_{building_id}")
-    scored = write_table(d.scored.select(*BUILDING_COLUMNS), f"{folder}/scored_history", replace=True)
+    scored = write_table(d.scored.select(*BUILDING_COLUMNS), f"{folder}/scored_history")
     reports = {
         "buildings_by_volume": buildings.buildings_by_volume(scored, building_id),
         "building_top_categories": buildings.building_top_categories(scored, 8, building_id),
@@ -420,8 +420,8 @@ def building_deep_dive(spark: SparkSession, data_dir: str, building_id: int | No
         "top_risk_report": buildings.format_risk_report(buildings.top_risk_tickets(scored, 10, building_id)),
     }
     for name, df in reports.items():
-        write_table(df, f"{folder}/{name}", replace=True)
-    return write_table(buildings.building_vs_portfolio(scored, building_id), f"{folder}/building_vs_portfolio", replace=True)
+        write_table(df, f"{folder}/{name}")
+    return write_table(buildings.building_vs_portfolio(scored, building_id), f"{folder}/building_vs_portfolio")
 
 
 def building_deep_dive_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,7 +462,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, band and recommend every request, and write the scored requests."""
     d, models = _request_models(spark, data_dir)
     out = requests.score_requests(d.requests, models).drop("macro_category")
-    return write_table(out, area(spark, data_dir, "scored_requests"), replace=True)
+    return write_table(out, area(spark, data_dir, "scored_requests"))
 
 
 def recommend_action(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,21 +485,72 @@ def risk_predictor_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk predictor for the whole request table, written as one result table."""
     d, models = _request_models(spark, data_dir)
     out = requests.risk_predictor_batch(d.requests, d.current, models)
-    return write_table(out, area(spark, data_dir, "risk_predictor"), replace=True)
+    return write_table(out, area(spark, data_dir, "risk_predictor"))
+
+
+def best_contractor_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contractor with the lowest breach probability for every request."""
+    d, models = _request_models(spark, data_dir)
+    return requests.best_contractor(d.requests, models)
+
+
+def sla_renegotiation_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest longer SLA that takes each high-risk request out of the high band."""
+    d, models = _request_models(spark, data_dir)
+    return requests.sla_renegotiation(d.requests, models)
+
+
+def request_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten latest similar tickets at each request's own building."""
+    d = _data(spark, data_dir)
+    return requests.request_precedents(d.requests, d.current)
+
+
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of requests has moved from the ticket history, value by value."""
+    d = _data(spark, data_dir)
+    return requests.request_drift(d.requests, d.current)
 
 
 # -- exports and quality ----------------------------------------------------------------
 
 
-def ingest_ticket_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the CSV exports once; write accepted and quarantined records; return the accepted."""
-    parsed = exports.parse_export_lines(_data(spark, data_dir).export_lines)
+def _ingest(lines: DataFrame, path: str) -> DataFrame:
+    """Parse export lines once, write accepted and quarantined records to ``path``, return the accepted."""
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    path = area(spark, data_dir, "exports")
-    written = write_table(parsed.withColumn("outcome", outcome), path, partition_by=["outcome"], replace=True)
+    written = write_table(exports.parse_export_lines(lines).withColumn("outcome", outcome), path, partition_by=["outcome"])
     return exports.accepted_records(written.where(F.col("outcome") == "accepted"))
 
 
+def ingest_ticket_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the CSV exports once; write accepted and quarantined records; return the accepted."""
+    return _ingest(_data(spark, data_dir).export_lines, area(spark, data_dir, "exports"))
+
+
+def _history_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(_data(spark, data_dir).history_export_lines, area(spark, data_dir, "history_exports"))
+
+
+def score_ticket_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the CSV exports and score their records with the current models and the history's saved spec."""
+    d = TicketData(spark, data_dir, spec=saved_spec(spark, data_dir))
+    scored = scoring.score(ingest_ticket_exports(spark, data_dir), d.models)
+    out = scored.select("export_id", "line_no", "ticket_id", "delay_hours", "is_delayed", "pred_proba", "pred_delay_hours", "rps")
+    return write_table(out, area(spark, data_dir, "scored_exports"))
+
+
+def export_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted export record of a known ticket, with the fields in which export and history disagree."""
+    audit = export_history.reconcile(_history_exports(spark, data_dir), _data(spark, data_dir).current)
+    return write_table(audit, area(spark, data_dir, "export_audit"))
+
+
+def complete_history_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket history with open and unknown tickets taken from the CSV exports."""
+    accepted = [_history_exports(spark, data_dir), ingest_ticket_exports(spark, data_dir)]
+    return write_table(export_history.complete_history(_data(spark, data_dir).current, accepted), area(spark, data_dir, "completed_history"))
+
+
 def quarantine_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export record ingestion rejects, with its reason."""
     return exports.quarantined_records(exports.parse_export_lines(_data(spark, data_dir).export_lines))
@@ -592,46 +643,73 @@ def format_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- training and explanation -----------------------------------------------------------
 
 
-def _training_rows(spark: SparkSession, data_dir: str):
+def _training_rows(spark: SparkSession, data_dir: str) -> tuple[TicketData, DataFrame]:
+    """The history's inputs, and its feature vectors and labels, written once for all passes of the training."""
     from slarisk.plans import training
 
     d = TicketData(spark, data_dir)  # a spec of this history; it is saved with the trained model
     names = d.models.classifier.feature_names
-    return d, names, training.feature_frame(d.current, d.spec, names)
+    rows = training.feature_frame(d.current, d.spec, names)
+    rows = rows.select("ticket_id", "is_delayed", "delay_hours", *[f"f{i}" for i in range(len(names))])
+    return d, write_table(rows, area(spark, data_dir, "trained", "features"))
 
 
-def train_breach_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a breach classifier on all but the holdout fifth; save it; score the holdout."""
+def _train_classifier(spark: SparkSession, data_dir: str, d: TicketData, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Train and save a breach classifier; return its document and the scored holdout."""
     from slarisk.plans import training
 
-    d, names, rows = _training_rows(spark, data_dir)
+    names, name = d.models.classifier.feature_names, scoring.CLASSIFIER
     train, held = training.holdout(rows.where(F.col("is_delayed").isNotNull()))
     model = training.train_classifier(train, len(names))
-    training.save_model(spark, model, area(spark, data_dir, "trained", "breach_classifier"), names, d.spec, replace=True)
-    return training.breach_probability_of(model, held).select(
-        "ticket_id", F.col("is_delayed").cast("int").alias("is_delayed"), "pred_proba"
-    )
+    version = training.next_version(d.model_documents, name)
+    return training.save_model(model, area(spark, data_dir, "trained", name), name, version, names, d.spec), training.breach_probability_of(model, held)
 
 
-def train_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a regressor of the shifted log delay on all but the holdout fifth; save it; score the holdout."""
+def _train_regressor(spark: SparkSession, data_dir: str, d: TicketData, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Train and save a delay regressor; return its document and the scored holdout."""
     from slarisk.plans import training
 
-    d, names, rows = _training_rows(spark, data_dir)
-    target = evaluation.log_target(d.spec.shift).alias("target")
-    labelled = rows.where(F.col("delay_hours").isNotNull()).withColumn("target", target)
+    names, name = d.models.classifier.feature_names, scoring.REGRESSOR
+    labelled = rows.where(F.col("delay_hours").isNotNull()).withColumn("target", evaluation.log_target(d.spec.shift))
     train, held = training.holdout(labelled)
     model = training.train_regressor(train, len(names))
-    training.save_model(spark, model, area(spark, data_dir, "trained", "delay_regressor"), names, d.spec, replace=True)
-    return model.transform(held).select("ticket_id", "target", F.col("prediction").alias("pred_delay_log"))
+    version = training.next_version(d.model_documents, name)
+    return training.save_model(model, area(spark, data_dir, "trained", name), name, version, names, d.spec), model.transform(held)
+
+
+def train_breach_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a breach classifier on all but the holdout fifth; save it; score the holdout."""
+    _, held = _train_classifier(spark, data_dir, *_training_rows(spark, data_dir))
+    return held.select("ticket_id", F.col("is_delayed").cast("int").alias("is_delayed"), "pred_proba")
+
+
+def train_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a regressor of the shifted log delay on all but the holdout fifth; save it; score the holdout."""
+    _, held = _train_regressor(spark, data_dir, *_training_rows(spark, data_dir))
+    return held.select("ticket_id", "target", F.col("prediction").alias("pred_delay_log"))
+
+
+def retrain_and_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both models on the history, save them as new model versions, and score every current ticket with these."""
+    from slarisk.plans import training
+
+    d, rows = _training_rows(spark, data_dir)
+    classifier, _ = _train_classifier(spark, data_dir, d, rows)
+    regressor, _ = _train_regressor(spark, data_dir, d, rows)
+    models = training.trained_models(classifier, regressor)
+    out = scoring.score(d.current, models).select(
+        "ticket_id", "urgency_level", F.lit(models.classifier.version).alias("classifier_version"),
+        F.lit(models.regressor.version).alias("regressor_version"), "pred_proba", "pred_delay_log", "pred_delay_hours", "urgency_mult", "rps",
+    )
+    return write_table(out, area(spark, data_dir, "trained", "scored_tickets"))
 
 
 def cross_validate_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold ROC AUC of the breach classifier over three hash folds of tickets."""
     from slarisk.plans import training
 
-    _, names, rows = _training_rows(spark, data_dir)
-    return training.cross_validated_auc(rows.where(F.col("is_delayed").isNotNull()), len(names))
+    d, rows = _training_rows(spark, data_dir)
+    return training.cross_validated_auc(rows.where(F.col("is_delayed").isNotNull()), len(d.models.classifier.feature_names))
 
 
 def ticket_feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

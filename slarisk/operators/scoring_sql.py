@@ -278,6 +278,46 @@ SELECT request_id, pred_proba, pred_delay_hours, rps, {_RISK_BAND} AS risk_band,
        {_ACTION} AS action
 FROM scored"""
 
+# Requests under changed terms: every trial is scored as a request of its own.
+_TRIAL_ROWS = REQUEST_ROWS_SQL.replace("request_id AS id", "trial AS id").replace("FROM requests", "FROM trials")
+
+BEST_CONTRACTOR_FOR_REQUESTS_SQL = MODEL_PRELUDE_SQL + """
+, candidates AS (
+  SELECT substr(fname, 6) AS candidate FROM fnames
+  WHERE model_name = 'breach_classifier' AND starts_with(fname, 'mgmt_') AND fname <> 'mgmt_UNK'
+  UNION ALL SELECT NULL
+), trials AS (
+  SELECT r.* REPLACE (coalesce(candidate, management) AS management), candidate, management AS requested,
+         row_number() OVER () AS trial
+  FROM requests r CROSS JOIN candidates
+)""" + _TRIAL_ROWS + SCORES_SQL + """
+, tried AS (
+  SELECT *, pred_proba <= 1e-9 + min(pred_proba) FILTER (candidate IS NOT NULL) OVER (PARTITION BY request_id)
+            AND candidate IS NOT NULL AS best
+  FROM scored
+)
+SELECT request_id, coalesce(any_value(requested), 'UNK') AS requested_contractor,
+       max(pred_proba) FILTER (candidate IS NULL) AS requested_proba, min(candidate) FILTER (best) AS best_contractor,
+       arg_min(pred_proba, candidate) FILTER (best) AS best_proba,
+       arg_min(pred_delay_hours, candidate) FILTER (best) AS best_delay_hours, arg_min(rps, candidate) FILTER (best) AS best_rps
+FROM tried GROUP BY request_id"""
+
+SLA_RENEGOTIATION_FOR_REQUESTS_SQL = MODEL_PRELUDE_SQL + """
+, offers(offer) AS (
+  VALUES (NULL), ('45 min (0.75h)'), ('60 min (1h)'), ('120 min (2h)'), ('3h'), ('5h'), ('12h'), ('24h'), ('10 days (240h)')
+), trials AS (
+  SELECT r.* REPLACE (coalesce(offer, sla_label) AS sla_label), offer, sla_label AS own_label, row_number() OVER () AS trial
+  FROM requests r CROSS JOIN offers
+)""" + _TRIAL_ROWS + SCORES_SQL + """
+, own AS (SELECT * FROM scored WHERE offer IS NULL AND pred_proba >= 0.7),
+enough AS (
+  SELECT o.request_id, s.offer, s.pred_proba
+  FROM own o JOIN scored s ON s.request_id = o.request_id AND s.sla_hours > o.sla_hours AND s.offer IS NOT NULL AND s.pred_proba < 0.7
+  QUALIFY row_number() OVER (PARTITION BY o.request_id ORDER BY s.sla_hours) = 1
+)
+SELECT o.request_id, o.own_label AS sla_label, o.pred_proba, e.offer AS proposed_sla_label, e.pred_proba AS proposed_proba
+FROM own o LEFT JOIN enough e USING (request_id)"""
+
 SLA_TIER_CALIBRATION_SQL = SCORED_TICKETS_SQL + """
 SELECT sla_hours, count(*)::BIGINT AS tickets, 100.0::DOUBLE * avg(pred_proba) AS mean_predicted,
        100.0::DOUBLE * avg(is_delayed) AS breach_rate,
@@ -332,6 +372,8 @@ SCORING_EXPECTED_SQL = {
     "recommend_action": RECOMMEND_ACTION_SQL,
     "compare_to_history": COMPARE_TO_HISTORY_SQL,
     "risk_predictor_batch": RISK_PREDICTOR_BATCH_SQL,
+    "best_contractor_for_requests": BEST_CONTRACTOR_FOR_REQUESTS_SQL,
+    "sla_renegotiation_for_requests": SLA_RENEGOTIATION_FOR_REQUESTS_SQL,
     "stream_score_requests": STREAM_SCORE_REQUESTS_SQL,
     "sla_tier_calibration": SLA_TIER_CALIBRATION_SQL,
     "feature_matrix": FEATURE_MATRIX_SQL,

@@ -51,6 +51,10 @@ class TicketData:
     def export_lines(self) -> DataFrame:
         return tables.read_export_lines(self.spark, self.data_dir)
 
+    @cached_property
+    def history_export_lines(self) -> DataFrame:
+        return tables.read_history_export_lines(self.spark, self.data_dir)
+
     @cached_property
     def model_documents(self) -> DataFrame:
         return tables.read_model_documents(self.spark, self.data_dir)

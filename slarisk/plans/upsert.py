@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slarisk.sinks import committed
 from slarisk.sources.history import latest_per_key
 
 UPSERT_COLUMNS = (
@@ -32,27 +33,6 @@ UPSERT_COLUMNS = (
 COMPACT_EVERY = 8
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """The numbers ``n`` of the completely written tables ``<folder>/<prefix><n>``, ascending."""
-    root, fs = _fs(spark, folder)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def committed_deltas(spark: SparkSession, table: str) -> list[int]:
     """Sequence numbers of the committed batches of ``table``."""
     return committed(spark, f"{table}/deltas", "seq=")

@@ -40,17 +40,40 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_folder(spark), "slarisk", *parts])
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = False) -> DataFrame:
-    """Write ``df`` as Parquet and read it back lazily.
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> dict[int, bool]:
+    """The numbers ``n`` of the folders ``<folder>/<prefix><n>``, and whether each is completely written."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = new_path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+    return {int(p.getName()[len(prefix) :]): fs.exists(new_path(p, "_SUCCESS")) for p in found if p.getName().startswith(prefix)}
 
-    An existing folder at ``path`` is an error unless ``replace`` is set; the jobs set it
-    only for their own output folders, so that a rerun replaces its earlier output.
+
+def committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers ``n`` of the completely written tables ``<folder>/<prefix><n>``, ascending."""
+    return sorted(n for n, complete in _numbered(spark, folder, prefix).items() if complete)
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the newest run of the table at ``path`` and read it back lazily.
+
+    Each run has a folder of its own, ``<path>/run=<n>``.  :func:`read_table` takes the last one that
+    was written to its end, so a run replaces the one before only once it is complete, and
+    results of earlier runs stay readable.
     """
-    writer = df.write.mode("overwrite" if replace else "errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    target = f"{path}/run={max(_numbered(spark, path, 'run='), default=0) + 1}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(target)
+    return spark.read.parquet(target)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table that the last complete run of :func:`write_table` left at ``path``."""
+    runs = committed(spark, path, "run=")
+    if not runs:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.parquet(f"{path}/run={runs[-1]}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

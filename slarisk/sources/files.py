@@ -25,7 +25,8 @@ def read_ticket_csv(spark: SparkSession, path: str, bad_records: str = "fail") -
 
     All files under ``path`` must share the first file's header (Spark binds a CSV schema
     by position, so a file with another column order fails loudly instead of binding
-    wrongly).  Each record is one ticket; files without a ``ticket_id`` column give null ids.
+    wrongly).  Each record is one ticket; files without a
+    ``ticket_id`` column get ids that are unique within the result.
     A record with another field count or a field that does not parse fails the job, or with
     ``bad_records="drop"`` is left out.
     """
@@ -54,7 +55,8 @@ def read_ticket_csv(spark: SparkSession, path: str, bad_records: str = "fail") -
         out = out.withColumn("_ok", F.when(F.col("_ok"), F.lit(True)).otherwise(F.raise_error(F.lit("malformed ticket record"))))
     elif bad_records != "drop":
         raise ValueError(f"bad_records must be 'drop' or 'fail', not {bad_records!r}")
-    return out.where(F.col("_ok")).drop("_ok")
+    out = out.where(F.col("_ok")).drop("_ok")
+    return out if has_id else out.withColumn("ticket_id", F.monotonically_increasing_id())
 
 
 def read_model_file(spark: SparkSession, path: str, model_name: str, version: int = 1) -> DataFrame:

@@ -12,6 +12,7 @@ TICKETS = "tickets"
 BUILDINGS = "buildings"
 REQUESTS = "requests"
 EXPORT_LINES = "export_lines"
+HISTORY_EXPORT_LINES = "history_export_lines"
 MODEL_DOCUMENTS = "model_documents"
 
 
@@ -45,6 +46,11 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EXPORT_LINES)
 
 
+def read_history_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV exports of tickets that are in the history, in the form of ``export_lines``."""
+    return read_table(spark, data_dir, HISTORY_EXPORT_LINES)
+
+
 def read_model_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved tree-ensemble models as JSON documents, one row per version."""
     return read_table(spark, data_dir, MODEL_DOCUMENTS)

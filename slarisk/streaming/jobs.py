@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from slarisk.plans import upsert
 from slarisk.plans.portfolio import utc_date
-from slarisk.sinks import write_table
+from slarisk.sinks import committed
 from slarisk.sources.tables import table_path
 from slarisk.streaming.sources import feed_version, read_table_stream
 
@@ -71,9 +71,10 @@ def _report(spark: SparkSession, data_dir: str, area: str, name: str, state: int
     """Write ``rows``, made from state number ``state`` of the table, unless an earlier run did."""
     folder = f"{area}/{feed_version(spark, data_dir, 'tickets')}/{name}"
     path = f"{folder}/upto={state}"
-    if state in upsert.committed(spark, folder, "upto="):
+    if state in committed(spark, folder, "upto="):
         return spark.read.parquet(path)
-    return write_table(rows, path, replace=True)
+    rows.write.mode("overwrite").parquet(path)  # at most a run that broke off has written there
+    return spark.read.parquet(path)
 
 
 def stream_current_tickets(spark: SparkSession, data_dir: str, area: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -66,7 +66,8 @@ def test_csv_without_ticket_ids(spark, tmp_path):
         w.writerows([_good(1), _good(2), _good(2)])
     got = read_ticket_csv(spark, str(path)).collect()
     assert sorted(r["delay_hours"] for r in got) == [-1.75, -1.5, -1.5]
-    assert {r["ticket_id"] for r in got} == {None}
+    ids = {r["ticket_id"] for r in got}
+    assert len(ids) == 3 and None not in ids
 
 
 def test_csv_missing_column_fails(spark, tmp_path):

@@ -11,6 +11,7 @@ from slarisk import jobs
 from slarisk.operators import scoring
 from slarisk.plans import buildings, portfolio, quality, requests
 from slarisk.plans.context import TicketData
+from slarisk.sinks import read_table
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +95,7 @@ def test_portfolio_refresh_reruns_overwrite(spark, tmp_path):
     first = jobs.portfolio_analytics_refresh(spark, folder).collect()
     again = jobs.portfolio_analytics_refresh(spark, folder).collect()
     assert first == again
-    written = spark.read.parquet(jobs.area(spark, folder, "portfolio", "delay_by_urgency"))
+    written = read_table(spark, jobs.area(spark, folder, "portfolio", "delay_by_urgency"))
     assert written.count() == portfolio.delay_by_urgency(TicketData(spark, folder).current).count()
 
 
@@ -136,3 +137,10 @@ def test_reports_read_the_history_once(spark, odd):
         assert _plan(report).split("== Initial Plan ==")[-1].count("FileScan parquet") == 1
     # Both models take their features in one call.
     assert _plan(scoring.score(odd.tickets, odd.models)).count("ensemble_margins(") == 1
+
+
+def test_rows_of_hot_groups_are_not_shuffled_by_group(spark, odd):
+    from slarisk.operators.quantiles import rank_matched_quantiles
+
+    joined = _plan(rank_matched_quantiles(odd.tickets, "delay_hours", [0.5], ["macro_category"]))
+    assert "BroadcastHashJoin" in joined and "SortMergeJoin" not in joined

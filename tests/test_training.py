@@ -68,3 +68,28 @@ def test_every_labelled_ticket_is_tested_in_one_fold(spark):
     assert sorted(r["fold"] for r in folds) == [0, 1, 2]
     assert sum(r["test_rows"] for r in folds) == labelled
     assert all(0.5 < r["auc"] <= 1 for r in folds)
+
+
+def test_the_scorer_agrees_with_the_trained_pipelines(spark, tmp_path):
+    from slarisk.operators import scoring
+    from slarisk.plans import training
+
+    d = TicketData(spark, data_dir("sf0.001"))
+    names = d.models.classifier.feature_names
+    rows = training.feature_frame(d.current, d.spec, names).where("is_delayed is not null and delay_hours is not null")
+    rows = rows.withColumn("target", evaluation.log_target(d.spec.shift)).cache()
+    classifier = training.train_classifier(rows, len(names), max_iter=5)
+    regressor = training.train_regressor(rows, len(names), max_iter=5)
+    version = training.next_version(d.model_documents, scoring.CLASSIFIER)
+    saved = [
+        training.save_model(m, str(tmp_path / n), n, version, names, d.spec)
+        for n, m in ((scoring.CLASSIFIER, classifier), (scoring.REGRESSOR, regressor))
+    ]
+    models = training.trained_models(*saved)
+    assert models.spec == d.spec and models.classifier.version == version == d.models.classifier.version + 1
+    all_rows = training.feature_frame(d.current, d.spec, names)
+    trained = training.breach_probability_of(classifier, all_rows).select("ticket_id", F.col("pred_proba").alias("p"))
+    trained = trained.join(regressor.transform(all_rows).select("ticket_id", "prediction"), "ticket_id")
+    both = scoring.score(d.current, models).join(trained, "ticket_id")
+    worst = both.agg(F.count("*"), F.max(F.abs(F.col("p") - F.col("pred_proba"))), F.max(F.abs(F.col("prediction") - F.col("pred_delay_log")))).first()
+    assert worst[0] == d.current.count() and worst[1] < 1e-9 and worst[2] < 1e-9
