@@ -182,9 +182,7 @@ def quarantined_records(parsed: DataFrame) -> DataFrame:
 def export_file_validation(export_lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per export file: header width, missing and extra columns, record counts and status."""
     needed = F.array(*[F.lit(n) for n in NEEDED_COLUMNS])
-    headers = export_lines.groupBy(F.col("export_id").cast("bigint").alias("export_id")).agg(
-        F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("line")
-    )
+    headers = export_lines.where(F.col("line_no") == 0).groupBy(F.col("export_id").cast("bigint").alias("export_id")).agg(F.max("line").alias("line"))
     counts = parsed.groupBy("export_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
@@ -194,7 +192,7 @@ def export_file_validation(export_lines: DataFrame, parsed: DataFrame) -> DataFr
     missing = F.array_sort(F.filter(needed, lambda n: ~F.array_contains(header, n)))
     return (
         headers.withColumn("header", csv_fields("line"))
-        .join(counts, "export_id", "left")
+        .join(counts, "export_id", "full")  # a file may lack its header, or hold nothing else
         .select(
             "export_id",
             F.size(header).cast("int").alias("header_columns"),
