@@ -6,7 +6,6 @@ The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` data folders (and t
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -16,11 +15,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TEST_DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(TEST_DATA_DIR, name)
+from data_folders import data_dir
 
 
 @pytest.fixture(scope="session")

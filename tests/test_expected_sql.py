@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir
+from data_folders import data_dir
 from slarisk import jobs
 from slarisk.expected_sql import all_expected_sql, expected_sql
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from slarisk import jobs
 from slarisk.plans.context import TicketData
 from slarisk.plans.export_history import VALUE_COLUMNS, complete_history, reconcile

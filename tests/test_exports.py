@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from slarisk.sources import exports
 
 NEEDED = list(exports.NEEDED_COLUMNS)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_dir
+from data_folders import data_dir
 from slarisk.sources import exports
 from slarisk.sources.files import read_model_file, read_ticket_csv
 from slarisk.sources.models import load_tree_models

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_dir
+from data_folders import data_dir
 from slarisk import jobs
 from slarisk.operators import scoring
 from slarisk.plans import buildings, portfolio, quality, requests

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from slarisk import jobs
 from slarisk.plans.context import TicketData
 from slarisk.plans.portfolio import resolution_hours

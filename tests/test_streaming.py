@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_dir
+from data_folders import data_dir
 from slarisk.plans import portfolio
 from slarisk.plans.upsert import UPSERT_COLUMNS
 from slarisk.sources.history import current_tickets

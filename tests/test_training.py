@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from slarisk import jobs
 from slarisk.operators.ranking import mann_whitney_auc, r_squared
 from slarisk.operators.scoring import feature_vector, with_building_code

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_dir
+from data_folders import data_dir
 from slarisk.plans import upsert
 from slarisk.sources.history import current_tickets
 
