@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from slarisk.llm.storage import saved
 
-MIN_WORDS = 10
-
 
 def _shortest_runs(lines: DataFrame, column: str, levels: int, min_words: int, backward: bool) -> tuple[DataFrame, Column]:
     """For each line of ``column`` (hash, words) the shortest run from there with ``min_words`` words.
@@ -59,13 +57,13 @@ def _shortest_runs(lines: DataFrame, column: str, levels: int, min_words: int, b
     return lines, F.transform(f"{side}_run", close)
 
 
-def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, min_words: int = 1, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with the later copies of repeated line runs deleted from its texts.
 
     A line goes if it lies in a run of lines of one text, ``min_words`` words or more in all, that
-    also starts earlier: in a text with a smaller id, or earlier in the same text.  Lines end with
-    a newline; blank lines are skipped in comparisons and stay.  Words are counted by the blanks
-    between them.
+    also starts earlier: in a text with a smaller id, or earlier in the same text.  By default that
+    is every repeated line, as the most frequent boilerplate is short.  Lines end with a newline;
+    blank lines are skipped in comparisons and stay.  Words are counted by the blanks between them.
 
     All columns stay as they are but for the text; ``n_lines_deleted`` is added, or replaced.  Null
     texts stay null, empty ones empty.  Rows without an id stay whole.  Rows with equal ids are one

@@ -70,6 +70,12 @@ def test_repeated_lines_match_brute_force(spark, min_words):
     assert found.columns == docs.columns
 
 
+def test_short_repeated_lines_go_by_default(spark):
+    docs = documents(spark, ["Read more\nfirst text", "second text\nRead more\n", "Read more"])
+    found = {r.doc_id: (r.text, r.n_lines_deleted) for r in delete_repeated_lines(docs).collect()}
+    assert found == {0: ("Read more\nfirst text", 0), 1: ("second text\n", 1), 2: ("", 1)}
+
+
 @pytest.mark.parametrize("size, threshold", [(3, 0.85), (5, 0.8)])
 def test_near_duplicates_match_brute_force(spark, size, threshold):
     sets = {}
