@@ -3,13 +3,13 @@
 Every text has a score w.x, linear in features of its text alone.  The model learns from
 preference pairs, a text labelled good against one labelled bad: the log odds that the good
 one wins are the difference of their scores, so the loss is the logistic loss on feature
-differences.  A quantile of the scores then parts texts to keep from texts to drop.
+differences.  A quantile of the scores of all labelled texts then parts texts to keep from
+texts to drop.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,9 @@ FIT_ROWS = 20_000
 FIT_PAIRS = 60_000
 KEEP_SCORE = 0.7
 
+#: Parts that a range of scores is counted in, to find the one at a given place.
+PARTS = 10_000
+
 #: Kinds of bytes whose shares are features.
 BYTE_KINDS = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -60,33 +63,24 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.array(rows, np.float32).reshape(len(texts), 2 * len(BYTE_KINDS) + 6)
 
 
-@dataclass
-class RankingModel:
-    """Scores of texts, and the score from which on a text is kept."""
-
-    weights: np.ndarray
-    threshold: float
-    scale: float
-
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        """Between 0 and 1; KEEP_SCORE or more exactly where the ranking score reaches the threshold."""
-        above = features @ self.weights - self.threshold
-        with np.errstate(over="ignore"):
-            score = 1 / (1 + np.exp(-above / self.scale) * (1 / KEEP_SCORE - 1))
-        return np.where(above >= 0, np.maximum(score, KEEP_SCORE), np.minimum(score, np.nextafter(KEEP_SCORE, 0)))
+def unit_scores(ranking: np.ndarray, threshold: float, scale: float) -> np.ndarray:
+    """Between 0 and 1; KEEP_SCORE or more exactly where the ranking score reaches the threshold."""
+    above = ranking - threshold
+    with np.errstate(over="ignore"):
+        score = 1 / (1 + np.exp(-above / scale) * (1 / KEEP_SCORE - 1))
+    return np.where(above >= 0, np.maximum(score, KEEP_SCORE), np.minimum(score, np.nextafter(KEEP_SCORE, 0)))
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = FIT_PAIRS, seed: int = 7) -> RankingModel:
-    """Learn from ``pairs`` random pairs of a good and a bad text.
+def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = FIT_PAIRS, seed: int = 7) -> np.ndarray:
+    """Weights learnt from ``pairs`` random pairs of a good and a bad text.
 
-    The threshold is the quantile of all scores at the share of bad texts.  Without texts of
-    both kinds there is nothing to prefer: every text then scores KEEP_SCORE.
+    Without texts of both kinds there is nothing to prefer: all weights are then 0.
     """
     features = features.astype(np.float64)
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
     weights = np.zeros(features.shape[1])
     if not len(better) or not len(worse):
-        return RankingModel(weights, 0.0, 1.0)
+        return weights
     random = np.random.default_rng(seed)
     gaps = features[random.choice(better, pairs)] - features[random.choice(worse, pairs)]
     for _ in range(25):  # Newton steps on the logistic loss with a small ridge
@@ -97,9 +91,25 @@ def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = FIT_PAIRS,
         weights += step / max(1.0, np.abs(step).max() / 10)
         if np.abs(step).max() < 1e-6:
             break
-    scores = features @ weights
-    threshold = float(np.quantile(scores, len(worse) / len(scores)))
-    return RankingModel(weights, threshold, max(float(scores.std()) / 2, 1e-9))
+    return weights
+
+
+def value_at(values: DataFrame, column: str, place: int) -> float:
+    """The value at ``place``, from 0, among all values in ascending order.
+
+    Counts the values by equal parts of their range, then goes on within the part that holds the place.
+    """
+    low, high = values.agg(F.min(column), F.max(column)).first()
+    while low < high:
+        part = F.floor((F.col(column) - low) / (high - low) * PARTS)
+        counts = values.groupBy(part.alias("part")).agg(F.count("*").alias("n"), F.min(column).alias("low"), F.max(column).alias("high"))
+        for row in sorted(counts.collect()):
+            if place < row.n:
+                break
+            place -= row.n
+        low, high = row.low, row.high
+        values = values.where(F.col(column).between(low, high))
+    return low
 
 
 def score_quality(
@@ -109,8 +119,9 @@ def score_quality(
 
     ``labels`` has the id and ``quality`` (1 good, 0 bad); rows for which the condition
     ``learn_from`` doesn't hold, or with a null, teach nothing.  The model is fitted on a sample of
-    about ``fit_rows`` of the others, drawn by a hash of the id.  Every text is scored, null and
-    empty ones too; repeated rows each give a row; a null id stays null.
+    about ``fit_rows`` of the others, drawn by a hash of the id.  The score from which on a text is
+    kept comes from all of the others: as many of them reach it as are labelled good.  Every text is
+    scored, null and empty ones too; repeated rows each give a row; a null id stays null.
     """
     from slarisk.llm.storage import saved
 
@@ -129,12 +140,24 @@ def score_quality(
     sample = usable.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
     known = described.join(sample, "id").select("features", "good").orderBy(F.xxhash64("features"), "good").toPandas()
     width = 2 * len(BYTE_KINDS) + 6
-    model = fit_ranking(np.array(known["features"].tolist(), np.float32).reshape(-1, width), known["good"].to_numpy(bool))
+    weights = fit_ranking(np.array(known["features"].tolist(), np.float32).reshape(-1, width), known["good"].to_numpy(bool))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranking = batch.column(1).flatten().to_numpy().reshape(-1, width) @ weights
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ranking)], names=["id", "ranking"])
+
+    ranked = saved(described.mapInArrow(rank, f"id {id_type}, ranking double"), "quality-ranking")
+    threshold, scale = 0.0, 1.0
+    if weights.any():
+        labelled = saved(ranked.join(usable, "id").select("ranking", "good"), "labelled-ranking")
+        n_bad, spread = labelled.agg(F.count_if(~F.col("good")), F.stddev_pop("ranking")).first()
+        threshold, scale = value_at(labelled, "ranking", n_bad), max(spread / 2, 1e-9)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = model.scores(batch.column(1).flatten().to_numpy().reshape(-1, width))
+            score = unit_scores(batch.column(1).to_numpy(), threshold, scale)
             keep = pa.array((score >= KEEP_SCORE).astype(np.int32))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score), keep], names=["id", "score", "predicted"])
 
-    return described.mapInArrow(rate, f"id {id_type}, score double, predicted int").withColumnRenamed("id", id_column)
+    return ranked.mapInArrow(rate, f"id {id_type}, score double, predicted int").withColumnRenamed("id", id_column)

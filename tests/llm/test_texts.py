@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from slarisk.llm import jobs
 from slarisk.llm.decontamination import find_passages
 from slarisk.llm.language_model import CLASSES, score_texts, train
-from slarisk.llm.quality import KEEP_SCORE, score_quality
+from slarisk.llm.quality import KEEP_SCORE, score_quality, value_at
 from slarisk.llm.storage import new_folder
 from slarisk.llm.warc import archive_pages, index_archives, read_records, write_archives
 
@@ -60,6 +60,19 @@ def test_quality_of_held_out_labels(spark, data_folder):
     assert ((found.score >= KEEP_SCORE) == (found.predicted == 1)).all()
 
 
+def test_as_many_labelled_texts_are_kept_as_are_good(spark):
+    rows = texts(seed=4, count=600)[:600]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id long, quality int")
+    found = score_quality(documents(spark, rows), labels, F.lit(True), fit_rows=60).collect()
+    assert sum(r.predicted for r in found) == 200
+
+
+@pytest.mark.parametrize("place", [0, 1, 299, 300, 301, 998, 999])
+def test_value_at_a_place_is_exact(spark, place):
+    values = [0.5] * 300 + [1e9, -1e9] + np.random.default_rng(2).normal(size=698).tolist()
+    assert value_at(spark.createDataFrame([(v,) for v in values], "v double"), "v", place) == sorted(values)[place]
+
+
 def test_quality_without_labels_keeps_everything(spark):
     labels = spark.createDataFrame([(1, 1), (None, 0), (2, None)], "doc_id long, quality int")
     found = score_quality(documents(spark), labels, F.lit(True)).collect()
