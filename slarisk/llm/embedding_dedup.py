@@ -7,7 +7,8 @@ precision.  A pair that shares more than two pivots meets in several lists and c
 first of them.
 
 The number of pivots grows with the root of the number of vectors, which keeps the lists
-equally long.  A list that is long all the same, since it holds a large group of copies, is
+equally long.  Among more pivots two close vectors share fewer of their nearest ones, so the
+number of these grows too: it is found by trial on pairs right at the threshold.  A list that is long all the same, since it holds a large group of copies, is
 compared in tiles by many tasks.
 """
 
@@ -26,7 +27,9 @@ from slarisk.llm.storage import saved
 
 #: Vectors that pivots are drawn from at most.
 SAMPLE = 20_000
-NEAREST = 6
+#: Share of the pairs right at the threshold that must meet, and the pairs tried for it.
+RECALL = 0.99
+TRIALS = 4000
 TILE = 1024
 
 
@@ -52,10 +55,33 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _indexer(shared):
+def nearest_needed(pivots: np.ndarray, sample: np.ndarray, threshold: float) -> int:
+    """How many nearest pivots two vectors must have for RECALL of the pairs at ``threshold`` to share two.
+
+    The pairs are made up: a vector of the sample, and the same turned towards another one until
+    their cosine is the threshold.
+    """
+    if not len(sample):
+        return 2
+    random = np.random.default_rng(12)
+    needed = []
+    for _ in range(0, TRIALS, 250):
+        one, other = sample[random.integers(len(sample), size=(2, 250))]
+        aside = other + random.normal(size=one.shape) * 0.01  # also leads away from a copy
+        aside -= (aside * one).sum(axis=1, keepdims=True) * one
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+        turned = threshold * one + math.sqrt(max(0.0, 1 - threshold**2)) * aside
+        near, far = one @ pivots.T, turned @ pivots.T
+        itself = near > 1 - 1e-9  # few vectors are pivots, but many of the sample
+        near[itself] = far[itself] = -2
+        ranks = [np.argsort(np.argsort(-x, axis=1), axis=1) for x in (near, far)]
+        needed.append(np.partition(np.maximum(*ranks), 1, axis=1)[:, 1] + 1)
+    return int(np.quantile(np.concatenate(needed), RECALL, method="higher"))
+
+
+def _indexer(shared, nearest: int):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivots = shared.value
-        nearest = min(NEAREST, len(pivots))
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
@@ -142,9 +168,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_column
 
     sample = classes.orderBy(F.xxhash64("k1", "id")).limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
     known = _matrix(sample) if len(sample) else np.zeros((0, width))
-    pivots = vectors.sparkSession.sparkContext.broadcast(choose_pivots(known, max(32, math.ceil(math.sqrt(total)))))
+    chosen = choose_pivots(known, max(32, math.ceil(math.sqrt(total))))
+    nearest = nearest_needed(chosen, known, threshold)
+    pivots = vectors.sparkSession.sparkContext.broadcast(chosen)
     schema = "id long, copies long, vector array<double>, pivots array<int>"
-    indexed = saved(classes.select("id", "copies", "vector").mapInArrow(_indexer(pivots), schema), "pivot-index")
+    indexed = saved(classes.select("id", "copies", "vector").mapInArrow(_indexer(pivots, nearest), schema), "pivot-index")
 
     two = F.flatten(F.transform("pivots", lambda p: F.transform(F.filter("pivots", lambda q: q > p), lambda q: F.struct(p.alias("p"), q.alias("q")))))
     lists = indexed.select("id", F.explode(two).alias("l")).select("id", "l.p", "l.q")

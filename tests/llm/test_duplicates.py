@@ -9,7 +9,7 @@ import pytest
 from odd_rows import documents, texts
 from pyspark.sql import functions as F
 
-from slarisk.llm.embedding_dedup import near_duplicate_vectors
+from slarisk.llm.embedding_dedup import choose_pivots, near_duplicate_vectors
 from slarisk.llm.graph import components
 from slarisk.llm.line_dedup import delete_repeated_lines
 from slarisk.llm.minhash_dedup import near_duplicates
@@ -122,6 +122,17 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     assert none.count() == 0
 
 
+def test_close_vectors_meet_among_the_pivots_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr("slarisk.llm.embedding_dedup.choose_pivots", lambda sample, count: choose_pivots(sample[:0], 5000))
+    one, aside = np.random.default_rng(8).normal(size=(2, 1000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    other = 0.901 * one + np.sqrt(1 - 0.901**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = list(enumerate(np.concatenate([one, other]).tolist()))
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.9)
+    assert found.where("not kept").count() >= 0.97 * 1000
+
+
 def test_long_lists_are_compared_in_tiles(spark, monkeypatch):
     monkeypatch.setattr("slarisk.llm.embedding_dedup.TILE", 8)
     pick = random.Random(6)
