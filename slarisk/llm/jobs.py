@@ -30,7 +30,7 @@ def tokenizer_json(tokenizer_dir: str | None = None) -> str:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words and unigram tokens of every document, for budgets of training tokens."""
+    """Words and unigram tokens of every document; pieces are scored by their rank, so no trained tokenizer gives these counts."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
