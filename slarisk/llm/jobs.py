@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slarisk.llm import bpe, decontamination, embedding_dedup, language_model, line_dedup, minhash_dedup, quality, repeated_passages, warc
+from slarisk.llm import bpe, decontamination, embedding_dedup, language_model, lexical_search, line_dedup, minhash_dedup
+from slarisk.llm import nearest_neighbours, periodic_runs, quality, repeated_passages, warc
 from slarisk.llm import token_counts as counting
 
 
@@ -92,3 +93,33 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = decontamination.find_passages(docs, items, window_words=10, shingle_words=3, containment=1.0)
     digest = F.sha2(F.array_join("items", ","), 256)
     return rows.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by weighted words."""
+    return lexical_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")).select("item_id", "rank", "doc_id", "score")
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth embedding."""
+    rows = table(spark, data_dir, "embeddings")
+    graph = nearest_neighbours.build_graph(rows)
+    found = nearest_neighbours.search(graph, rows.where("vec_id % 20 = 0"), 20)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in every text: their number, the longest one, and digests of all and of the text without them."""
+    rows = periodic_runs.collapse_runs(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return rows.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"),
+        F.expr("-(1000 * best.length div best.period)").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
