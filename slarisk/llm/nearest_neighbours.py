@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,15 @@ from slarisk.llm.storage import saved
 
 #: Neighbours that a vector keeps, and how many new and old ones of it are compared in a round.
 DEGREE = 24
-COMPARED = 8
+COMPARED = 5
 #: Size of the random blocks, and how many of them a vector is in.
 BLOCK, BLOCKS_EACH = 16_384, 4
 #: Rounds end when fewer neighbours than this share are new.
 SETTLED = 0.02
 #: Vectors that a search may start from, and how many of these it takes.
 ENTRIES, STARTS = 1024, 4
+#: Bytes of queries that walk together: each task holds these.
+QUERY_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -231,13 +234,28 @@ def _starter(entries: pa.Table, width: int):
 
 
 def _product_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """query, its code, (node, code) of others -> query, node and the negative inner product"""
-    for batch in (b.slice(i, 64) for b in batches for i in range(0, b.num_rows, 64)):
-        sizes = batch.column(2).value_lengths().to_numpy()
-        others = batch.column(2).flatten()
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        gap = -np.einsum("ij,ij->i", _unpack(batch.column(1))[0][row], _unpack(others.field(1))[0])
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), others.field(0), pa.array(gap)], names=["query", "node", "gap"])
+    """query, node, code of either -> query, node and the negative inner product"""
+    for batch in batches:
+        gap = -np.einsum("ij,ij->i", _unpack(batch.column(2))[0], _unpack(batch.column(3))[0])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(gap)], names=["query", "node", "gap"])
+
+
+def _walk(graph: NeighbourGraph, starts: DataFrame, breadth: int) -> DataFrame:
+    """The best ``breadth`` nodes found for each query; the caller bounds the number of queries."""
+    own = F.broadcast(starts.select("query", F.col("code").alias("own")))
+    candidates = starts.select("query", F.explode("nodes").alias("node")).distinct()
+    pool = None
+    while pool is None or not pool.where("open").isEmpty():
+        if pool is not None:
+            ahead = pool.where("open").join(graph.links, "node").select("query", F.explode("near").alias("node"), F.lit(False).alias("known"))
+            either = ahead.union(pool.select("query", "node", F.lit(True)))
+            candidates = either.groupBy("query", "node").agg(F.max("known").alias("known")).where("not known").select("query", "node")
+        pairs = candidates.join(graph.codes, "node").join(own, "query").select("query", "node", "own", "code")
+        found = pairs.mapInArrow(_product_gaps, "query long, node long, gap float").withColumn("open", F.lit(True))
+        if pool is not None:
+            found = found.union(pool.withColumn("open", F.lit(False)))
+        pool = saved(_first(found, ["query"], [F.col("gap"), F.col("node")], breadth).drop("rank"), "walks")
+    return pool
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, breadth: int | None = None, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -259,19 +277,9 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, breadth: int
     entries = graph.codes.orderBy(F.xxhash64("node"), "node").limit(ENTRIES).toArrow()
     starts = saved(walks.select("query", "node", "scaled").mapInArrow(_starter(entries, graph.width), "query long, code binary, nodes array<long>"), "walk-starts")
 
-    pool = None
-    candidates = starts.select("query", F.explode("nodes").alias("node")).distinct()
-    while pool is None or not pool.where("open").isEmpty():
-        if pool is not None:
-            ahead = pool.where("open").join(graph.links, "node").select("query", F.explode("near").alias("node"), F.lit(False).alias("known"))
-            either = ahead.union(pool.select("query", "node", F.lit(True))).repartition("query")
-            candidates = either.groupBy("query", "node").agg(F.max("known").alias("known")).where("not known").select("query", "node")
-        met = candidates.join(graph.codes, "node").groupBy("query").agg(F.collect_list(F.struct("node", "code")).alias("others"))
-        met = met.join(starts.select("query", F.col("code").alias("own")), "query").select("query", "own", "others")
-        found = met.mapInArrow(_product_gaps, "query long, node long, gap float").withColumn("open", F.lit(True))
-        if pool is not None:
-            found = found.union(pool.withColumn("open", F.lit(False)))
-        pool = saved(_first(found, ["query"], [F.col("gap"), F.col("node")], breadth).drop("rank"), "walks")
+    blocks = math.ceil(starts.count() * (2 * graph.width + 8) / QUERY_BYTES)
+    pools = [_walk(graph, starts.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == i), breadth) for i in range(max(1, blocks))]
+    pool = reduce(DataFrame.union, pools)
 
     def product(total: Column, pair: Column) -> Column:
         return total + F.coalesce(pair["a"] * pair["b"], F.lit(0.0))
