@@ -13,21 +13,24 @@ from __future__ import annotations
 
 import hashlib
 import re
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slarisk.operators import scoring
 from slarisk.operators.features import FeatureSpec, building_dictionary as _building_dictionary
 from slarisk.operators.features import delay_shift as _delay_shift
-from slarisk.operators.features import fit_feature_spec as _fit_feature_spec
 from slarisk.plans import buildings, encoding, evaluation, export_history, portfolio, quality, requests
 from slarisk.plans.context import TicketData
+from slarisk.plans.history_spec import history_spec
 from slarisk.sinks import output_path, write_table
-from slarisk.sources import exports
+from slarisk.sources import exports, tables
 from slarisk.sources.models import load_tree_models as _load_tree_models
 
+#: Versions of a model that are loaded and compared in one pass over the tickets.
+VERSIONS_TOGETHER = 8
+
 
 def area(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Output path for a data folder's job outputs under the shared folder."""
@@ -37,20 +40,12 @@ def area(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def saved_spec(spark: SparkSession, data_dir: str, refit: bool = False) -> FeatureSpec:
-    """The data folder's saved feature spec; fitted on the whole history and saved if absent."""
-    path = area(spark, data_dir, "feature_spec")
-    if not refit:
-        try:
-            return FeatureSpec.load(spark, path)
-        except (AnalysisException, ValueError):
-            pass
-    spec = _fit_feature_spec(TicketData(spark, data_dir).current)
-    spec.save(spark, path, replace=True)
-    return spec
+    """The spec of the data folder's history as it is now, saved; fitted only if the history has changed."""
+    return history_spec(spark, tables.table_path(data_dir, tables.TICKETS), area(spark, data_dir, "history_spec"), refit)
 
 
 def _data(spark: SparkSession, data_dir: str) -> TicketData:
-    return TicketData(spark, data_dir, spec_path=area(spark, data_dir, "feature_spec"))
+    return TicketData(spark, data_dir, spec_path=area(spark, data_dir, "history_spec"))
 
 
 # -- current history and encoding ------------------------------------------------
@@ -129,7 +124,7 @@ def model_split_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every current ticket with the saved spec (fitted and saved first if absent),
+    """Score every current ticket with the spec of the history as it is now,
     write the scored table and return it."""
     d = TicketData(spark, data_dir, spec=saved_spec(spark, data_dir))
     out = d.scored.select(
@@ -176,13 +171,21 @@ def rps_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def breach_probability_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current ticket scored by every saved classifier version."""
+    """Every current ticket scored by every saved classifier version.
+
+    A few versions are loaded and their scores written at a time, so any number can be compared.
+    """
     d = _data(spark, data_dir)
-    versions = d.model_documents.where(F.col("model_name") == scoring.CLASSIFIER).select(
+    saved = d.model_documents.where(F.col("model_name") == scoring.CLASSIFIER).select(
         "model_name", F.col("version").cast("int").alias("version")
-    ).distinct()
-    ensembles = scoring.load_ensembles(d.model_documents, versions)
-    return evaluation.breach_probability_by_model_version(d.current, d.spec, list(ensembles.values()))
+    ).distinct().orderBy("version").collect()
+    parts = []
+    for start in range(0, len(saved), VERSIONS_TOGETHER):
+        versions = spark.createDataFrame(saved[start : start + VERSIONS_TOGETHER], "model_name string, version int")
+        ensembles = list(scoring.load_ensembles(d.model_documents, versions).values())
+        scores = evaluation.breach_probability_by_model_version(d.current, d.spec, ensembles)
+        parts.append(write_table(scores, area(spark, data_dir, "version_scores")))
+    return reduce(DataFrame.union, parts)
 
 
 def evaluate_breach_auc(spark: SparkSession, data_dir: str) -> DataFrame:

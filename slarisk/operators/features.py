@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from slarisk.functions import lookups
 from slarisk.functions.cyclical import CYCLIC_COLUMNS, cyclical_columns
+from slarisk.operators.ranking import running_totals
 from slarisk.sources.models import BUILDING_CODE, CATEGORY_PREFIX, CONTRACTOR_PREFIX
 
 # Distinct contractors, categories and buildings that the driver holds together at most.
@@ -152,16 +153,12 @@ def delay_shift(current: DataFrame) -> DataFrame:
 def building_dictionary(current: DataFrame) -> DataFrame:
     """Each distinct non-null building id with its code, the number of smaller ids.
 
-    The ids are first reduced to the distinct set (a partial aggregation), so the
-    ranking window only sees one row per building.
+    The ids are reduced to the distinct set, and their codes are running totals over ranges of
+    ids, so neither a task nor the driver holds them all.
     """
-    from pyspark.sql import Window
-
-    ids = current.select(F.col("building_id").cast("bigint").alias("building_id")).where(
-        F.col("building_id").isNotNull()
-    ).distinct()
-    w = Window.orderBy("building_id")
-    return ids.select("building_id", (F.row_number().over(w) - 1).cast("int").alias("building_code"))
+    ids = current.select(F.col("building_id").cast("bigint").alias("building_id")).where(F.col("building_id").isNotNull())
+    numbered = running_totals(ids.distinct().withColumn("one", F.lit(1)), "building_id", ["one"])
+    return numbered.select("building_id", (F.col("cum_one") - 1).cast("int").alias("building_code"))
 
 
 def indicator_array(value: Column, vocabulary: list[str] | tuple[str, ...]) -> Column:

@@ -215,15 +215,13 @@ def sigmoid(margin: Column) -> Column:
 def collect_parsed_ensembles(parsed: DataFrame) -> dict[tuple[str, int], TreeEnsemble]:
     """Bring parsed model documents (header columns plus ``trees``) to the driver, after a size check.
 
-    The node count is computed next to the trees in the same pass; documents over
-    ``MAX_NODES`` nodes in total are refused.
+    A document with more than ``MAX_NODES`` nodes fails the job where it is parsed, before its trees are
+    sent anywhere.
     """
-    nodes_per_doc = F.aggregate(F.col("trees"), F.lit(0), lambda acc, t: acc + F.size(t["left_children"]))
-    rows = parsed.select(
-        "model_name", "version", "objective", "base_margin", "feature_names", "trees", nodes_per_doc.alias("_nodes")
-    ).collect()
-    if sum(r["_nodes"] for r in rows) > MAX_NODES:
-        raise ValueError(f"tree ensembles exceed {MAX_NODES} nodes; refusing to ship them to every task")
+    nodes = F.aggregate(F.col("trees"), F.lit(0), lambda acc, t: acc + F.size(t["left_children"]))
+    refused = F.raise_error(F.format_string(f"%s has more than {MAX_NODES} nodes; refusing to ship it to every task", "model_name"))
+    trees = F.when(nodes > MAX_NODES, refused).otherwise(F.col("trees"))
+    rows = parsed.select("model_name", "version", "objective", "base_margin", "feature_names", trees.alias("trees")).collect()
     out = {}
     for r in rows:
         out[(r["model_name"], int(r["version"]))] = TreeEnsemble.from_document(r.asDict(), r["trees"] or [])

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from slarisk.operators import scoring
 from slarisk.operators.features import FeatureSpec, fit_feature_spec
+from slarisk.plans.history_spec import history_spec
 from slarisk.sources import tables
 from slarisk.sources.history import current_tickets
 
@@ -66,19 +66,13 @@ class TicketData:
 
     @cached_property
     def spec(self) -> FeatureSpec:
-        """The encoding state: given, else the saved one at ``spec_path``, else fitted on the
-        whole current history (and saved at ``spec_path``, a folder the caller owns)."""
+        """The encoding state: given, else the one kept in ``spec_path`` (a folder the caller owns) for
+        the history as it is now, else fitted on the whole current history."""
         if self._spec is not None:
             return self._spec
         if self._spec_path is not None:
-            try:
-                return FeatureSpec.load(self.spark, self._spec_path)
-            except (AnalysisException, ValueError):
-                pass
-        spec = fit_feature_spec(self.current)
-        if self._spec_path is not None:
-            spec.save(self.spark, self._spec_path, replace=True)
-        return spec
+            return history_spec(self.spark, tables.table_path(self.data_dir, tables.TICKETS), self._spec_path)
+        return fit_feature_spec(self.current)
 
     @cached_property
     def models(self) -> scoring.RiskModels:
