@@ -11,44 +11,38 @@ documents table.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from slarisk.sources.exports import EXPORT_COLUMNS, NEEDED_COLUMNS, missing_as_null, typed_columns, values_parse
 
-_CORRUPT = "_corrupt_record"
+from slarisk.sources.csv_records import read_csv_records
+from slarisk.sources.exports import EXPORT_COLUMNS, NEEDED_COLUMNS, csv_fields, missing_as_null, typed_columns, values_parse
 
 
 def read_ticket_csv(spark: SparkSession, path: str, bad_records: str = "fail") -> DataFrame:
     """Typed tickets from CSV files with a header; fails if a needed column is missing.
 
-    All files under ``path`` must share the first file's header (Spark binds a CSV schema
-    by position, so a file with another column order fails loudly instead of binding
-    wrongly).  Each record is one ticket; files without a
+    All files under ``path`` must have the needed columns where the first file has them; another
+    header fails the job.  Each record is one ticket; files without a
     ``ticket_id`` column get ids that are unique within the result.
     A record with another field count or a field that does not parse fails the job, or with
-    ``bad_records="drop"`` is left out.
+    ``bad_records="drop"`` is left out.  Many tasks share a large file.
     """
     header = spark.read.option("header", True).csv(path).columns
     has_id = "ticket_id" in header
     missing = [c for c in NEEDED_COLUMNS if c not in header and c != "ticket_id"]
     if missing:
         raise ValueError(f"CSV at {path} lacks needed columns: {', '.join(missing)}")
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in header] + [T.StructField(_CORRUPT, T.StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .csv(path)
-    )
+    place = {name: header.index(name) for name in NEEDED_COLUMNS if name in header}
+    records = read_csv_records(spark, path).select("header", csv_fields("record").alias("fields"))
+    same = reduce(and_, [F.get("fields", F.lit(i)).eqNullSafe(name) for name, i in place.items()])
+    other = F.raise_error(F.lit("a file has its columns at other places than the first one"))
+    raw = records.where(F.when(F.col("header"), F.when(same, False).otherwise(other)).otherwise(True))
     no_value = F.lit(None).cast("string")
-    values = {name: missing_as_null(F.col(f"`{name}`")) if name in header else no_value for name in NEEDED_COLUMNS}
-    ok = values_parse(values, needs_id=has_id) & F.col(_CORRUPT).isNull()
+    values = {name: missing_as_null(F.get("fields", F.lit(place[name]))) if name in header else no_value for name in NEEDED_COLUMNS}
+    ok = values_parse(values, needs_id=has_id) & (F.size("fields") == len(header))
     typed = typed_columns(values)
     out = raw.select(ok.alias("_ok"), *[typed[EXPORT_COLUMNS[n]].alias(EXPORT_COLUMNS[n]) for n in NEEDED_COLUMNS])
     if bad_records == "fail":
