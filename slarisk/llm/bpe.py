@@ -5,12 +5,14 @@ leaves of many texts are encoded together.  Where two encoded halves meet, a win
 tokens around the join is encoded anew and grows until it holds, on either side, a token
 that the half has too.  From such a token on, the half's own tokens are right: whether two
 neighbouring tokens may follow each other depends on those two alone.  Words may be cut
-anywhere, so texts without any white space are no special case.
+too, so texts without any white space are no special case; but letters stay together with the
+marks on them, which tokenizers put in order and join first.
 """
 
 from __future__ import annotations
 
 import hashlib
+import unicodedata
 from collections.abc import Iterator
 from itertools import chain
 
@@ -45,7 +47,7 @@ class TreeEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The tokens of each text."""
-        cuts = [self._cuts(0, len(t)) for t in texts]
+        cuts = [self._cuts(t, 0, len(t)) for t in texts]
         leaves = [t[a:b] for t, c in zip(texts, cuts) for a, b in zip(c, c[1:])]
         if self.drops_blanks:
             words = [_words(leaf) for leaf in leaves]
@@ -61,11 +63,18 @@ class TreeEncoder:
             return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False).encode()
         return b" ".join(map(self.pieces.__getitem__, ids.tolist()))
 
-    def _cuts(self, start: int, end: int) -> list[int]:
+    def _middle(self, text: str, start: int, end: int) -> int | None:
+        """Where to cut text[start:end]; None for a leaf."""
         if end - start <= self.leaf_chars:
+            return None
+        half = (start + end) // 2
+        return next((i for i in chain(range(half, start, -1), range(half + 1, end)) if _parts_marks(text, i)), None)
+
+    def _cuts(self, text: str, start: int, end: int) -> list[int]:
+        middle = self._middle(text, start, end)
+        if middle is None:
             return [start, end]
-        middle = (start + end) // 2
-        return self._cuts(start, middle)[:-1] + self._cuts(middle, end)
+        return self._cuts(text, start, middle)[:-1] + self._cuts(text, middle, end)
 
     def _learn(self, words: set[str]) -> None:
         new = words.difference(self.words)
@@ -107,9 +116,9 @@ class TreeEncoder:
 
     def _tree(self, text: str, start: int, end: int, leaves: Iterator[np.ndarray]) -> np.ndarray:
         """The tokens of text[start:end]; their places count from ``start``."""
-        if end - start <= self.leaf_chars:
+        middle = self._middle(text, start, end)
+        if middle is None:
             return next(leaves)
-        middle = (start + end) // 2
         left, right = self._tree(text, start, middle, leaves), self._tree(text, middle, end, leaves)
         right["start"] += middle - start
         right["end"] += middle - start
@@ -127,6 +136,9 @@ class TreeEncoder:
             if not (whole_left or begin <= cut - self.longest_added) or not (whole_right or stop >= cut + self.longest_added):
                 size *= 2  # an added token may lie across the cut, and its parts may look like any others
                 continue
+            if not (_parts_marks(text, begin) and _parts_marks(text, stop)):
+                size *= 2
+                continue
             window = _tokens(self.tokenizer.encode(text[begin:stop], add_special_tokens=False), begin)
             places = {token: i for i, token in enumerate(window.tolist())}
             # The last token on the left and the window's own last one end at a cut, not at a word's end.
@@ -140,6 +152,14 @@ class TreeEncoder:
             size *= 2
 
 
+def _parts_marks(text: str, place: int) -> bool:
+    """Whether no letter before ``place`` can be joined or change places with one after it."""
+    if place <= 0 or place >= len(text) or text[place] < "\u0300":
+        return True
+    kind = unicodedata.category(text[place])
+    return kind[0] != "M" and kind != "Cn" and not "\u1160" <= text[place] <= "\u11ff"  # vowels and ends of Korean syllables
+
+
 def _words(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 

@@ -63,6 +63,16 @@ def test_tree_encoding_equals_the_tokenizer(leaf_chars):
         assert tree.decode(got["id"]).decode() == tokenizer.decode(want.ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("leaf_chars", [8, 4096])
+def test_long_texts_with_combining_marks(leaf_chars):
+    tokenizer, pick = Tokenizer.from_str(tokenizer_json()), random.Random(5)
+    alphabets = ["e\u0301\u0323", "eq\u0301\u0323\u0315 a", "\u1100\u1161\u11a8a", "\u0995\u09c7\u09be", "\u0323\u0301"]
+    rows = ["".join(pick.choices(letters, k=n)) for letters in alphabets for n in (30, 5000, 9000)]
+    tree = TreeEncoder(Tokenizer.from_str(tokenizer_json()), leaf_chars)
+    for text, got in zip(rows, tree.encode(rows)):
+        assert got["id"].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text[:40])
+
+
 def test_byte_level_tokenizer_round_trip(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         rows = {r.doc_id: r for r in encode_documents(documents(spark), file.read()).collect()}
