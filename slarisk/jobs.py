@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from slarisk.operators import scoring
 from slarisk.operators.features import FeatureSpec, building_dictionary as _building_dictionary
 from slarisk.operators.features import delay_shift as _delay_shift
-from slarisk.plans import buildings, encoding, evaluation, export_history, portfolio, quality, requests
+from slarisk.plans import breach_gap, buildings, encoding, evaluation, export_history, followup, portfolio, quality, requests
 from slarisk.plans.context import TicketData
 from slarisk.plans.history_spec import history_spec
 from slarisk.sinks import output_path, write_table
@@ -721,3 +721,25 @@ def ticket_feature_contributions(spark: SparkSession, data_dir: str) -> DataFram
 
     d = _data(spark, data_dir)
     return training.feature_contributions(d.current, d.spec, d.models.classifier)
+
+
+# -- follow-up --------------------------------------------------------------------------
+
+
+def breach_gap_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building and contractor, how much of its breach rate comes from its mix of tickets."""
+    return breach_gap.breach_gap_breakdown(_data(spark, data_dir).current)
+
+
+def escalation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets still open when their checkpoint or escalation fell due, written by day."""
+    d = _data(spark, data_dir)
+    report = followup.escalation_report(d.scored, d.tickets.agg(F.max("updated_at")))
+    written = write_table(report.repartition("report_date"), area(spark, data_dir, "escalations"), ["report_date"])
+    return written.select(report.columns)
+
+
+def monthly_building_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every building against the portfolio after each monthly load of tickets."""
+    d = _data(spark, data_dir)
+    return followup.monthly_building_reports(spark, d.tickets, d.model_documents, area(spark, data_dir, "monthly_reports"))
