@@ -11,7 +11,9 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from urllib.parse import quote, unquote, urlsplit
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -34,11 +36,10 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """A record up to its closing blank lines."""
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Payload-Digest: sha1:{digest(payload)}", f"Payload-Length: {len(payload)}"]
-    if page_id is not None:
-        head.append(f"WARC-Record-ID: <urn:page:{page_id}>")
+def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, written: str) -> bytes:
+    """A record up to its closing blank lines; ``written`` is its date."""
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Date: {written}", f"WARC-Payload-Digest: sha1:{digest(payload)}", f"Payload-Length: {len(payload)}"]
+    head.append(f"WARC-Record-ID: <urn:uuid:{uuid4()}>" if page_id is None else f"WARC-Record-ID: <urn:page:{page_id}>")
     if url is not None:
         head.append(f"WARC-Target-URI: {quote(url, safe=''.join(map(chr, range(33, 127))).replace('%', ''))}")
     block = HTTP_HEAD + payload
@@ -62,11 +63,13 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = RECORD
     revisits = told.join(saved(groups.drop("least"), "page-groups"), ["sha", "n"]).where("page_id < refers_to")
     revisits = saved(revisits.select("page_id", "refers_to").distinct(), "revisits")
 
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(2)):
                 rows = batch.slice(part.first_row, len(part)).to_pydict()
-                texts = (_record(i, u, h.encode(), r).decode() for i, u, h, r in zip(rows["page_id"], rows["url"], rows["html"], rows["refers_to"]))
+                texts = (_record(i, u, h.encode(), r, now).decode() for i, u, h, r in zip(rows["page_id"], rows["url"], rows["html"], rows["refers_to"]))
                 yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["record"])
 
     records = pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to").mapInArrow(write, "record string")
@@ -99,7 +102,7 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
                             continue
                         head = dict(line.split(": ", 1) for line in held[offset - start : end].decode().split("\r\n")[1:])
                         length = end + 4 - (offset - start) + int(head["Content-Length"])
-                        number = lambda name: int(head[name][10:-1]) if name in head else None
+                        number = lambda name: int(head[name][10:-1]) if head.get(name, "").startswith("<urn:page:") else None
                         url = unquote(head["WARC-Target-URI"]) if "WARC-Target-URI" in head else None
                         rows.append((path, offset, length, number("WARC-Record-ID"), url, head["WARC-Payload-Digest"][5:], int(head["Payload-Length"]), head["WARC-Type"], number("WARC-Refers-To")))
                         offset += length + 4

@@ -122,3 +122,11 @@ def test_chosen_records_are_read_alone(spark):
     assert index.count() == 300
     chosen = read_records(index.where("page_id % 50 = 7"))
     assert {r.page_id: bytes(r.payload).decode() for r in chosen.collect()} == {i: f"page {i}" * 50 for i in range(7, 300, 50)}
+
+
+def test_every_record_has_a_date_and_an_id(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a/", "x"), (2, None, "x"), (None, None, None)], "page_id long, url string, html string")
+    write_archives(pages, str(tmp_path / "archives"))
+    heads = [part.split("\r\n") for file in (tmp_path / "archives").glob("part-*") for part in file.read_text(newline="").split("WARC/1.1\r\n")[1:]]
+    assert len(heads) == 3 and all(sum(line.startswith(name) for line in head) == 1 for head in heads for name in ("WARC-Date: 2", "WARC-Record-ID: <urn:"))
+    assert {r.page_id for r in index_archives(spark, str(tmp_path / "archives")).collect()} == {1, 2, None}
