@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def monthly_building_reports(spark: SparkSession, tickets: DataFrame, model_docu
     A run on the same tickets gives the same reports again.
     """
     months = [r[0] for r in tickets.where("updated_at is not null").select(F.trunc(utc_date("updated_at"), "month").alias("m")).distinct().orderBy("m").collect()]
-    history, reports = None, None
+    history, models, reports = None, None, None
     for month in months:
         after = (month.replace(day=28) + datetime.timedelta(days=4)).replace(day=1)
         start, end = (F.timestamp_micros(F.lit((d - _EPOCH).days * _DAY)) for d in (month, after))
@@ -51,7 +52,8 @@ def monthly_building_reports(spark: SparkSession, tickets: DataFrame, model_docu
         history = write_table(arrived, f"{folder}/{month:%Y-%m}/current_tickets")
         spec = fit_feature_spec(history)
         write_table(spec.to_frame(spark), f"{folder}/{month:%Y-%m}/spec")
-        scored = scoring.score(history, scoring.load_risk_models(model_documents, spec))
+        models = replace(models, spec=spec) if models else scoring.load_risk_models(model_documents, spec)
+        scored = scoring.score(history, models)
         report = building_vs_portfolio(scored).select(F.lit(month).alias("load_month"), "*")
         written = write_table(report, f"{folder}/{month:%Y-%m}/report")
         reports = written if reports is None else reports.union(written)
