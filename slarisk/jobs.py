@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 from slarisk.operators import scoring
 from slarisk.operators.features import FeatureSpec, building_dictionary as _building_dictionary
 from slarisk.operators.features import delay_shift as _delay_shift
-from slarisk.plans import breach_gap, buildings, encoding, evaluation, export_history, followup, portfolio, quality, requests
+from slarisk.plans import breach_gap, buildings, cleaning, encoding, evaluation, export_history, followup, opening_features, portfolio, quality
+from slarisk.plans import requests
 from slarisk.plans.context import TicketData
 from slarisk.plans.history_spec import history_spec
 from slarisk.sinks import output_path, write_table
-from slarisk.sources import exports, tables
+from slarisk.sources import exports, files, tables
 from slarisk.sources.models import load_tree_models as _load_tree_models
 
 #: Versions of a model that are loaded and compared in one pass over the tickets.
@@ -56,6 +58,19 @@ def current_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _data(spark, data_dir).current
 
 
+def clean_ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current tickets in their one valid spelling, as a table and as CSV files; return the table."""
+    cleaned = write_table(cleaning.clean_tickets(_data(spark, data_dir).current), area(spark, data_dir, "clean_tickets"))
+    files.write_ticket_csv(cleaned, area(spark, data_dir, "clean_tickets_csv", uuid.uuid4().hex))
+    return cleaned
+
+
+def history_features_at_opening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workload and past breach rate of every current ticket's contractor and building when it opened."""
+    history = _data(spark, data_dir).current.select("ticket_id", "management", "building_id", "opened_at", "closed_at", "is_delayed")
+    return opening_features.features_at_opening(write_table(history, area(spark, data_dir, "opening_history")))
+
+
 def fit_feature_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the encoding state on the whole current history, save it, and return it as one row."""
     spec = saved_spec(spark, data_dir, refit=True)

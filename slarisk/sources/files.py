@@ -53,6 +53,16 @@ def read_ticket_csv(spark: SparkSession, path: str, bad_records: str = "fail") -
     return out if has_id else out.withColumn("ticket_id", F.monotonically_increasing_id())
 
 
+def write_ticket_csv(tickets: DataFrame, path: str) -> None:
+    """Write tickets as CSV files that :func:`read_ticket_csv` reads.
+
+    CSV has no null: text that is one of the tokens for missing values is read back as missing.
+    """
+    names = {column: header for header, column in EXPORT_COLUMNS.items()}
+    rows = tickets.select(*names).withColumnsRenamed(names)
+    rows.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
 def read_model_file(spark: SparkSession, path: str, model_name: str, version: int = 1) -> DataFrame:
     """A saved tree-ensemble JSON file as one ``model_documents`` row."""
     text = spark.read.text(path, wholetext=True)
