@@ -10,7 +10,8 @@ shingle sets.
 
 Texts that meet under a key aren't all paired with each other: each is paired with the one
 there that meets most others anywhere, which in a group of changed copies is the original.
-Groups that this leaves apart, though they share a key, are then compared text by text.
+Groups that this leaves apart, though they share a key, are then compared text by text, in tiles
+of bounded size that many tasks share.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ ROWS = 8
 MISS = 1e-5
 SAMPLES = 512
 SKETCH_LONGS = 12
+#: About how many texts under one key a task compares with as many others.
+TILE = 1024
 
 
 def band_count(threshold: float) -> int:
@@ -132,6 +135,24 @@ def _may_link(threshold: float, x: str, y: str) -> Column:
     return bits <= odd_bits_limit(threshold, x["n"], y["n"])
 
 
+def _across(apart: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) that may link, of texts that share a band but belong to different parts.
+
+    The texts of a band are dealt into blocks.  Each two blocks, and each block with itself, are a
+    tile with a join key of its own.
+    """
+    blocks = apart.groupBy("band").agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"))
+    dealt = apart.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    own = F.col("block").alias("own")
+    first = dealt.select("band", own, "id", "part", "odd", F.explode(F.sequence("block", F.col("blocks") - 1)).alias("other"))
+    second = dealt.select("band", F.explode(F.sequence(F.lit(0), "block")).alias("own"), "id", "part", "odd", F.col("block").alias("other"))
+    part_p, part_q = F.col("p.part"), F.col("q.part")
+    once = (part_p < part_q) | ((part_p > part_q) & (F.col("p.own") < F.col("p.other")))
+    same_tile = reduce(lambda a, b: a & b, [F.col(f"p.{c}") == F.col(f"q.{c}") for c in ("band", "own", "other")])
+    met = first.alias("p").join(second.alias("q"), same_tile & once & _may_link(threshold, "p.odd", "q.odd"))
+    return met.select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -172,9 +193,7 @@ def near_duplicates(
     apart = met.join(groups.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("component", "id").alias("part"))
     split = apart.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("band")
     apart = saved(apart.join(saved(split, "split-bands"), "band").join(odd, "id").select("band", "id", "part", "odd"), "apart")
-    met_again = (F.col("p.band") == F.col("q.band")) & (F.col("p.part") < F.col("q.part")) & _may_link(threshold, "p.odd", "q.odd")
-    across = apart.alias("p").join(apart.alias("q"), met_again).select(*ordered("p.id", "q.id")).distinct()
-    across = saved(across.join(pairs, ["a", "b"], "left_anti"), "pairs")
+    across = saved(_across(apart, threshold).join(pairs, ["a", "b"], "left_anti"), "pairs")
     more = _confirmed(across, texts, shingle_words, threshold)
 
     groups = components(links.union(more).union(copies)).withColumnRenamed("node", "id")

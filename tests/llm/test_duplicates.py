@@ -9,6 +9,7 @@ import pytest
 from odd_rows import documents, texts
 from pyspark.sql import functions as F
 
+from slarisk.llm import minhash_dedup
 from slarisk.llm.embedding_dedup import choose_pivots, near_duplicate_vectors
 from slarisk.llm.graph import components
 from slarisk.llm.line_dedup import delete_repeated_lines
@@ -89,6 +90,16 @@ def test_near_duplicates_match_brute_force(spark, size, threshold):
     assert len(links) > 20
 
 
+def test_texts_under_a_crowded_key_are_compared_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr("slarisk.llm.minhash_dedup.TILE", 4)
+    none, bits = [0] * 12, [1] + [0] * 11
+    rows = [(7, i, i % 9, (500, none if i % 2 else bits)) for i in range(40)] + [(8, i, i, (500, none)) for i in range(3)]
+    apart = spark.createDataFrame(rows, "band long, id long, part long, odd struct<n long, bits array<long>>")
+    found = [tuple(r) for r in minhash_dedup._across(apart, 0.8).collect()]
+    want = {(a, b) for a in range(40) for b in range(a + 1, 40) if a % 9 != b % 9} | {(0, 1), (0, 2), (1, 2)}
+    assert len(found) == len(set(found)) and set(found) == want
+
+
 def test_near_duplicates_of_tables_without_ids_or_rows(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f")]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
