@@ -9,6 +9,8 @@ of all tickets sends only ``k`` rows per map task to its reducer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,13 +69,13 @@ def portfolio_baseline(scored: DataFrame) -> DataFrame:
     )
 
 
-def building_vs_portfolio(scored: DataFrame, building_id: int | None = None) -> DataFrame:
+def building_vs_portfolio(scored: DataFrame, building_id: int | None = None, per: Sequence[str] = ()) -> DataFrame:
     """Building summary with its differences from the whole-portfolio baseline.
 
     One pass: a grouping-sets aggregation yields every building's row and the portfolio
     row (all current tickets, null buildings and the building itself included, before
     any filter); the baseline is then attached from that single row by a window over the
-    aggregated rows, one per building.
+    aggregated rows, one per building.  With ``per``, each group of these columns is a portfolio of its own.
     """
     measures = [
         F.count(F.lit(1)).alias("tickets"),
@@ -81,11 +83,12 @@ def building_vs_portfolio(scored: DataFrame, building_id: int | None = None) ->
         mean_floored_delay().alias("mean_delay_hours"),
         F.avg("rps").alias("mean_rps"),
     ]
-    rows = scored.groupingSets([["building_id"], []], "building_id").agg(F.grouping_id().alias("_gid"), *measures)
-    everything = Window.partitionBy()
+    rows = scored.groupingSets([[*per, "building_id"], [*per]], *per, "building_id").agg(F.grouping_id().alias("_gid"), *measures)
+    everything = Window.partitionBy(*per)
     base = {m: F.max(F.when(F.col("_gid") == 1, F.col(m))).over(everything) for m in ("breach_rate", "mean_delay_hours", "mean_rps")}
     compared = rows.select(
         "_gid",
+        *per,
         "building_id",
         "tickets",
         "breach_rate",

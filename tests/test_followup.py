@@ -49,3 +49,17 @@ def test_last_month_equals_the_whole_report(spark, small_dir):
     expected = jobs.building_vs_portfolio(spark, small_dir)
     assert got.columns == expected.columns
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], "last month")
+
+
+def test_more_loads_need_no_more_passes(spark, small_dir, tmp_path):
+    d = TicketData(spark, small_dir)
+    tickets = d.tickets.withColumn("building_id", F.lit(7).cast("bigint"))  # one building, so all loads have the same codes
+    passes = []
+    for until in ("2023-03-01", "2023-08-01"):
+        spark.sparkContext.setJobGroup(until, "monthly reports")
+        rows = tickets.where(F.col("updated_at") < F.lit(until).cast("timestamp"))
+        reports = followup.monthly_building_reports(spark, rows, d.model_documents, str(tmp_path / until))
+        passes.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(until)))
+        assert reports.count() == int(until[5:7]) - 1
+    spark.sparkContext.setJobGroup("", "")
+    assert passes[1] <= passes[0] + 2
