@@ -18,6 +18,7 @@ from slarisk.operators import scoring
 from slarisk.operators.features import MAP_LITERAL_LIMIT, FeatureSpec, encode_requests
 from slarisk.operators.joins import join_aggregate
 from slarisk.plans.portfolio import cohort_stats
+from slarisk.sinks import ensure_checkpoint_dir
 from slarisk.sources.models import CONTRACTOR_PREFIX
 
 REQUEST_SCORE_COLUMNS = (
@@ -148,10 +149,12 @@ def best_contractor(requests: DataFrame, models: scoring.RiskModels) -> DataFram
 def sla_renegotiation(requests: DataFrame, models: scoring.RiskModels, high: float = 0.7) -> DataFrame:
     """Requests at high risk, each with the shortest longer SLA that brings it below ``high``.
 
-    Null where no longer SLA does, or where the request's own label is missing or unknown.
+    Null where no longer SLA does, or where the request's own label is missing or unknown.  Requests at risk
+    are stored before the trials, so that a task runs the models for one of the two steps at a time.
     """
+    ensure_checkpoint_dir(requests.sparkSession)
     at_risk = _tried(requests, models).where(F.col("pred_proba") >= high)
-    at_risk = at_risk.select(*requests.columns, F.col("sla_label").alias("own_label"), F.col("sla_hours").alias("own_hours"), F.col("pred_proba").alias("own_proba"))
+    at_risk = at_risk.select(*requests.columns, F.col("sla_label").alias("own_label"), F.col("sla_hours").alias("own_hours"), F.col("pred_proba").alias("own_proba")).checkpoint()
     offers = F.array(*[F.struct(F.lit(hours).alias("hours"), F.lit(label).alias("label")) for label, hours in lookups.SLA_LABEL_HOURS.items()])
     trials = at_risk.withColumn("offer", F.explode_outer(F.filter(offers, lambda o: o["hours"] > F.col("own_hours"))))
     scored = _tried(trials.withColumn("sla_label", F.col("offer.label")), models)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -70,6 +71,20 @@ def test_backends_match_a_plain_walk(spark, seed):
         assert r["e"] == pytest.approx(expected, abs=1e-12)
 
 
+@pytest.mark.parametrize("depth", [3, 6, 9])
+def test_leaves_match_a_plain_walk_in_bounded_memory(depth):
+    rng = np.random.default_rng(depth)
+    ensemble = random_ensemble(rng, n_trees=20, depth=depth, n_features=5)
+    x = rng.choice(np.array([0.5, 0.25, -1.0, 2.0, 0.3, np.nan, np.inf, -np.inf], np.float32), (40_000, 5))
+    tracemalloc.start()
+    got = ensemble.margins(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8_000_000
+    assert got[:300] == pytest.approx([walk(ensemble, row) for row in x[:300]], abs=1e-12)
+    assert got[-300:] == pytest.approx([walk(ensemble, row) for row in x[-300:]], abs=1e-12)
+
+
 def test_equal_to_threshold_goes_right(spark):
     header = {"model_name": "m", "version": 1, "objective": "reg:squarederror", "base_margin": 0.0,
               "feature_names": ["x"]}
