@@ -93,3 +93,13 @@ def test_the_scorer_agrees_with_the_trained_pipelines(spark, tmp_path):
     both = scoring.score(d.current, models).join(trained, "ticket_id")
     worst = both.agg(F.count("*"), F.max(F.abs(F.col("p") - F.col("pred_proba"))), F.max(F.abs(F.col("prediction") - F.col("pred_delay_log")))).first()
     assert worst[0] == d.current.count() and worst[1] < 1e-9 and worst[2] < 1e-9
+
+
+def test_training_rows_are_dealt_out_evenly(spark, tmp_path, monkeypatch):
+    from slarisk.plans import training
+
+    monkeypatch.setattr(training, "SHARE_ROWS", 1_000)
+    path = str(tmp_path / "features")  # one small file, which a single task would read
+    spark.range(20_000).select(F.col("id").alias("ticket_id"), F.lit(0.0).alias("f0")).coalesce(1).write.parquet(path)
+    shares = training.in_even_shares(spark.read.parquet(path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == 20 and max(r["count"] for r in shares) < 1_200
