@@ -103,3 +103,15 @@ def test_training_rows_are_dealt_out_evenly(spark, tmp_path, monkeypatch):
     spark.range(20_000).select(F.col("id").alias("ticket_id"), F.lit(0.0).alias("f0")).coalesce(1).write.parquet(path)
     shares = training.in_even_shares(spark.read.parquet(path)).groupBy(F.spark_partition_id()).count().collect()
     assert len(shares) == 20 and max(r["count"] for r in shares) < 1_200
+
+
+def test_cross_validation_deals_out_the_rows_of_every_fold(spark, monkeypatch):
+    from slarisk.plans import training
+
+    monkeypatch.setattr(training, "SHARE_ROWS", 50)
+    dealt, deal = [], training.in_even_shares
+    monkeypatch.setattr(training, "in_even_shares", lambda rows: dealt.append(deal(rows)) or dealt[-1])
+    rows = spark.range(600).select(F.col("id").alias("ticket_id"), (F.col("id") % 2).cast("int").alias("is_delayed"), (F.col("id") % 7).cast("double").alias("f0"))
+    folds = training.cross_validated_auc(rows.coalesce(1), 1, max_iter=1).collect()
+    assert sum(r["test_rows"] for r in folds) == 600
+    assert len(dealt) == 3 and all(d.rdd.getNumPartitions() >= 8 for d in dealt)
