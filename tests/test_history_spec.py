@@ -17,8 +17,8 @@ from slarisk.sources.history import current_tickets
 def _folder(spark, source: str, target) -> str:
     """A data folder of its own whose ticket table can grow."""
     (target / "tickets.parquet").mkdir(parents=True)
-    shutil.copy(f"{source}/tickets.parquet", target / "tickets.parquet" / "part-0.parquet")
-    shutil.copy(f"{source}/model_documents.parquet", target / "model_documents.parquet")
+    shutil.copyfile(f"{source}/tickets.parquet", target / "tickets.parquet" / "part-0.parquet")
+    shutil.copyfile(f"{source}/model_documents.parquet", target / "model_documents.parquet")
     return str(target)
 
 
@@ -82,6 +82,6 @@ def test_a_replaced_file_means_a_full_refit(spark, small_dir, odd_dir, tmp_path)
     folder = _folder(spark, small_dir, tmp_path / "data")
     tickets, area = f"{folder}/tickets.parquet", str(tmp_path / "area")
     history_spec.history_spec(spark, tickets, area)
-    shutil.copy(f"{odd_dir}/tickets.parquet", f"{tickets}/part-0.parquet")
+    shutil.copyfile(f"{odd_dir}/tickets.parquet", f"{tickets}/part-0.parquet")
     spec = history_spec.history_spec(spark, tickets, area)
     assert spec == features.fit_feature_spec(current_tickets(spark.read.parquet(f"{odd_dir}/tickets.parquet")))
