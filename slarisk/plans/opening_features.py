history_features_at_opening: find totals without joining tickets to them

Symptom: The query shuffled 559 MB for 0.09 GB of input (1.5 million tickets).
Evidence: For contractors and again for buildings, it summed up events per moment, though nearly every event has a moment of its own, shuffled these sums again for the running totals, and shuffled them once more to join them with the tickets.
Fix: The running totals of a day are now taken over the tickets' openings and closings themselves, so each ticket finds its totals in its own row. Only the small table of days is still joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1102 -> 585 s, shuffle 5.57 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 370 -> 340 MB; at 6 GB of input CPU 6715 -> 2220 s, shuffle 29.45 -> 10.59 GB, spill 7.40 -> 0.00 GB, read 11.05 -> 11.05 GB, longest task 54 -> 19 s, peak JVM execution memory of a task 973 -> 504 MB; with hot keys, at 1 GB of input CPU 1044 -> 594 s, shuffle 5.57 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 370 -> 340 MB.

@@ -1,9 +1,9 @@
 """What was known about a ticket's contractor and building when the ticket opened.
 
-A contractor can have a third of all tickets, so its tickets can't be sorted in one task.  They are
-first summed up per contractor and moment.  Running totals are then taken within each of the
-contractor's days, and over its days: the first is shared by many tasks, the second is
-small, with a row for each day.  Buildings are treated alike.
+A contractor can have a third of all tickets, so its tickets can't be sorted in one task.  Running totals are
+taken within each of the contractor's days, and over its days: the first is shared by many tasks, the second
+is small, with a row for each day.  The rows of a day are the tickets' openings and closings, so the
+totals are found where the tickets are and need not be joined to them.  Buildings are treated alike.
 """
 
 from __future__ import annotations
@@ -14,34 +14,35 @@ from pyspark.sql import functions as F
 from slarisk.functions.lookups import contractor_or_unknown
 
 _DAY = 86_400_000_000
-_SUMS = ("opened", "finished", "flagged", "breached")
 
 
-def totals_before(tickets: DataFrame, key: str) -> DataFrame:
-    """For each ``key`` and moment at which one of its tickets opened or finished: its totals before.
+def totals_before(found: DataFrame, tickets: DataFrame, key: str) -> DataFrame:
+    """Add to each row of ``found``, a ticket that opened at ``moment``, the totals of its ``key`` before that moment.
 
-    Tickets ``opened`` before, those of them ``finished`` before, and among the latter those with a known breach flag
-    (``flagged``) and the sum of these flags (``breached``).
+    They are the ``tickets`` that had ``opened``, those of them ``finished``, and among the latter those with a known breach
+    flag (``flagged``) and the sum of these flags (``breached``).  All are null without a key.
     """
     no_flag = F.lit(None).cast("int")
-    opening = F.struct(F.col("opened_at").alias("moment"), F.lit(1).alias("opened"), F.lit(0).alias("finished"), no_flag.alias("flag"))
+    opening = {"moment": F.col("opened_at"), "opening": F.lit(1), "closing": F.lit(0), "flag": no_flag}
     # A closing time before the opening counts from the opening on.
     end = F.when(F.col("closed_at").isNotNull(), F.greatest("opened_at", "closed_at"))
-    closing = F.struct(end.alias("moment"), F.lit(0).alias("opened"), F.lit(1).alias("finished"), F.col("is_delayed").cast("int").alias("flag"))
-    events = tickets.where(F.col(key).isNotNull()).select(key, F.explode(F.array(opening, closing)).alias("e")).where("e.moment is not null")
-    moments = events.groupBy(key, F.col("e.moment").alias("moment")).agg(
-        F.sum("e.opened").alias("opened"),
-        F.sum("e.finished").alias("finished"),
-        F.count("e.flag").alias("flagged"),
-        F.coalesce(F.sum("e.flag"), F.lit(0)).alias("breached"),
-    )
-    moments = moments.withColumn("day", F.floor(F.unix_micros("moment") / _DAY))
+    closing = {"moment": end, "opening": F.lit(0), "closing": F.lit(1), "flag": F.col("is_delayed").cast("int")}
+    sums = {"opened": F.sum("opening"), "finished": F.sum("closing"), "flagged": F.count("flag"), "breached": F.sum("flag")}
+    day = F.floor(F.unix_micros("moment") / _DAY)
+    known = tickets.where(F.col(key).isNotNull())
+
+    both = F.array(*[F.struct(*[c.alias(n) for n, c in event.items()]) for event in (opening, closing)])
+    days = known.select(key, F.inline(both)).where("moment is not null").groupBy(key, day.alias("day"))
     earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = moments.groupBy(key, "day").agg(*[F.sum(c).alias(c) for c in _SUMS])
-    days = days.select(key, "day", *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"{c}_days") for c in _SUMS])
-    same_day = Window.partitionBy(key, "day").orderBy("moment").rowsBetween(Window.unboundedPreceding, -1)
-    moments = moments.select(key, "day", "moment", *[F.coalesce(F.sum(c).over(same_day), F.lit(0)).alias(c) for c in _SUMS])
-    return moments.join(days, [key, "day"]).select(key, "moment", *[(F.col(c) + F.col(f"{c}_days")).alias(c) for c in _SUMS])
+    days = days.agg(*[total.alias(c) for c, total in sums.items()])
+    days = days.select(key, "day", *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"{c}_days") for c in sums])
+
+    closings = known.select(key, *[c.alias(n) for n, c in closing.items()]).where("moment is not null")
+    events = found.withColumns({n: c for n, c in opening.items() if n != "moment"}).unionByName(closings, allowMissingColumns=True)
+    same_day = Window.partitionBy(key, "day").orderBy(F.unix_micros("moment")).rangeBetween(Window.unboundedPreceding, -1)
+    events = events.withColumn("day", day).withColumns({c: F.coalesce(total.over(same_day), F.lit(0)) for c, total in sums.items()})
+    totals = [(F.col(c) + F.col(f"{c}_days")).alias(c) for c in sums]
+    return events.where("opening = 1").join(days, [key, "day"], "left").select(*found.columns, *totals)
 
 
 def features_at_opening(current: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def features_at_opening(current: DataFrame) -> DataFrame:
     rows = current.select("ticket_id", contractor_or_unknown().alias("contractor"), F.col("building_id").alias("building"), "opened_at", "closed_at", "is_delayed")
     found = rows.select("ticket_id", "contractor", "building", F.col("opened_at").alias("moment"))
     for key in ("contractor", "building"):
-        found = found.join(totals_before(rows, key), [key, "moment"], "left").select(
+        found = totals_before(found, rows, key).select(
             *found.columns,
             (F.col("opened") - F.col("finished")).alias(f"{key}_open"),
             F.col("finished").alias(f"{key}_finished"),

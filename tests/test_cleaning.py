@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
+import random
 
 from pyspark.sql import functions as F
 
@@ -52,3 +54,30 @@ def test_outcomes_stay_unknown_until_tickets_close(spark, odd_dir):
     later = {r.ticket_id for r in current.where(F.col("opened_at") > F.lit(chosen.closed_at)).collect()}
     differ = {i for i in before if before[i] != after[i]}
     assert differ and differ <= later
+
+
+def test_features_equal_a_count_over_all_tickets(spark):
+    # Made-up tickets with few moments, missing values, closing times before the opening and one ticket twice.
+    pick, start = random.Random(5), datetime.datetime(2023, 3, 1, 22)
+    moment = lambda: start + datetime.timedelta(hours=pick.randrange(50))
+    rows = [(i, pick.choice(["a", "b", None]), pick.choice([1, 2, None]), moment(), pick.choice([moment(), None]), pick.choice([0, 1, None])) for i in range(80)]
+    rows += [rows[0], (80, "a", 1, None, moment(), 1)]
+
+    def features(of: int, key, opened_at) -> tuple:
+        if key is None or opened_at is None:
+            return None, None, None
+        same = [r for r in rows if (r[of] or ("UNK" if of == 1 else None)) == key]
+        closed = [r for r in same if r[4] and max(r[4], r[3] or r[4]) < opened_at]
+        flags = [r[5] for r in closed if r[5] is not None]
+        opened = sum(r[3] is not None and r[3] < opened_at for r in same)
+        return opened - len(closed), len(closed), 100.0 * sum(flags) / len(flags) if flags else None
+
+    expected = [(r[0], *features(1, r[1] or "UNK", r[3]), *features(2, r[2], r[3])) for r in rows]
+    schema = "ticket_id long, management string, building_id long, opened_at timestamp, closed_at timestamp, is_delayed int"
+    assert_same_rows([tuple(r) for r in features_at_opening(spark.createDataFrame(rows, schema)).collect()], expected, "features")
+
+
+def test_features_join_tickets_with_days_only(spark, small_dir):
+    current = spark.read.parquet(f"{small_dir}/tickets.parquet")
+    plan = features_at_opening(current)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join " in line for line in plan.splitlines()) == 2  # the days of contractors, and those of buildings
