history_features_at_opening: shuffle and sort narrower rows

Symptom: With 16.3 million ticket rows made of ten copies with the same times, one task took 539 MB of execution memory, against 336 MB when tickets were still joined to their totals.
Evidence: Each opening or closing was sorted with its time twice and with two counters that say the same.
Fix: Times are kept as microseconds, which the running totals need anyway, and one counter is left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1102 -> 585 s, shuffle 5.57 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 370 -> 340 MB; at 6 GB of input CPU 6715 -> 2220 s, shuffle 29.45 -> 10.59 GB, spill 7.40 -> 0.00 GB, read 11.05 -> 11.05 GB, longest task 54 -> 19 s, peak JVM execution memory of a task 973 -> 504 MB; with hot keys, at 1 GB of input CPU 1044 -> 594 s, shuffle 5.57 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 370 -> 340 MB.

@@ -17,18 +17,17 @@ _DAY = 86_400_000_000
 
 
 def totals_before(found: DataFrame, tickets: DataFrame, key: str) -> DataFrame:
-    """Add to each row of ``found``, a ticket that opened at ``moment``, the totals of its ``key`` before that moment.
+    """Add to each row of ``found``, a ticket that opened at ``moment`` (in microseconds), the totals of its ``key`` before.
 
     They are the ``tickets`` that had ``opened``, those of them ``finished``, and among the latter those with a known breach
     flag (``flagged``) and the sum of these flags (``breached``).  All are null without a key.
     """
-    no_flag = F.lit(None).cast("int")
-    opening = {"moment": F.col("opened_at"), "opening": F.lit(1), "closing": F.lit(0), "flag": no_flag}
+    opening = {"moment": F.unix_micros("opened_at"), "closing": F.lit(0), "flag": F.lit(None).cast("int")}
     # A closing time before the opening counts from the opening on.
     end = F.when(F.col("closed_at").isNotNull(), F.greatest("opened_at", "closed_at"))
-    closing = {"moment": end, "opening": F.lit(0), "closing": F.lit(1), "flag": F.col("is_delayed").cast("int")}
-    sums = {"opened": F.sum("opening"), "finished": F.sum("closing"), "flagged": F.count("flag"), "breached": F.sum("flag")}
-    day = F.floor(F.unix_micros("moment") / _DAY)
+    closing = {"moment": F.unix_micros(end), "closing": F.lit(1), "flag": F.col("is_delayed").cast("int")}
+    sums = {"events": F.count("moment"), "finished": F.sum("closing"), "flagged": F.count("flag"), "breached": F.sum("flag")}
+    day = F.floor(F.col("moment") / _DAY)
     known = tickets.where(F.col(key).isNotNull())
 
     both = F.array(*[F.struct(*[c.alias(n) for n, c in event.items()]) for event in (opening, closing)])
@@ -38,11 +37,13 @@ def totals_before(found: DataFrame, tickets: DataFrame, key: str) -> DataFrame:
     days = days.select(key, "day", *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"{c}_days") for c in sums])
 
     closings = known.select(key, *[c.alias(n) for n, c in closing.items()]).where("moment is not null")
-    events = found.withColumns({n: c for n, c in opening.items() if n != "moment"}).unionByName(closings, allowMissingColumns=True)
-    same_day = Window.partitionBy(key, "day").orderBy(F.unix_micros("moment")).rangeBetween(Window.unboundedPreceding, -1)
-    events = events.withColumn("day", day).withColumns({c: F.coalesce(total.over(same_day), F.lit(0)) for c, total in sums.items()})
-    totals = [(F.col(c) + F.col(f"{c}_days")).alias(c) for c in sums]
-    return events.where("opening = 1").join(days, [key, "day"], "left").select(*found.columns, *totals)
+    openings = found.withColumns({n: opening[n] for n in ("closing", "flag")})
+    same_day = Window.partitionBy(key, "day").orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
+    events = openings.unionByName(closings, allowMissingColumns=True).withColumn("day", day)
+    events = events.withColumns({c: F.coalesce(total.over(same_day), F.lit(0)) for c, total in sums.items()})
+    totals = {c: F.col(c) + F.col(f"{c}_days") for c in sums}
+    totals["opened"] = totals.pop("events") - totals["finished"]
+    return events.where("closing = 0").join(days, [key, "day"], "left").select(*found.columns, *[t.alias(c) for c, t in totals.items()])
 
 
 def features_at_opening(current: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def features_at_opening(current: DataFrame) -> DataFrame:
     contractor share the contractor ``UNK``; those without a building have no building features.
     """
     rows = current.select("ticket_id", contractor_or_unknown().alias("contractor"), F.col("building_id").alias("building"), "opened_at", "closed_at", "is_delayed")
-    found = rows.select("ticket_id", "contractor", "building", F.col("opened_at").alias("moment"))
+    found = rows.select("ticket_id", "contractor", "building", F.unix_micros("opened_at").alias("moment"))
     for key in ("contractor", "building"):
         found = totals_before(found, rows, key).select(
             *found.columns,
